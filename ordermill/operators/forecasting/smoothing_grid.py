@@ -1,0 +1,44 @@
+"""Additive Holt-Winters smoothing with fixed weights, as a fold over each series' array."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ordermill.functions.arrays import array_mean, bind
+from ordermill.operators.forecasting.search import Family
+
+SEASON_LENGTHS = (6, 12)
+WEIGHTS = (0.1, 0.3, 0.5)
+
+
+def _state(level: Column, slope: Column, season: Column) -> Column:
+    """`season` is a queue of seasonal terms; the next period's comes first."""
+    return F.struct(level.alias("level"), slope.alias("slope"), season.alias("season"))
+
+
+def _predict(history: Column, choice: Column, steps: int) -> Column:
+    length, alpha, beta, gamma = (choice[name] for name in ("season_length", "alpha", "beta", "gamma"))
+
+    def start(level: Column) -> Column:
+        slope = (array_mean(F.slice(history, length + 1, length)) - level) / length
+        return _state(level, slope, F.transform(F.slice(history, 1, length), lambda y: y - level))
+
+    def update(state: Column, y: Column) -> Column:
+        level, slope, term = state["level"], state["slope"], state["season"][0]
+        new_level = alpha * (y - term) + (1 - alpha) * (level + slope)
+        new_term = gamma * (y - level - slope) + (1 - gamma) * term
+        new_season = F.concat(F.slice(state["season"], 2, length), F.array(new_term))
+        return _state(new_level, beta * (new_level - level) + (1 - beta) * slope, new_season)
+
+    def project(state: Column) -> Column:
+        ahead = F.sequence(F.lit(1), F.lit(steps))
+        return F.transform(ahead, lambda h: state["level"] + h * state["slope"] + state["season"][(h - 1) % length])
+
+    after_first_season = F.slice(history, length + 1, F.size(history))
+    return F.aggregate(after_first_season, bind(array_mean(F.slice(history, 1, length)), start), update, project)
+
+
+SMOOTHING_GRID = Family(
+    {"season_length": SEASON_LENGTHS, "alpha": WEIGHTS, "beta": WEIGHTS, "gamma": WEIGHTS},
+    _predict,
+    min_history=2 * max(SEASON_LENGTHS),
+)

@@ -1,0 +1,136 @@
+"""Holt-Winters smoothing whose three weights are optimised per series, in additive and multiplicative forms."""
+
+import itertools
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ordermill.functions.matrices import on_matrix, row_groups
+from ordermill.operators.forecasting.search import Family
+from ordermill.operators.forecasting.smoothing_grid import SEASON_LENGTHS
+
+# The search for weights starts at the best point of a coarse grid and then tries ever smaller moves along each axis.
+_STARTS = np.array(list(itertools.product((0.0, 0.3, 0.7), repeat=3)))
+_MOVES = np.vstack([np.eye(3), -np.eye(3)])
+_MOVE_SIZES = (0.2, 0.2, 0.1, 0.1, 0.05, 0.05, 0.02, 0.01)
+
+_BOX_COX_POWERS = np.linspace(0.05, 2, 40)
+
+
+class _Form(NamedTuple):
+    """How a trend or a season acts on the level: apply it, take it out, and repeat it for several periods."""
+
+    apply: np.ufunc
+    remove: np.ufunc
+    repeat: np.ufunc
+
+
+_ADDITIVE = _Form(np.add, np.subtract, np.multiply)
+_MULTIPLICATIVE = _Form(np.multiply, np.divide, np.power)
+
+
+class _Model(NamedTuple):
+    trend: _Form
+    season: _Form
+    season_length: int
+
+    def start(self, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Level, slope and seasonal terms before the first period, from a line fitted through the phases of `y`."""
+        time = np.arange(y.shape[1])
+        phases = [time % self.season_length == phase for phase in range(self.season_length)]
+        in_logs = self.trend is _MULTIPLICATIVE
+        scaled = np.log(y) if in_logs else y
+        centred = time - sum(phase * time[phase].mean() for phase in phases)
+        slope = (scaled * centred).sum(axis=1) / (centred @ centred)
+        level = np.mean([(scaled - np.outer(slope, time + 1))[:, phase].mean(axis=1) for phase in phases], axis=0)
+        level, slope = (np.exp(level), np.exp(slope)) if in_logs else (level, slope)
+        detrended = self.season.remove(y, self._path(level, slope, len(time)))
+        return level, slope, [detrended[:, phase].mean(axis=1) for phase in phases]
+
+    def run(self, y: np.ndarray, start: tuple, weights: np.ndarray, steps: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of squared one-step errors, and the forecasts after the last period."""
+        level, slope, terms = start[0], start[1], list(start[2])
+        alpha, beta, gamma = weights.T
+        error = np.zeros(len(y))
+        for value in y.T:
+            term, expected = terms.pop(0), self.trend.apply(level, slope)
+            error += (value - self.season.apply(expected, term)) ** 2
+            previous, level = level, alpha * self.season.remove(value, term) + (1 - alpha) * expected
+            slope = beta * self.trend.remove(level, previous) + (1 - beta) * slope
+            terms.append(gamma * self.season.remove(value, expected) + (1 - gamma) * term)
+        seasons = np.column_stack([terms[step % self.season_length] for step in range(steps)])
+        return error, self.season.apply(self._path(level, slope, steps), seasons)
+
+    def _path(self, level: np.ndarray, slope: np.ndarray, steps: int) -> np.ndarray:
+        return self.trend.apply(level[:, None], self.trend.repeat(slope[:, None], np.arange(1, steps + 1)))
+
+
+def _best_weights(model: _Model, y: np.ndarray, start: tuple) -> np.ndarray:
+    best, lowest = np.zeros((len(y), 3)), np.full(len(y), np.inf)
+
+    def attempt(weights: np.ndarray) -> None:
+        error = model.run(y, start, weights)[0]
+        better = error < lowest
+        best[better], lowest[better] = weights[better], error[better]
+
+    for point in _STARTS:
+        attempt(np.broadcast_to(point, best.shape))
+    for size, move in itertools.product(_MOVE_SIZES, _MOVES):
+        attempt(np.clip(best + size * move, 0, 1))
+    return best
+
+
+def _box_cox_power(y: np.ndarray) -> np.ndarray:
+    """The most likely power per series: the one that leaves the least variance once the scale is normalised."""
+    relative = y / np.exp(np.log(y).mean(axis=1, keepdims=True))
+    return _BOX_COX_POWERS[np.argmin([np.var(relative**power / power, axis=1) for power in _BOX_COX_POWERS], axis=0)]
+
+
+def _forecast(
+    history: np.ndarray,
+    trend: np.ndarray,
+    seasonal: np.ndarray,
+    season_length: np.ndarray,
+    box_cox: np.ndarray,
+    initialization: np.ndarray,
+    steps: int,
+) -> np.ndarray:
+    result = np.empty((len(history), steps))
+    forms = (_ADDITIVE, _MULTIPLICATIVE)
+    groups = row_groups(trend == "mul", seasonal == "mul", season_length, box_cox, initialization == "estimated")
+    for rows, (trend_form, season_form, length, transformed, estimated) in groups:
+        model = _Model(forms[trend_form], forms[season_form], length)
+        # The plain power, without Box and Cox's shift, keeps values positive for the multiplicative forms.
+        power = _box_cox_power(history[rows])[:, None] if transformed else 1
+        y = history[rows] ** power
+        start = model.start(y if estimated else y[:, : 2 * length])
+        predicted = model.run(y, start, _best_weights(model, y, start), steps)[1]
+        result[rows] = np.maximum(predicted, 0) ** (1 / power) if transformed else predicted
+    return result
+
+
+def _predict(history: Column, choice: Column, steps: int) -> Column:
+    return on_matrix(partial(_forecast, steps=steps), history, choice)
+
+
+def _applies(values: Column, choice: Column) -> Column:
+    needs_positive_values = (choice["trend"] == "mul") | (choice["seasonal"] == "mul") | choice["box_cox"]
+    return ~needs_positive_values | (F.array_min(values) > 0)
+
+
+# Start values are 'estimated' from all training periods, or taken by a 'heuristic' from the first two seasons.
+TUNED_SMOOTHING = Family(
+    {
+        "trend": ("add", "mul"),
+        "seasonal": ("add", "mul"),
+        "season_length": SEASON_LENGTHS,
+        "box_cox": (False, True),
+        "initialization": ("estimated", "heuristic"),
+    },
+    _predict,
+    min_history=2 * max(SEASON_LENGTHS),
+    applies=_applies,
+)
