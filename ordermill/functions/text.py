@@ -44,7 +44,8 @@ def spark_pattern(pattern: str) -> str:
 
 def first_match(text: Column, pattern: str) -> Column:
     """The leftmost match of the pattern, or null."""
-    return F.regexp_substr(text, F.lit(spark_pattern(pattern)))
+    # `regexp_substr` would run the search twice.
+    return F.get(F.regexp_extract_all(text, F.lit(spark_pattern(pattern)), 0), 0)
 
 
 def strip(text: Column) -> Column:

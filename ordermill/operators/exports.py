@@ -14,11 +14,12 @@ from ordermill import schemas
 from ordermill.functions import order_fields as fields
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import Rewrite, check_pattern, rewrite, strip
-from ordermill.operators.documents import nest_lines
-from ordermill.operators.hot_keys import join_summary
+from ordermill.operators.documents import Nesting
+from ordermill.operators.hot_keys import join_summary, largest_keys, route_by_key
 from ordermill.validation import require
 
 VERSION_KEYS = ("order_id", "batch_no")
+ROW_KEYS = ("file_name", "row_no")
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,11 @@ def order_versions(rows: DataFrame) -> DataFrame:
 
 
 def newest_versions(rows: DataFrame, version: Sequence[str] = ("batch_no",)) -> DataFrame:
-    """One row per order: its greatest value of the `version` columns, and whether that version is `void`."""
+    """One row per order: its greatest `version`, whether that is `void`, and the `row_count` of all its versions."""
     # Within the newest version, a voiding row sorts last, so one maximum answers both questions.
-    newest = F.max(F.struct(*version, fields.voids_order().alias("void")))
-    return rows.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+    newest = F.max(F.struct(*version, fields.voids_order().alias("void"))).alias("newest")
+    orders = rows.groupBy("order_id").agg(newest, F.count("*").alias("row_count"))
+    return orders.select("order_id", "newest.*", "row_count")
 
 
 def standing_rows(rows: DataFrame, versions: DataFrame, version: Sequence[str] = ("batch_no",)) -> DataFrame:
@@ -115,27 +117,48 @@ def with_usd_total(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return dated.join(rates, ["order_date", "currency"], "left").withColumn("total_usd", fields.total_usd())
 
 
-def nested_versions(rows: DataFrame) -> DataFrame:
-    """One row per order and batch, with `lineitems_json` and the sums over its lines."""
-    sums = {"total_quantity": F.col("lineitem_quantity"), "replacement_marks": fields.marks_replacement().cast("int")}
-    nested = nest_lines(with_line_values(rows), VERSION_KEYS, ["file_name", "row_no"], sums=sums)
-    as_object = F.concat(F.lit('{"lineitems":'), "lineitems", F.lit("}"))
-    # The JSON is many times larger than Spark estimates from the compressed input; it must never be broadcast.
-    return nested.withColumn("lineitems_json", as_object).drop("lineitems").hint("merge")
+def with_nested_lines(rows: DataFrame, lines: DataFrame, hot_orders: Sequence[str]) -> DataFrame:
+    """Give rows what follows from all `lines` of their version; rows of other versions are dropped.
 
-
-def table_rows(standing: DataFrame, rates: DataFrame, rules: OrderRules, first_row_id: int) -> DataFrame:
-    """Standing export rows in the shape of the orders table, with ids from `first_row_id` on."""
-    rows = with_header_labels(with_line_values(standing), rules.channels)
-    rows = with_usd_total(with_company(rows, rules.companies, rules.fill_distributors_only), rates)
-    on_headers = {name: F.when(F.col("is_order_header"), F.col(name)) for name in ("total_quantity", "lineitems_json")}
-    # The sort is total, so a retried task hands out the same ids. It spreads a huge order over several tasks, and
-    # gives each written file a narrow range of order ids, which lets lookups skip the others.
-    return (
-        join_summary(rows, nested_versions(standing), VERSION_KEYS)
-        .withColumns(on_headers)
-        .withColumn("lineitem_unit_price", F.when(F.col("replacement_marks") == 0, F.col("lineitem_unit_price")))
-        .orderBy("order_id", "file_name", "row_no")
-        .withColumn("row_id", F.monotonically_increasing_id() + first_row_id)
-        .select(*schemas.ORDERS.names)
-    )
+    Adds `line_count`, `total_quantity`, `is_replacement` and, on headers, `lineitems_json`. In the result, a
+    version's rows follow each other by file and row number.
+    """
+    extras = {
+        "total_quantity": (sum_or_zero, F.col("lineitem_quantity")),
+        "is_replacement": (F.bool_or, fields.marks_replacement().eqNullSafe(True)),
+    }
+    nesting = Nesting(VERSION_KEYS, ROW_KEYS, extras=extras)
+    as_object = F.when(fields.is_header(), F.concat(F.lit('{"lineitems":'), "lineitems", F.lit("}")))
+
+    # The JSON is many times larger than Spark estimates from compressed input; the hints rule out a broadcast.
+    def ordinary(rows: DataFrame, lines: DataFrame) -> DataFrame:
+        joined = rows.repartition(*VERSION_KEYS).join(nesting.at_once(lines).hint("merge"), list(VERSION_KEYS))
+        finished = joined.withColumn("lineitems_json", as_object).drop("lineitems")
+        return finished.sortWithinPartitions(*VERSION_KEYS, *ROW_KEYS)
+
+    def hot(rows: DataFrame, lines: DataFrame) -> DataFrame:
+        nested = nesting.in_blocks(lines)
+        headers = join_summary(rows.where(fields.is_header()), nested.hint("merge"), VERSION_KEYS)
+        others = join_summary(rows.where(~fields.is_header()), nested.drop("lineitems"), VERSION_KEYS)
+        finished = headers.withColumn("lineitems_json", as_object).drop("lineitems")
+        # Sorting by ranges keeps an order's sequence while spreading it over many tasks.
+        return finished.unionByName(others, allowMissingColumns=True).orderBy(*VERSION_KEYS, *ROW_KEYS)
+
+    return route_by_key([rows, with_line_values(lines)], "order_id", hot_orders, ordinary, hot)
+
+
+def table_rows(
+    rows: DataFrame, versions: DataFrame, rates: DataFrame, rules: OrderRules, first_row_id: int
+) -> DataFrame:
+    """The rows of the given versions, unless void, in the shape of the orders table; ids start at `first_row_id`."""
+    hot_orders = largest_keys(versions, "order_id")
+    in_sequence = with_nested_lines(with_usd_total(rows, rates), standing_rows(rows, versions), hot_orders)
+    labelled = with_header_labels(with_line_values(in_sequence), rules.channels)
+    complete = with_company(labelled, rules.companies, rules.fill_distributors_only)
+    # The ids follow a total order within each partition, so a retried task hands out the same ones.
+    finished = {
+        "row_id": F.monotonically_increasing_id() + first_row_id,
+        "total_quantity": F.when(fields.is_header(), F.col("total_quantity")),
+        "lineitem_unit_price": F.when(~F.col("is_replacement"), F.col("lineitem_unit_price")),
+    }
+    return complete.withColumns(finished).select(*schemas.ORDERS.names)

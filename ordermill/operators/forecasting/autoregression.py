@@ -4,10 +4,9 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
 
-from ordermill.functions.matrices import least_squares, on_matrix, row_groups
-from ordermill.operators.forecasting.search import Family
+from ordermill.functions.matrices import least_squares, row_groups
+from ordermill.operators.forecasting.search import Family, vectorised
 
 
 def forecast_differences(
@@ -50,10 +49,8 @@ def _forecast(
     return result
 
 
-def _predict(history: Column, choice: Column, steps: int) -> Column:
-    return on_matrix(partial(_forecast, steps=steps), history, choice)
-
-
 AUTOREGRESSION = Family(
-    {"seasonal_lag": (0, 6, 12), "d": (0, 1), "p": (0, 1, 2), "has_constant": (False, True)}, _predict, min_history=18
+    {"seasonal_lag": (0, 6, 12), "d": (0, 1), "p": (0, 1, 2), "has_constant": (False, True)},
+    vectorised(_forecast),
+    min_history=18,
 )

@@ -11,8 +11,7 @@ from ordermill.functions.periods import TOTAL
 from ordermill.operators.forecasting.autoregression import AUTOREGRESSION
 from ordermill.operators.forecasting.sarima import SARIMA
 from ordermill.operators.forecasting.search import Family, tune, with_choice
-from ordermill.operators.forecasting.smoothing_grid import SMOOTHING_GRID
-from ordermill.operators.forecasting.smoothing_tuned import TUNED_SMOOTHING
+from ordermill.operators.forecasting.smoothing import SMOOTHING_GRID, TUNED_SMOOTHING
 from ordermill.operators.forecasting.trend_season import ADDITIVE_TREND_SEASON, TREND_SEASON
 from ordermill.operators.series import SeriesSet
 

@@ -13,9 +13,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column
 
-from ordermill.functions.matrices import on_matrix, row_groups
+from ordermill.functions.matrices import row_groups
 from ordermill.operators.forecasting.autoregression import forecast_differences
-from ordermill.operators.forecasting.search import Family
+from ordermill.operators.forecasting.search import Family, vectorised
 
 SEASON_LENGTHS = (6, 12)
 
@@ -114,10 +114,6 @@ def _forecast(history: np.ndarray, steps: int, **choice: np.ndarray) -> np.ndarr
     return result
 
 
-def _predict(history: Column, choice: Column, steps: int) -> Column:
-    return on_matrix(partial(_forecast, steps=steps), history, choice)
-
-
 def _applies(values: Column, choice: Column) -> Column:
     """Without seasonal terms the season's length makes no difference, so one length is enough."""
     is_seasonal = choice["seasonal_p"] + choice["seasonal_d"] + choice["seasonal_q"] > 0
@@ -135,7 +131,7 @@ SARIMA = Family(
         "season_length": SEASON_LENGTHS,
         "trend": ("n", "c", "t", "ct"),
     },
-    _predict,
+    vectorised(_forecast),
     min_history=2 * max(SEASON_LENGTHS),
     applies=_applies,
 )

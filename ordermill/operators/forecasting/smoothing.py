@@ -1,16 +1,17 @@
-"""Holt-Winters smoothing whose three weights are optimised per series, in additive and multiplicative forms."""
+"""Holt-Winters smoothing of level, trend and season, with weights from a grid or optimised per series."""
 
 import itertools
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.matrices import on_matrix, row_groups
-from ordermill.operators.forecasting.search import Family
-from ordermill.operators.forecasting.smoothing_grid import SEASON_LENGTHS
+from ordermill.functions.matrices import row_groups
+from ordermill.operators.forecasting.search import Family, vectorised
+
+SEASON_LENGTHS = (6, 12)
+GRID_WEIGHTS = (0.1, 0.3, 0.5)
 
 # The search for weights starts at the best point of a coarse grid and then tries ever smaller moves along each axis.
 _STARTS = np.array(list(itertools.product((0.0, 0.3, 0.7), repeat=3)))
@@ -32,13 +33,21 @@ _ADDITIVE = _Form(np.add, np.subtract, np.multiply)
 _MULTIPLICATIVE = _Form(np.multiply, np.divide, np.power)
 
 
+class _State(NamedTuple):
+    """Per series: level, slope, and a season's terms, the next period's first."""
+
+    level: np.ndarray
+    slope: np.ndarray
+    terms: list[np.ndarray]
+
+
 class _Model(NamedTuple):
     trend: _Form
     season: _Form
     season_length: int
 
-    def start(self, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Level, slope and seasonal terms before the first period, from a line fitted through the phases of `y`."""
+    def start(self, y: np.ndarray) -> _State:
+        """The state before the first period, from a least-squares fit of one slope and a constant per phase."""
         time = np.arange(y.shape[1])
         phases = [time % self.season_length == phase for phase in range(self.season_length)]
         in_logs = self.trend is _MULTIPLICATIVE
@@ -48,11 +57,11 @@ class _Model(NamedTuple):
         level = np.mean([(scaled - np.outer(slope, time + 1))[:, phase].mean(axis=1) for phase in phases], axis=0)
         level, slope = (np.exp(level), np.exp(slope)) if in_logs else (level, slope)
         detrended = self.season.remove(y, self._path(level, slope, len(time)))
-        return level, slope, [detrended[:, phase].mean(axis=1) for phase in phases]
+        return _State(level, slope, [detrended[:, phase].mean(axis=1) for phase in phases])
 
-    def run(self, y: np.ndarray, start: tuple, weights: np.ndarray, steps: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def run(self, y: np.ndarray, start: _State, weights: np.ndarray, steps: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """The sum of squared one-step errors, and the forecasts after the last period."""
-        level, slope, terms = start[0], start[1], list(start[2])
+        level, slope, terms = start.level, start.slope, list(start.terms)
         alpha, beta, gamma = weights.T
         error = np.zeros(len(y))
         for value in y.T:
@@ -68,7 +77,21 @@ class _Model(NamedTuple):
         return self.trend.apply(level[:, None], self.trend.repeat(slope[:, None], np.arange(1, steps + 1)))
 
 
-def _best_weights(model: _Model, y: np.ndarray, start: tuple) -> np.ndarray:
+def _forecast_on_grid(
+    history: np.ndarray, season_length: np.ndarray, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray, steps: int
+) -> np.ndarray:
+    """The additive model. The first season gives the level and the seasonal terms, the second one the slope."""
+    result = np.empty((len(history), steps))
+    weights = np.column_stack([alpha, beta, gamma])
+    for rows, (length,) in row_groups(season_length):
+        first, rest = history[rows, :length], history[rows, length:]
+        level = first.mean(axis=1)
+        start = _State(level, (rest[:, :length].mean(axis=1) - level) / length, list(first.T - level))
+        result[rows] = _Model(_ADDITIVE, _ADDITIVE, length).run(rest, start, weights[rows], steps)[1]
+    return result
+
+
+def _best_weights(model: _Model, y: np.ndarray, start: _State) -> np.ndarray:
     best, lowest = np.zeros((len(y), 3)), np.full(len(y), np.inf)
 
     def attempt(weights: np.ndarray) -> None:
@@ -89,7 +112,7 @@ def _box_cox_power(y: np.ndarray) -> np.ndarray:
     return _BOX_COX_POWERS[np.argmin([np.var(relative**power / power, axis=1) for power in _BOX_COX_POWERS], axis=0)]
 
 
-def _forecast(
+def _forecast_tuned(
     history: np.ndarray,
     trend: np.ndarray,
     seasonal: np.ndarray,
@@ -112,15 +135,17 @@ def _forecast(
     return result
 
 
-def _predict(history: Column, choice: Column, steps: int) -> Column:
-    return on_matrix(partial(_forecast, steps=steps), history, choice)
-
-
 def _applies(values: Column, choice: Column) -> Column:
     needs_positive_values = (choice["trend"] == "mul") | (choice["seasonal"] == "mul") | choice["box_cox"]
     return ~needs_positive_values | (F.array_min(values) > 0)
 
 
+SMOOTHING_GRID = Family(
+    {"season_length": SEASON_LENGTHS, "alpha": GRID_WEIGHTS, "beta": GRID_WEIGHTS, "gamma": GRID_WEIGHTS},
+    vectorised(_forecast_on_grid),
+    min_history=2 * max(SEASON_LENGTHS),
+)
+
 # Start values are 'estimated' from all training periods, or taken by a 'heuristic' from the first two seasons.
 TUNED_SMOOTHING = Family(
     {
@@ -130,7 +155,7 @@ TUNED_SMOOTHING = Family(
         "box_cox": (False, True),
         "initialization": ("estimated", "heuristic"),
     },
-    _predict,
+    vectorised(_forecast_tuned),
     min_history=2 * max(SEASON_LENGTHS),
     applies=_applies,
 )

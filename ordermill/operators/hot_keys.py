@@ -3,14 +3,42 @@
 A window partitioned by the key would send all rows of that key through one task. These helpers replace such windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows of one key that are sorted together.
+# A key with more rows than this is hot, and is worked on in blocks of this size.
 BLOCK_ROWS = 16_384
 
+# Beyond the hottest so many, a key holds less than a ten-thousandth of the rows: no more than a task's usual share.
+MAX_HOT_KEYS = 10_000
+
+Step = Callable[..., DataFrame]
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` that have too many rows to be brought together in one task."""
+    return largest_keys(rows.groupBy(key).agg(F.count("*").alias("row_count")), key)
+
+
+def largest_keys(sizes: DataFrame, key: str) -> list:
+    """`hot_keys` from a table that already has each key's `row_count`."""
+    hottest = sizes.where(F.col("row_count") > BLOCK_ROWS).orderBy(F.desc("row_count")).select(key)
+    return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
+
+
+def route_by_key(tables: Sequence[DataFrame], key: str, hot: Sequence, ordinary_step: Step, hot_step: Step) -> DataFrame:
+    """Send the tables' rows of the `hot` keys through one step, and all other rows through another.
+
+    Both steps must give the same result. The ordinary one may gather a key's rows, and so needs fewer shuffles.
+    """
+    if not hot:
+        return ordinary_step(*tables)
+    is_hot = F.col(key).isin(list(hot)).eqNullSafe(True)
+    ordinary = ordinary_step(*[table.where(~is_hot) for table in tables])
+    return ordinary.unionByName(hot_step(*[table.where(is_hot) for table in tables]))
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary that has one row per key. Null keys match each other, as they group together.

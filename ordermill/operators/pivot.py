@@ -9,13 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.nulls import all_present
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.periods import TOTAL
 
 
 def cell_sums(rows: DataFrame, keys: Sequence[str], measure: Column | str, value: str) -> DataFrame:
     """The measure's sum, named `value`, per keys and `period`. A row with a null key is in no cell and no total."""
-    return rows.dropna(subset=[*keys, "period"]).groupBy(*keys, "period").agg(sum_or_zero(measure).alias(value))
+    return rows.where(all_present(*keys, "period")).groupBy(*keys, "period").agg(sum_or_zero(measure).alias(value))
 
 
 def with_totals(sums: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.nulls import all_present
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.periods import DateRange
 from ordermill.operators.hot_keys import join_summary
@@ -37,7 +38,7 @@ def reconcile(sold: DataFrame, returned: DataFrame) -> DataFrame:
 def with_price_weight(sold: DataFrame, products: DataFrame) -> DataFrame:
     """The pairs whose sku has a price, with a `weight`: its highest price over the highest of all products."""
     highest = products.agg(F.max("price")).scalar()
-    prices = products.dropna(subset=["sku", "price"]).groupBy("sku").agg(F.max("price").alias("price"))
+    prices = products.where(all_present("sku", "price")).groupBy("sku").agg(F.max("price").alias("price"))
     weights = prices.select("sku", F.coalesce(F.try_divide("price", highest), F.lit(0.0)).alias("weight"))
     return join_summary(sold, weights, ["sku"])
 

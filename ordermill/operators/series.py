@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.arrays import nonzero_count
+from ordermill.functions.nulls import all_present
 from ordermill.functions.periods import TOTAL, Calendar
 
 CHANNEL_KEYS = ("is_total", "series")
@@ -33,7 +34,7 @@ def period_arrays(
     """One row per key that has a row in the calendar, with an array per measure: its sums, 0 for empty periods."""
     sums = (
         rows.where(calendar.dates.contains(date))
-        .dropna(subset=[*keys, date])
+        .where(all_present(*keys, date))
         .groupBy(*keys, calendar.position_of(date).alias("position"))
         .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
     )

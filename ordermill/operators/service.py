@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import return_fields as fields
+from ordermill.functions.nulls import all_present
 from ordermill.functions.text import Rewrite, rewrite
 from ordermill.operators.hot_keys import join_summary
 from ordermill.operators.pivot import cell_sums, with_totals
@@ -35,7 +36,7 @@ def warranty_cases(returns: DataFrame) -> DataFrame:
 
 def sku_models(products: DataFrame) -> DataFrame:
     """One model per sku: the first by name, where the hand-kept list has several."""
-    return products.dropna(subset=["sku", "model"]).groupBy("sku").agg(F.min("model").alias("model"))
+    return products.where(all_present("sku", "model")).groupBy("sku").agg(F.min("model").alias("model"))
 
 
 def with_model(cases: DataFrame, products: DataFrame) -> DataFrame:
@@ -127,6 +128,6 @@ def defect_report(cases: DataFrame, defects: Sequence[Rewrite]) -> DataFrame:
     """Cases by defect class and quarter, with totals. Equal descriptions are counted first and classified once."""
     descriptions = cases.groupBy("defect", F.col("return_period").alias("period")).count()
     classified = F.col("defect_classified")
-    defect_class = F.when(fields.is_defect_class(classified), classified).otherwise(UNCLASSIFIED)
+    defect_class = F.coalesce(F.when(fields.is_defect_class(classified), classified), F.lit(UNCLASSIFIED))
     classes = with_defect_class(descriptions, defects).withColumn("defect_class", defect_class)
     return with_totals(cell_sums(classes, ["defect_class"], "count", "case_count"), ["defect_class"], "case_count")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.nulls import all_present
 from ordermill.functions.periods import TOTAL, period_label
 
 # Quartiles are off by at most 1 / RANK_ACCURACY of the group in rank.
@@ -15,7 +16,7 @@ REGISTER_BITS = 13
 def order_value_quartiles(headers: DataFrame) -> DataFrame:
     """Per channel and year: the exact count and extremes, and the approximate quartiles, of `total_usd`."""
     return (
-        headers.dropna(subset=["channel", "order_date", "total_usd"])
+        headers.where(all_present("channel", "order_date", "total_usd"))
         .groupBy("channel", F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("header_count"),
@@ -40,7 +41,7 @@ def sku_reach(lines: DataFrame) -> DataFrame:
     The overall figures merge the yearly sketches, so the lines are read once.
     """
     yearly = (
-        lines.dropna(subset=["lineitem_sku", "lineitem_date"])
+        lines.where(all_present("lineitem_sku", "lineitem_date"))
         .groupBy("lineitem_sku", period_label("lineitem_date", "Y").alias("year"))
         .agg(
             F.count("*").alias("lines"),

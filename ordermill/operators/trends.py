@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.nulls import all_present
 from ordermill.functions.periods import Calendar
 from ordermill.operators.series import CHANNEL_KEYS, by_channel_and_total, period_rows
 from ordermill.validation import require_integer
@@ -79,6 +80,6 @@ def interpolate(points: DataFrame, keys: Sequence[str], value: str, name: str) -
 
 def filled_unit_prices(headers: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """Per key and period: the `unit_price` where units were sold, and an interpolated `filled_price`."""
-    sales = period_rows(headers.dropna(subset=list(_SALES.values())), keys, "order_date", _SALES, calendar)
+    sales = period_rows(headers.where(all_present(*_SALES.values())), keys, "order_date", _SALES, calendar)
     prices = interpolate(sales.withColumn("unit_price", F.try_divide(*_SALES)), keys, "unit_price", "filled_price")
     return prices.select(*keys, "period", "unit_price", "filled_price")

@@ -30,20 +30,21 @@ def export_documents(
 ) -> DataFrame:
     """Publish a document per order, and a list of the orders with no header or several. Returns the documents.
 
-    `buckets` is the number of subfolders; by default there is one per core of the cluster.
+    `buckets` is the number of subfolders, and of tasks that build documents.
     """
     spark = orders.sparkSession
-    buckets = spark.sparkContext.defaultParallelism if buckets is None else buckets
+    if buckets is None:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     require_integer("buckets", buckets, 1)
     require_columns(orders, [*header_columns, *line_columns], "the orders")
 
     envelope = F.to_json(F.struct("order_id", "line_count"))
     line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"document":'), "document", F.lit("}"))
-    lines = order_documents(orders, header_columns, line_columns).select(
+    lines = order_documents(orders, header_columns, line_columns, buckets).select(
         line.alias("value"), _bucket(F.col("order_id"), buckets).alias("bucket")
     )
     with VersionedFolder(spark, folder).next_version() as draft:
-        lines.hint("rebalance", "bucket").write.partitionBy("bucket").text(f"{draft.path}/documents")
+        lines.write.partitionBy("bucket").text(f"{draft.path}/documents")
         write_csv(irregular_orders(orders), f"{draft.path}/irregular_orders")
         draft.notes["buckets"] = buckets
     return spark.read.schema(_STORED).json(f"{draft.path}/documents").select(*_STORED.names)
@@ -61,4 +62,5 @@ def fetch_document(spark: SparkSession, folder: str, order_id: str) -> dict[str,
 
 
 def _bucket(order_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets))
+    """The hash by which Spark partitions, so that a task writes one subfolder and no further shuffle is needed."""
+    return F.pmod(F.hash(order_id), F.lit(buckets))

@@ -128,8 +128,7 @@ class ChannelReport:
 
     def sheet(self) -> DataFrame:
         """A row per period and four columns per channel, such as Total_amount and Total_cum."""
-        # Column names must differ even where channels differ in case only, or one is itself called 'Total'.
-        name = F.when(F.col("is_total"), TOTAL).otherwise(F.concat(F.lit("channel "), "series"))
+        name = F.when(~F.col("is_total") & (F.col("series") == TOTAL), f"{TOTAL} (channel)").otherwise(F.col("series"))
         measures = [F.sum(measure).alias(measure) for measure in ("amount", "diff", "roll", "cum")]
         return self.series.withColumn("name", name).groupBy("period").pivot("name").agg(*measures).orderBy("period")
 

@@ -6,19 +6,17 @@ from ordermill import schemas
 from ordermill.functions.order_fields import is_header
 from ordermill.operators import export_audit
 from ordermill.operators import exports as ops
-from ordermill.operators.hot_keys import join_summary
+from ordermill.operators.hot_keys import hot_keys, join_summary
 from ordermill.plans.order_import import read_export_folder
 from ordermill.queries.dataset import Dataset
 from ordermill.sources.export_files import inspect_export_files, load_export_files
 
-_ROW = ("file_name", "row_no")
-
 
 def export_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports with differing headers as one typed table, the store taken from each file's name."""
     data = Dataset(spark, data_dir)
     records = read_export_folder(data.path("export_files"), data.warehouse().quarantine)
-    return records.select(*_ROW, "store", *schemas.EXPORT_FIELDS.names)
+    return records.select(*ops.ROW_KEYS, "store", *schemas.EXPORT_FIELDS.names)
 
 
 def export_files_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,21 +27,21 @@ def export_files_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported line's model, date, amount and unit price."""
     lines = ops.with_line_values(Dataset(spark, data_dir).table("order_exports"))
-    return lines.select(*_ROW, "lineitem_model", "lineitem_date", "lineitem_amount", "lineitem_unit_price")
+    return lines.select(*ops.ROW_KEYS, "lineitem_model", "lineitem_date", "lineitem_amount", "lineitem_unit_price")
 
 
 def export_header_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exported rows are headers, with their region, distributor flag and sales channel."""
     data = Dataset(spark, data_dir)
     labelled = ops.with_header_labels(data.table("order_exports"), data.channels())
-    return labelled.select(*_ROW, "is_order_header", "region", "distributor", "channel")
+    return labelled.select(*ops.ROW_KEYS, "is_order_header", "region", "distributor", "channel")
 
 
 def export_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported company names, filled in and standardised, and whether the sale is to a business."""
     data = Dataset(spark, data_dir)
     named = ops.with_company(data.table("order_exports"), data.dictionary("company_rules"))
-    return named.select(*_ROW, "billing_company", "source")
+    return named.select(*ops.ROW_KEYS, "billing_company", "source")
 
 
 def export_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +50,15 @@ def export_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ops.order_rows(data.table("order_exports"))
     headers = ops.with_usd_total(rows.where(is_header()), data.conversion_rates())
     return join_summary(headers, ops.order_versions(rows), ops.VERSION_KEYS).select(
-        *_ROW, "order_id", "order_date", "currency", "currency_rate", "total_usd", "total_quantity"
+        *ops.ROW_KEYS, "order_id", "order_date", "currency", "currency_rate", "total_usd", "total_quantity"
     )
 
 
 def export_lineitems_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported header with its order's lines nested as JSON."""
     rows = ops.order_rows(Dataset(spark, data_dir).table("order_exports"))
-    headers = join_summary(rows.where(is_header()), ops.nested_versions(rows), ops.VERSION_KEYS)
-    return headers.select(*_ROW, "order_id", "line_count", "lineitems_json")
+    headers = ops.with_nested_lines(rows.where(is_header()), rows, hot_keys(rows, "order_id"))
+    return headers.select(*ops.ROW_KEYS, "order_id", "line_count", "lineitems_json")
 
 
 def export_dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:

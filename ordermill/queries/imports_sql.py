@@ -10,8 +10,8 @@ WITH {EXPORTED}, {RATES},
 merged AS (
     SELECT * FROM order_history ANTI JOIN exported USING (order_id)
     UNION ALL BY NAME
-    SELECT standing.* EXCLUDE (billing_company), names.billing_company, source, lineitems_json, currency_rate,
-           {IN_USD} AS total_usd
+    SELECT standing.* EXCLUDE (billing_company, total_quantity), names.billing_company, source, lineitems_json,
+           currency_rate, {IN_USD} AS total_usd, if(is_order_header, total_quantity, NULL) AS total_quantity
     FROM standing
     JOIN ({COMPANY_NAMES}) AS names USING (file_name, row_no)
     LEFT JOIN (SELECT file_name, row_no, lineitems_json FROM ({LINEITEMS_JSON})) USING (file_name, row_no)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
+from ordermill.concurrency import on_all_cores
 from ordermill.operators import return_rates as rates
 from ordermill.operators import service
 from ordermill.plans import service_load as loads
@@ -19,7 +20,7 @@ def service_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service table, built from the rows of distributors' returns sheets."""
     data = Dataset(spark, data_dir)
     products, defects = data.table("product_models"), data.dictionary("defect_rules")
-    return loads.load_returns(data.table("return_rows"), products, defects, work_folder(spark, "service"))
+    return loads.load_returns(on_all_cores(data.table("return_rows")), products, defects, work_folder(spark, "service"))
 
 
 def service_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """CSV for people and spreadsheets, in a dialect that gives back exactly what was written."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermill.concurrency import side_by_side
 from ordermill.sources.versions import VersionedFolder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -15,8 +15,6 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # not the empty text, so it gets a Unicode noncharacter.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
 
-_CONCURRENT_WRITES = 8
-
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. In name order, the files of a sorted table keep its order."""
@@ -34,15 +32,9 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table to the subfolder of its name. The writes are independent, so they run side by side."""
+    """Write each table to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_csv), table, f"{folder}/{name}")
-            for name, table in tables.items()
-        ]
-    for write in writes:
-        write.result()
+    side_by_side(spark, *[partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()])
 
 
 def publish_csv(tables: Mapping[str, DataFrame], folder: str) -> str:

@@ -9,21 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.concurrency import on_all_cores
 from ordermill.functions.arrays import constant
 from ordermill.functions.numbers import parse_as
 from ordermill.functions.order_fields import DEFAULT_STORES, store_of_file
 from ordermill.sources.filesystem import Location
-from ordermill.sources.tables import read_table, stream_table
+from ordermill.sources.tables import STREAM_OPTIONS, read_table, stream_table
 from ordermill.validation import require
 
 REQUIRED_COLUMNS = ("name", "created_at", "currency")
 
-# A field is an optional quoted part, then plain text up to the next comma or line end. Possessive repeats never
-# backtrack, so matching takes linear time and constant stack on fields of any length.
+# A quote opens a quoted part only at the start of a field; anywhere else it is an ordinary character. Possessive
+# repeats never backtrack, so matching takes linear time and constant stack on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED = rf'"{_QUOTED_TEXT}"?+'
+_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -31,17 +33,17 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 def load_export_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file of an export folder, or of a `.parquet` table into which such a folder was packed."""
     if location.endswith(".parquet"):
-        return read_table(spark, location, schemas.EXPORT_FILES)
+        return on_all_cores(read_table(spark, location, schemas.EXPORT_FILES))
     require(Location(spark, location).is_folder(), f"{location} is not a folder")
     return _as_text_files(spark.read.format("binaryFile").schema(_BINARY_FILE).load(location))
 
 
-def watch_export_files(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_export_files(spark: SparkSession, location: str) -> DataFrame:
     """Like `load_export_files`, as a stream that delivers each new file once."""
     if location.endswith(".parquet"):
-        return stream_table(spark, location, schemas.EXPORT_FILES, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
-    return _as_text_files(reader.load(location))
+        packed = stream_table(spark, location, schemas.EXPORT_FILES)
+        return packed.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return _as_text_files(spark.readStream.load(location, "binaryFile", _BINARY_FILE, **STREAM_OPTIONS))
 
 
 def is_csv_file() -> Column:
@@ -111,6 +113,7 @@ def _as_text_files(binary_files: DataFrame) -> DataFrame:
 
 def _open_files(files: DataFrame, stores: str) -> DataFrame:
     """Per file: its data records, its header's width, each export column's place in it, and any problem."""
+    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     header = F.transform(
         _split_fields(F.get("records", 0)), lambda name: F.translate(F.lower(_field_text(name)), " ", "_")
     )
@@ -130,7 +133,7 @@ def _open_files(files: DataFrame, stores: str) -> DataFrame:
             "file_name",
             "landed_at",
             store_of_file(stores).alias("store"),
-            F.when(is_csv_file(), F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")).alias("records"),
+            F.when(is_csv_file(), F.regexp_extract_all(text, F.lit(_RECORD))).alias("records"),
         )
         .withColumn("header", header)
         .select(
@@ -146,10 +149,12 @@ def _open_files(files: DataFrame, stores: str) -> DataFrame:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _field_text(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
-    unquoted = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
+    inside = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.regexp_replace(field, rf"\A{_QUOTED}", ""))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

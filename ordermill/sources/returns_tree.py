@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.concurrency import on_all_cores
 from ordermill.functions.return_fields import is_processed, return_period
 from ordermill.sources.tables import read_table
 from ordermill.sources.workbooks import sheet_rows
@@ -28,7 +29,7 @@ _FILES_PER_BATCH = 64
 def load_returns_tree(spark: SparkSession, location: str) -> DataFrame:
     """One row per file of a returns folder, or of a `.parquet` table into which such a tree was packed."""
     if location.endswith(".parquet"):
-        return read_table(spark, location, schemas.TREE_FILES)
+        return on_all_cores(read_table(spark, location, schemas.TREE_FILES))
     file_system, root = _resolve(location)
     require(file_system.get_file_info(root).type == fs.FileType.Directory, f"{location} is not a folder")
 

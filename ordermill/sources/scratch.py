@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder(f"ordermill-{purpose}")
 
 
-def materialise(table: DataFrame) -> DataFrame:
+def materialise(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once and read it back from Parquet.
 
     Later steps then share one pass over the input and read only the columns they use. Spark also sees the table's
@@ -34,5 +35,5 @@ def materialise(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     path = f"{work_folder(spark, 'step')}/rows"
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(table.schema).parquet(path)

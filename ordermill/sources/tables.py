@@ -17,6 +17,9 @@ from ordermill.validation import require, require_columns
 # A dictionary is hand-kept configuration that becomes part of the query plan. A longer table is a mistaken path.
 MAX_DICTIONARY_ENTRIES = 10_000
 
+# By default a file stream silently skips files that are a week older than the newest. Here nothing is too late.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the schema's columns, by name, from a .csv file, an .xlsx workbook with a header row, or Parquet."""
@@ -30,7 +33,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.to(schema)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear in a folder, each once. A single file is a stream of one delivery."""
     location = Location(spark, path)
     require(location.exists(), f"{path} does not exist")
@@ -38,7 +41,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
         # The file source watches folders and glob patterns only; this pattern matches just the one file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + re.sub(r"[\\{}\[\],*?]", r"\\\g<0>", name) + "}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(path)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> tuple[Rewrite, ...]:

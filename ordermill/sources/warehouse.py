@@ -1,10 +1,12 @@
 """The folder in which imports keep their state: the orders table, the rates file and the quarantine."""
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.errors import InvalidInput
 from ordermill.sources.csv_tables import read_csv, write_csv_tables
 from ordermill.sources.filesystem import Location
 from ordermill.sources.keyed_table import KeyedTable
@@ -27,10 +29,11 @@ class RatesFile:
         with self.versions.next_version() as draft:
             draft.notes["adopted"] = str(source)
 
+    def exists(self) -> bool:
+        return self.versions.current() is not None
+
     def read(self) -> DataFrame:
-        version = self.versions.current()
-        if version is None:
-            raise InvalidInput(f"there are no stored rates in {self.versions.root}; adopt a file or regenerate them")
+        version = self.versions.require_current()
         if "adopted" in version.notes:
             return read_table(self.spark, version.notes["adopted"], schemas.RATES)
         return read_csv(self.spark, f"{version.path}/rates", schemas.RATES)
@@ -47,7 +50,7 @@ class RatesFile:
 
 
 class Quarantine:
-    """Input that a job set aside, each row with its `reason`. Every run publishes its own list."""
+    """Input that jobs have set aside, each row with its `reason`. Every run adds a subfolder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -55,13 +58,13 @@ class Quarantine:
 
     def put(self, kind: str, rejected: DataFrame) -> int:
         """Store the rejected rows and count them."""
-        versions = VersionedFolder(self.spark, f"{self.root}/{kind}")
-        versions.publish_table(rejected)
-        return versions.read_table(rejected.schema).count()
+        path = f"{self.root}/{kind}/{dt.datetime.now(dt.timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        rejected.write.parquet(path)
+        return self.spark.read.schema(rejected.schema).parquet(path).count()
 
     def read(self, kind: str) -> DataFrame:
-        """What the last run set aside."""
-        return self.spark.read.parquet(VersionedFolder(self.spark, f"{self.root}/{kind}").require_current().path)
+        """Everything set aside so far. What several runs have rejected shows once."""
+        return self.spark.read.parquet(f"{self.root}/{kind}", recursiveFileLookup=True, mergeSchema=True).distinct()
 
 
 class Warehouse:

@@ -10,11 +10,14 @@ effect. After a failure the next run adds to the same delivery and applies it wh
 
 import threading
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.hot_keys import join_summary
 from ordermill.sources.filesystem import Location
+from ordermill.sources.scratch import materialise
 from ordermill.sources.versions import VersionedFolder
 
 
@@ -27,6 +30,22 @@ def append_available(stream: DataFrame, path: str, progress: str, *partition_by:
     return spark.read.schema(stream.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The `rows` that have arrived since the last delivery, and the whole `journal`, which includes them."""
+
+    number: int
+    rows: DataFrame
+    journal: DataFrame
+
+    def history_of(self, key: str) -> DataFrame:
+        """All journalled rows of the non-null keys that this delivery names."""
+        named = self.rows.where(F.col(key).isNotNull())
+        if self.number == 1:
+            return named
+        return join_summary(self.journal, materialise(named.select(key).distinct()), [key], "left_semi")
+
+
 class JournalledStream(ABC):
     """Keeps its journal and its progress under `root`; `versions` is where its effects are published."""
 
@@ -40,18 +59,18 @@ class JournalledStream(ABC):
         """What to journal of the arriving rows."""
 
     @abstractmethod
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        """Publish the effect of the `new` rows, with the note `delivery`. The `journal` includes them."""
+    def apply(self, delivery: Delivery) -> None:
+        """Publish the delivery's effect, with its number as the note 'delivery'."""
 
     def catch_up(self, arrivals: DataFrame) -> bool:
         """Apply everything that has arrived on the stream since the last call. False if there was nothing."""
-        delivery = self.versions.notes().get("delivery", 0) + 1
-        stamped = self.prepare(arrivals).withColumn("delivery", F.lit(delivery))
+        number = self.versions.notes().get("delivery", 0) + 1
+        stamped = self.prepare(arrivals).withColumn("delivery", F.lit(number))
         journal = append_available(stamped, f"{self.root}/journal", f"{self.root}/progress", "delivery")
-        new = journal.where(F.col("delivery") == delivery)
-        if new.isEmpty():
+        rows = journal.where(F.col("delivery") == number)
+        if rows.isEmpty():
             return False
-        self.apply(new, journal, delivery)
+        self.apply(Delivery(number, rows, journal))
         return True
 
     def follow(self, arrivals: DataFrame, stop: threading.Event, idle_seconds: float = 60) -> None:

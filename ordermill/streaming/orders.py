@@ -10,11 +10,11 @@ from pyspark.sql.types import DecimalType, StructType
 
 from ordermill import schemas
 from ordermill.functions import order_fields as fields
+from ordermill.functions.nulls import all_present
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.periods import period_label
 from ordermill.operators import exports as ops
 from ordermill.operators.exports import OrderRules
-from ordermill.operators.selection import rows_of
 from ordermill.plans.order_import import store_orders
 from ordermill.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from ordermill.sources import export_files
@@ -22,13 +22,13 @@ from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.scratch import materialise
 from ordermill.sources.versions import VersionedFolder
 from ordermill.sources.warehouse import Quarantine, Warehouse
-from ordermill.streaming.journal import JournalledStream
+from ordermill.streaming.journal import Delivery, JournalledStream
 
 
 def without_replays(rows: DataFrame) -> DataFrame:
-    """Each exported row as first delivered."""
-    copy = F.row_number().over(Window.partitionBy("file_name", "row_no").orderBy("delivery"))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    """Each exported row as first delivered, stored for the steps that follow."""
+    copy = F.row_number().over(Window.partitionBy(*ops.ROW_KEYS).orderBy("delivery"))
+    return materialise(rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy"))
 
 
 class OrderImportStream(JournalledStream):
@@ -43,10 +43,11 @@ class OrderImportStream(JournalledStream):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return ops.with_order_id(arrivals, self.rules.stores)
 
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        self.warehouse.quarantine.put("export_rows", ops.stray_rows(new, self.rules.stores))
-        rows = materialise(without_replays(rows_of(journal, new.dropna(subset="order_id"))))
-        store_orders(self.warehouse.orders, rows, self.rates, self.rules, delivery=delivery)
+    def apply(self, delivery: Delivery) -> None:
+        self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows, self.rules.stores))
+        rows = without_replays(delivery.history_of("order_id"))
+        newest = materialise(ops.newest_versions(rows))
+        store_orders(self.warehouse.orders, rows, newest, self.rates, self.rules, delivery=delivery.number)
 
 
 class ExportFolderStream(JournalledStream):
@@ -65,12 +66,11 @@ class ExportFolderStream(JournalledStream):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return ops.with_order_id(export_files.parse_export_files(arrivals, self.stores), self.stores)
 
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        self.quarantine.put("export_files", export_files.rejected_records(new))
-        rows = rows_of(journal, new.dropna(subset="order_id"))
-        newest = materialise(ops.newest_versions(rows, self._VERSION))
-        standing = ops.standing_rows(journal, newest, self._VERSION)
-        self.orders.replace(standing, removed=newest.where("void"), notes={"delivery": delivery})
+    def apply(self, delivery: Delivery) -> None:
+        self.quarantine.put("export_files", export_files.rejected_records(delivery.rows))
+        newest = materialise(ops.newest_versions(delivery.history_of("order_id"), self._VERSION))
+        standing = ops.standing_rows(delivery.journal, newest, self._VERSION)
+        self.orders.replace(standing, newest.where("void"), notes={"delivery": delivery.number})
 
     def order_sizes(self) -> DataFrame:
         """Per current order: the file it comes from, its rows and its units."""
@@ -95,8 +95,7 @@ class ChannelRevenueStream(JournalledStream):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return ops.with_usd_total(ops.order_rows(arrivals, self.rules.stores), self.rates).select(
-            "file_name",
-            "row_no",
+            *ops.ROW_KEYS,
             *ops.VERSION_KEYS,
             "cancelled_at",
             "financial_status",
@@ -105,22 +104,22 @@ class ChannelRevenueStream(JournalledStream):
             F.col("total_usd").cast(self._MONEY).alias("amount"),
         )
 
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        rows = materialise(without_replays(rows_of(journal, new)))
+    def apply(self, delivery: Delivery) -> None:
+        rows = without_replays(delivery.history_of("order_id"))
         report = (
             self.versions.read_table(self._REPORT)
-            .unionByName(self._entries(rows.where(F.col("delivery") < delivery), withdraw=True))
+            .unionByName(self._entries(rows.where(F.col("delivery") < delivery.number), withdraw=True))
             .unionByName(self._entries(rows, withdraw=False))
             .groupBy("channel", "period")
             .agg(F.sum("header_count").alias("header_count"), sum_or_zero("amount").alias("amount"))
         )
-        self.versions.publish_table(report.where(F.col("header_count") > 0), delivery=delivery)
+        self.versions.publish_table(report.where(F.col("header_count") > 0), delivery=delivery.number)
 
     def report(self) -> DataFrame:
         return self.versions.read_table(self._REPORT).withColumn("amount", F.col("amount").cast("double"))
 
     @staticmethod
     def _entries(rows: DataFrame, withdraw: bool) -> DataFrame:
-        headers = ops.standing_rows(rows.dropna(subset=["channel", "period"]), ops.newest_versions(rows))
+        headers = ops.standing_rows(rows.where(all_present("channel", "period")), ops.newest_versions(rows))
         count, amount = (F.lit(-1), -F.col("amount")) if withdraw else (F.lit(1), F.col("amount"))
         return headers.select("channel", "period", count.alias("header_count"), amount.alias("amount"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import return_rates, service
-from ordermill.operators.hot_keys import join_summary
 from ordermill.schemas import DOUBLE, LONG, TEXT, schema_of
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.scratch import materialise
 from ordermill.sources.versions import VersionedFolder
-from ordermill.streaming.journal import JournalledStream
+from ordermill.streaming.journal import Delivery, JournalledStream
 
 
 class ReturnRateStream(JournalledStream):
@@ -31,14 +30,15 @@ class ReturnRateStream(JournalledStream):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return service.dated_returns(arrivals).select("distributor", "sku", "processed")
 
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        counts = self.versions.read_table(self._RETURNED, "returned").unionByName(return_rates.units_returned(new))
+    def apply(self, delivery: Delivery) -> None:
+        earlier = self.versions.read_table(self._RETURNED, "returned")
+        counts = earlier.unionByName(return_rates.units_returned(delivery.rows))
         returned = counts.groupBy(*return_rates.PAIR).agg(F.sum("returned").alias("returned"))
         volumes = return_rates.weighted_volumes(self.sales, returned).where(F.col("returned_units") > 0)
         with self.versions.next_version() as draft:
             returned.write.parquet(f"{draft.path}/returned")
             volumes.withColumn("return_rate", return_rates.weighted_rate()).write.parquet(f"{draft.path}/rates")
-            draft.notes["delivery"] = delivery
+            draft.notes["delivery"] = delivery.number
 
     def report(self) -> DataFrame:
         return self.versions.read_table(self._REPORT, "rates")
@@ -57,6 +57,6 @@ class RepeatedSerialStream(JournalledStream):
         cases = service.warranty_cases(arrivals).where(F.col("serial_number").isNotNull())
         return cases.select("serial_number", "distributor", "return_period")
 
-    def apply(self, new: DataFrame, journal: DataFrame, delivery: int) -> None:
-        sightings = join_summary(journal, new.select("serial_number").distinct(), ["serial_number"], "left_semi")
-        self.flagged.replace(service.repeated_serials(sightings), notes={"delivery": delivery})
+    def apply(self, delivery: Delivery) -> None:
+        flagged = service.repeated_serials(delivery.history_of("serial_number"))
+        self.flagged.replace(flagged, notes={"delivery": delivery.number})

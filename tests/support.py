@@ -1,5 +1,6 @@
 """Building small tables, and comparing results whatever their row order."""
 
+import csv
 import json
 import math
 from collections.abc import Iterable, Mapping
@@ -7,11 +8,15 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.queries.series_sql import POINTS
+from ordermill.sources.versions import VersionedFolder
+
 _JSON_COLUMNS = ("lineitems_json", "document")
 _JSON_AMOUNTS = ("subtotal", "shipping", "total", "total_usd", "discount_amount", "lineitem_unit_price", "lineitem_amount")
 
@@ -44,6 +49,22 @@ def run_sql(data_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def revenue_by_company(data_dir: str, active_months: int = 0) -> dict[str, np.ndarray]:
+    """The distributors' 42 monthly sums, as DuckDB computes them."""
+    sql = f"""WITH {POINTS} SELECT billing_company, list(y ORDER BY t) AS ys FROM points
+              GROUP BY billing_company HAVING count(*) FILTER (y <> 0) >= {active_months}"""
+    return {row["billing_company"]: np.array(row["ys"]) for row in run_sql(data_dir, sql).to_pylist()}
+
+
+def published_rows(spark: SparkSession, folder, name: str) -> list[dict[str, str]]:
+    """A published CSV table in file order, as a tool other than Spark reads it."""
+    rows = []
+    for path in sorted(Path(VersionedFolder(spark, folder).require_current().path, name).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
     """The same columns, types and rows; doubles may differ by the tolerance, JSON in its spelling."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
