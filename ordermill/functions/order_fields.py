@@ -19,7 +19,7 @@ REPLACEMENT_TAG = "(?i)rma"
 
 def local_date(time_text: Column) -> Column:
     """The date in a time like '2022-07-05 03:34:11 +0200'. The offset never shifts it; bad dates are null."""
-    leading_date = rf"\A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:{WHITE_SPACE}|\z)"
+    leading_date = rf"\A(?!0000)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:{WHITE_SPACE}|\z)"
     return F.regexp_extract(time_text, leading_date, 1).try_cast("date")
 
 

@@ -30,6 +30,11 @@ def _month_index(day: dt.date) -> int:
     return day.year * MONTHS_PER_YEAR + day.month - 1
 
 
+def _first_day(month_index: int) -> dt.date:
+    year, month = divmod(month_index, MONTHS_PER_YEAR)
+    return dt.date(year, month + 1, 1)
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from `start` to `end`, both included."""
@@ -52,6 +57,10 @@ class DateRange:
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.start, self.end)
 
+    def without_last_months(self, months: int) -> DateRange:
+        """The range up to the end of the month that lies so many months before its last."""
+        return DateRange(self.start, _first_day(_month_index(self.end) - months + 1) - dt.timedelta(1))
+
     def shifted(self, days: int) -> DateRange:
         return DateRange(self.start + dt.timedelta(days), self.end + dt.timedelta(days))
 
@@ -81,8 +90,7 @@ class Calendar:
         return (F.floor(month_index / self._months) - self._first).cast("int")
 
     def first_day_at(self, position: Column) -> Column:
-        year, month = divmod(self._first * self._months, MONTHS_PER_YEAR)
-        return F.add_months(F.lit(dt.date(year, month + 1, 1)), position * self._months)
+        return F.add_months(F.lit(_first_day(self._first * self._months)), position * self._months)
 
     @property
     def _months(self) -> int:

@@ -32,7 +32,8 @@ def _correlated(series: SeriesSet, max_lag: int | None) -> DataFrame:
         return F.transform(lags, lambda lag: dot(F.slice(centred, 1, length - lag), F.slice(centred, lag + 1, length)))
 
     centred = bind(array_mean(values), lambda mean: F.transform(values, lambda y: y - mean))
-    correlations = bind(bind(centred, lagged_products), lambda sums: F.transform(sums, lambda s: F.try_divide(s, sums[0])))
+    products = bind(centred, lagged_products)
+    correlations = bind(products, lambda sums: F.transform(sums, lambda total: F.try_divide(total, sums[0])))
     return series.frame.where(~is_constant(values)).select(*series.keys, correlations.alias("correlations"))
 
 

@@ -114,7 +114,7 @@ def with_company(rows: DataFrame, companies: Sequence[Rewrite], fill_distributor
 def with_usd_total(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `order_date`, `currency_rate` and `total_usd`. `rates` has at most one row per date and currency."""
     dated = rows.withColumn("order_date", fields.order_date())
-    return dated.join(rates, ["order_date", "currency"], "left").withColumn("total_usd", fields.total_usd())
+    return join_summary(dated, rates, ["order_date", "currency"], "left").withColumn("total_usd", fields.total_usd())
 
 
 def with_nested_lines(rows: DataFrame, lines: DataFrame, hot_orders: Sequence[str]) -> DataFrame:

@@ -29,7 +29,8 @@ def run_contest(series: SeriesSet, families: Mapping[str, Family], horizon: int)
         tune(series, family, horizon).withColumns({"model": F.lit(name), "params": F.to_json("choice")}).drop("choice")
         for name, family in families.items()
     ]
-    return with_choice(reduce(DataFrame.unionByName, entries), series.keys, "model").withColumnRenamed("chosen", "is_best")
+    judged = with_choice(reduce(DataFrame.unionByName, entries), series.keys, rank="model")
+    return judged.withColumnRenamed("chosen", "is_best")
 
 
 def side_by_side(series: SeriesSet, contest: DataFrame, models: Sequence[str], horizon: int) -> DataFrame:

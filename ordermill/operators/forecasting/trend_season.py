@@ -13,6 +13,9 @@ from ordermill.validation import require, require_integer
 # 80% of a normal distribution lies within this many standard deviations of its mean.
 BAND_DEVIATIONS = 1.2816
 
+# The slope and the months' constants; a fit needs at least as many values.
+PARAMETERS = 1 + MONTHS_PER_YEAR
+
 
 def fitted_values(history: Column, steps: int) -> Column:
     """The model's values for every month of the history and `steps` more.
@@ -50,8 +53,8 @@ def _predict(history: Column, choice: Column, steps: int) -> Column:
     return F.transform(F.slice(fitted, -steps, steps), lambda y: F.when(in_logs, F.exp(y)).otherwise(y))
 
 
-TREND_SEASON = Family({"seasonality": ("additive", "multiplicative")}, _predict, MONTHS_PER_YEAR + 1)
-ADDITIVE_TREND_SEASON = Family({"seasonality": ("additive",)}, _predict, MONTHS_PER_YEAR + 1)
+TREND_SEASON = Family({"seasonality": ("additive", "multiplicative")}, _predict, min_history=PARAMETERS)
+ADDITIVE_TREND_SEASON = Family({"seasonality": ("additive",)}, _predict, min_history=PARAMETERS)
 
 
 def seasonality_modes(series: SeriesSet) -> DataFrame:
@@ -69,7 +72,7 @@ def seasonality_modes(series: SeriesSet) -> DataFrame:
 def forecast(series: SeriesSet, horizon: int) -> DataFrame:
     """Per series and future month: `yhat` with an 80% band, the in-sample `mse`, and the sum over the horizon."""
     require_integer("horizon", horizon, 1)
-    require(series.length >= TREND_SEASON.min_history, "a trend and month effects need more than a year of history")
+    require(series.length >= PARAMETERS, "a trend and month effects need more than a year of history")
     future = F.slice("fitted", series.length + 1, horizon)
     steps = (
         series.frame.withColumn("fitted", fitted_values(F.col("values"), horizon))

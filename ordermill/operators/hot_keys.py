@@ -28,7 +28,9 @@ def largest_keys(sizes: DataFrame, key: str) -> list:
     return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
 
 
-def route_by_key(tables: Sequence[DataFrame], key: str, hot: Sequence, ordinary_step: Step, hot_step: Step) -> DataFrame:
+def route_by_key(
+    tables: Sequence[DataFrame], key: str, hot: Sequence, ordinary_step: Step, hot_step: Step
+) -> DataFrame:
     """Send the tables' rows of the `hot` keys through one step, and all other rows through another.
 
     Both steps must give the same result. The ordinary one may gather a key's rows, and so needs fewer shuffles.

@@ -1,7 +1,7 @@
 """Reports of one measure by drill-down columns and period, with totals.
 
 A report is a long table. Its `level` is 'cell' (keys and period), 'row' (keys, all periods), 'column' (one period,
-all keys) or 'grand'. Everything here starts from `cell_sums`, so only that one aggregate sees the input rows.
+all keys) or 'grand'. A row with a null key is in no cell and no total.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,15 +15,25 @@ from ordermill.functions.periods import TOTAL
 
 
 def cell_sums(rows: DataFrame, keys: Sequence[str], measure: Column | str, value: str) -> DataFrame:
-    """The measure's sum, named `value`, per keys and `period`. A row with a null key is in no cell and no total."""
+    """The measure's sum, named `value`, per keys and `period`."""
     return rows.where(all_present(*keys, "period")).groupBy(*keys, "period").agg(sum_or_zero(measure).alias(value))
 
 
-def with_totals(sums: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The cells and their three kinds of totals. Over all keys, the first key reads 'Total' and the others ''."""
+def with_totals(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The non-empty cells and their three kinds of totals, in one aggregation over raw rows or `cell_sums`.
+
+    In a total over all keys, the first key reads 'Total' and the others are empty.
+    """
     all_keys, all_periods = F.col("all_keys") == 1, F.col("all_periods") == 1
-    grouped = sums.groupingSets([[*keys, "period"], keys, ["period"], []], *keys, "period").agg(
-        F.sum(value).alias(value), F.grouping(keys[0]).alias("all_keys"), F.grouping("period").alias("all_periods")
+    cell = [*keys, "period"]
+    grouped = (
+        rows.where(all_present(*cell))
+        .groupingSets([cell, keys, ["period"], []], *cell)
+        .agg(
+            sum_or_zero(value).alias(value),
+            F.grouping(keys[0]).alias("all_keys"),
+            F.grouping("period").alias("all_periods"),
+        )
     )
     level = F.when(all_keys & all_periods, "grand").when(all_keys, "column").when(all_periods, "row").otherwise("cell")
     return grouped.select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import order_fields as fields
+from ordermill.functions.nulls import all_present
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.operators.exports import VERSION_KEYS
 from ordermill.operators.hot_keys import join_summary
@@ -18,12 +19,13 @@ RATES_KEPT_AFTER = dt.date(2016, 1, 1)
 
 def feed_rates(feed: DataFrame, name: str = "currency_rate") -> DataFrame:
     """The rate feed with one row per date and currency, the rate in the column `name`."""
-    return feed.groupBy(F.col("rate_date").alias("order_date"), "currency").agg(F.max("usd_rate").alias(name))
+    known = feed.where(all_present("rate_date", "currency"))
+    return known.groupBy(F.col("rate_date").alias("order_date"), "currency").agg(F.max("usd_rate").alias(name))
 
 
 def usable_rates(stored: DataFrame) -> DataFrame:
     """Stored rates with one row per date and currency: the largest, where a key was stored more than once."""
-    known = stored.where(F.col("currency_rate").isNotNull())
+    known = stored.where(all_present(*RATE_KEYS, "currency_rate"))
     return known.groupBy(*RATE_KEYS).agg(F.max("currency_rate").alias("currency_rate"))
 
 

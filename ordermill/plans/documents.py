@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import side_by_side
 from ordermill.operators.documents import irregular_orders, order_documents
 from ordermill.schemas import HEADER_COLUMNS, LINE_COLUMNS, LONG, TEXT, schema_of
 from ordermill.sources.csv_tables import write_csv
@@ -44,8 +45,11 @@ def export_documents(
         line.alias("value"), _bucket(F.col("order_id"), buckets).alias("bucket")
     )
     with VersionedFolder(spark, folder).next_version() as draft:
-        lines.write.partitionBy("bucket").text(f"{draft.path}/documents")
-        write_csv(irregular_orders(orders), f"{draft.path}/irregular_orders")
+        side_by_side(
+            spark,
+            lambda: lines.write.partitionBy("bucket").text(f"{draft.path}/documents"),
+            lambda: write_csv(irregular_orders(orders), f"{draft.path}/irregular_orders"),
+        )
         draft.notes["buckets"] = buckets
     return spark.read.schema(_STORED).json(f"{draft.path}/documents").select(*_STORED.names)
 

@@ -1,17 +1,17 @@
 """Forecast jobs, and the monthly series that they and the diagnostics work on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.periods import Calendar, DateRange
+from ordermill.functions.periods import Calendar, DateRange, period_label
 from ordermill.operators import autocorrelation, decomposition, profiles, significance
-from ordermill.operators.forecasting import changepoints, contest
+from ordermill.operators.forecasting import changepoints, contest, top_down
 from ordermill.operators.forecasting.search import Family, backtest_rows
 from ordermill.operators.selection import distributor_headers
-from ordermill.operators.series import CHANNEL_KEYS, SeriesSet, by_channel_and_total, period_rows
+from ordermill.operators.series import CHANNEL_KEYS, SeriesSet, by_channel_and_total
 from ordermill.sources.csv_tables import publish_csv
 from ordermill.sources.scratch import materialise
 from ordermill.validation import require, require_choice, require_integer, require_rows
@@ -65,9 +65,16 @@ def publish_forecast(series: SeriesSet, folder: str, settings: ForecastSettings
     require(series.length > settings.months_shown, "the series must be longer than months_shown")
     series = _stored(profiles.clipped(series) if settings.clip_outliers else series)
     forecast = materialise(changepoints.forecast(series, settings.horizon))
-    totals = (
+    totals = horizon_totals(forecast, series.keys)
+    publish_csv({"forecast": forecast, "totals": totals, **diagnostics(series, settings)}, folder)
+    return forecast
+
+
+def horizon_totals(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, the future months' sum in the normal, the lowest and the best case."""
+    return (
         forecast.where("is_future")
-        .groupBy(*series.keys)
+        .groupBy(*keys)
         .agg(
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
@@ -76,8 +83,6 @@ def publish_forecast(series: SeriesSet, folder: str, settings: ForecastSettings
             F.sum("yhat_upper").alias("best"),
         )
     )
-    publish_csv({"forecast": forecast, "totals": totals, **diagnostics(series, settings)}, folder)
-    return forecast
 
 
 def diagnostics(series: SeriesSet, settings: ForecastSettings = ForecastSettings()) -> dict[str, DataFrame]:
@@ -121,18 +126,19 @@ def compare_forecasts(
     return contest.side_by_side(series, contest.run_contest(series, families, horizon), list(families), horizon)
 
 
-def backtest_sku_demand(orders: DataFrame, history: DateRange, held_out: DateRange) -> DataFrame:
-    """Forecast each sku's units for the months that follow the history, beside what was then sold."""
-    require(history.end < held_out.start, "the held-out months must follow the history")
-    horizon = DateRange(history.end, held_out.end).months_apart
-    future = changepoints.forecast(sku_demand(orders, history), horizon).where("is_future")
-    sold = period_rows(orders, ["lineitem_sku"], "lineitem_date", {"sold": "lineitem_quantity"}, Calendar(held_out))
-    return future.join(sold, ["lineitem_sku", "period"], "left").select(
-        "lineitem_sku",
-        "period",
-        F.coalesce("sold", F.lit(0)).alias("actual"),
-        *[F.greatest(name, F.lit(0.0)).alias(name) for name in ("yhat", "yhat_lower", "yhat_upper")],
+def backtest_sku_demand(orders: DataFrame, dates: DateRange, held_out: int) -> DataFrame:
+    """Forecast each sku's units for the range's last `held_out` months from those before, beside what was sold."""
+    require_integer("held_out", held_out, 1, dates.months_apart)
+    monthly = materialise(
+        orders.where(dates.contains("lineitem_date"))
+        .groupBy("lineitem_sku", F.last_day("lineitem_date").alias("lineitem_date"))
+        .agg(F.sum("lineitem_quantity").alias("lineitem_quantity"))
     )
+    future = top_down.forecast(sku_demand(monthly, dates.without_last_months(held_out)), held_out)
+    sold = monthly.withColumn("period", period_label("lineitem_date", "M"))
+    actual = F.coalesce("lineitem_quantity", F.lit(0)).alias("actual")
+    compared = future.join(sold, ["lineitem_sku", "period"], "left")
+    return compared.select("lineitem_sku", "period", actual, "yhat", "yhat_lower", "yhat_upper")
 
 
 def _stored(series: SeriesSet) -> SeriesSet:

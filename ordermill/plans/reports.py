@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import side_by_side
 from ordermill.functions.periods import MONTHS_PER_PERIOD, TOTAL, Calendar, DateRange, period_label
 from ordermill.operators import pivot
 from ordermill.operators.return_rates import company_rates, with_average
@@ -175,9 +176,12 @@ def publish_report_pack(
     units_layout.check(orders)
     Location(orders.sparkSession, folder).make_folder()
 
-    revenue = revenue_report(orders, dates, revenue_layout, where)
-    units = units_report(orders, dates, units_layout, where)
-    rates = return_rate_report(orders, cases, products)
+    revenue, units, rates = side_by_side(
+        orders.sparkSession,
+        lambda: revenue_report(orders, dates, revenue_layout, where),
+        lambda: units_report(orders, dates, units_layout, where),
+        lambda: return_rate_report(orders, cases, products),
+    )
     reports = {"orders": revenue.table(), "orderlines": units.table(), "return_rates": rates}
     publish_csv({**reports, "orders_rows": revenue.rows, "orderlines_rows": units.rows}, folder)
 

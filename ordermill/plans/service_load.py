@@ -73,5 +73,6 @@ def _publish(
         table.write.parquet(f"{draft.path}/cases")
         cases = spark.read.schema(table.schema).parquet(f"{draft.path}/cases")
         checks = {f"checks/{name}": found for name, found in service.check_lists(cases).items()}
-        write_csv_tables({"service": cases.select(*schemas.SERVICE.names), "quarantine": rejected, **checks}, draft.path)
+        lists = {"service": cases.select(*schemas.SERVICE.names), "quarantine": rejected, **checks}
+        write_csv_tables(lists, draft.path)
     return cases

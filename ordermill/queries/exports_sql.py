@@ -51,7 +51,8 @@ FROM standing WHERE is_order_header GROUP BY 1, 2, 3"""
 IMPORT_COUNTS = f"""
 WITH {EXPORTED},
 versions AS (
-    SELECT order_id, batch_no, count(*) FILTER (NOT void) AS kept FROM exported WHERE order_id IS NOT NULL GROUP BY ALL),
+    SELECT order_id, batch_no, count(*) FILTER (NOT void) AS kept
+    FROM exported WHERE order_id IS NOT NULL GROUP BY ALL),
 deletions AS (
     SELECT batch_no, sum(coalesce(
         (SELECT arg_max(kept, batch_no) FROM versions AS earlier

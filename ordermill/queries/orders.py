@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.order_fields import outside_channel
 from ordermill.functions.periods import Calendar
 from ordermill.operators import anonymise, selection
+from ordermill.operators.documents import irregular_orders
 from ordermill.operators.exports import order_rows
 from ordermill.operators.series import period_rows
 from ordermill.plans import reports
@@ -34,6 +35,11 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_documents(stored_orders(spark, data_dir), work_folder(spark, "documents"))
 
 
+def orders_without_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders that have no header or several, and so need a person's attention."""
+    return irregular_orders(stored_orders(spark, data_dir))
+
+
 def distributor_orders_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributors' order headers outside the replacement channel, as raw rows for a reporting tool."""
     rows = reports.extract_headers(stored_orders(spark, data_dir), REPORTED_DATES, outside_channel())

@@ -31,6 +31,10 @@ nested AS (
 SELECT order_id, line_count, to_json({{'header': header, 'lineitems': lineitems}})::VARCHAR AS document
 FROM nested JOIN header USING (order_id)"""
 
+IRREGULAR_ORDERS = """
+SELECT order_id, count(*) FILTER (is_order_header) AS header_count, count(*) AS line_count
+FROM order_history GROUP BY order_id HAVING header_count <> 1"""
+
 HEADERS_EXTRACT = f"""
 WITH {HEADERS}
 SELECT row_id, {HEADER_COLUMNS}, strftime(order_date, '%Y-%m') AS period

@@ -42,8 +42,9 @@ def orders_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_report_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue drilled down to company and single order, with totals."""
-    layout = Layout("Q", ["billing_company", "order_id"])
-    return reports.revenue_report(stored_orders(spark, data_dir), REPORTED_DATES, layout).sparse_table()
+    headers = reports.extract_headers(stored_orders(spark, data_dir), REPORTED_DATES, period="Q")
+    revenue = headers.withColumnRenamed("total_usd", "amount")
+    return pivot.with_totals(revenue, ["billing_company", "order_id"], "amount")
 
 
 def orderlines_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,18 @@ def orderlines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(reports.units_report(orders, REPORTED_DATES, reports.BY_PRODUCT_AND_YEAR, outside_channel()))
 
 
+def orderlines_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold to distributors as a sheet: a row per model and sku, a column per year, and totals."""
+    sheet = reports.units_report(stored_orders(spark, data_dir), REPORTED_DATES, reports.BY_PRODUCT_AND_YEAR).sheet()
+    publish_csv({"sheet": sheet}, work_folder(spark, "report"))
+    return sheet
+
+
 def orderlines_report_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold by distributor, sku and quarter, with totals."""
-    layout = Layout("Q", ["billing_company", "lineitem_sku"])
-    return reports.units_report(stored_orders(spark, data_dir), REPORTED_DATES, layout).sparse_table()
+    lines = reports.extract_lines(stored_orders(spark, data_dir), REPORTED_DATES, period="Q")
+    units = lines.withColumnRenamed("lineitem_quantity", "quantity")
+    return pivot.with_totals(units, ["billing_company", "lineitem_sku"], "quantity")
 
 
 def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,17 @@ WHERE order_date {_EARLY_2020} AND company IS NOT NULL GROUP BY ROLLUP (company)
 
 UNITS_BY_YEAR = _units_by_year(REPORTED)
 
+_YEAR_COLUMNS = ", ".join(
+    f"coalesce(sum(units) FILTER (year(lineitem_date) = {year}), 0)::BIGINT AS y{year}" for year in range(2017, 2023)
+)
+
+UNITS_SHEET = f"""
+WITH {LINES}
+SELECT grouping(sku) = 1 AS is_total, coalesce(model, 'Total') AS lineitem_model, coalesce(sku, '') AS lineitem_sku,
+       {_YEAR_COLUMNS}, coalesce(sum(units), 0)::BIGINT AS total
+FROM (SELECT lineitem_model AS model, lineitem_sku AS sku, lineitem_date, lineitem_quantity AS units FROM lines)
+WHERE lineitem_date {REPORTED} AND model IS NOT NULL AND sku IS NOT NULL GROUP BY GROUPING SETS ((model, sku), ())"""
+
 UNITS_BY_COMPANY = _units(
     ["billing_company", "lineitem_sku"], quarter_of("lineitem_date"), f"lineitem_date {REPORTED}", dense=False
 )

@@ -68,7 +68,8 @@ WITH {POINTS}
 SELECT *, avg(amount) OVER (PARTITION BY billing_company, grain, season) AS season_mean FROM (
     SELECT billing_company, 'month' AS grain, period, month(month)::INTEGER AS season, y AS amount FROM points
     UNION ALL
-    SELECT billing_company, 'quarter', {quarter_of("month")}, quarter(month)::INTEGER, sum(y) FROM points GROUP BY ALL)"""
+    SELECT billing_company, 'quarter', {quarter_of("month")}, quarter(month)::INTEGER, sum(y)
+    FROM points GROUP BY ALL)"""
 
 HISTOGRAMS = f"""
 WITH {POINTS},

@@ -75,7 +75,8 @@ class KeyedTable:
             change_sets = [*draft.notes.get("changes", []), f"{draft.name}/change"]
             if metrics:
                 written = self._change_sets(change_sets[-1:]).where(~F.col("is_removed"))
-                draft.notes.update(written.agg(*[value.alias(name) for name, value in metrics.items()]).first().asDict())
+                measured = written.agg(*[value.alias(name) for name, value in metrics.items()]).first()
+                draft.notes.update(measured.asDict())
             if len(change_sets) > self.max_change_sets:
                 self._last_changes(change_sets).write.parquet(f"{draft.path}/merged")
                 change_sets = [f"{draft.name}/merged"]

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill import schemas
 from ordermill.queries.series_sql import POINTS
 from ordermill.sources.versions import VersionedFolder
 
 _JSON_COLUMNS = ("lineitems_json", "document")
-_JSON_AMOUNTS = ("subtotal", "shipping", "total", "total_usd", "discount_amount", "lineitem_unit_price", "lineitem_amount")
+_JSON_AMOUNTS = {field.name for field in schemas.ORDERS if field.dataType == schemas.DOUBLE}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:

@@ -1,7 +1,5 @@
 """The command line, from raw files to published results."""
 
-import json
-
 import pytest
 
 from ordermill.cli import main

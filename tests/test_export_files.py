@@ -32,7 +32,8 @@ ODD_FILES = {
 
 
 def assert_read_like_python(spark, contents: dict[str, str]) -> None:
-    files = [{"file_name": name, "landed_at": dt.datetime(2022, 7, 1), "content": text} for name, text in contents.items()]
+    landed = dt.datetime(2022, 7, 1)
+    files = [{"file_name": name, "landed_at": landed, "content": text} for name, text in contents.items()]
     records, statuses = brute_force.read_exports(files)
     packed = table(spark, schemas.EXPORT_FILES, files)
     parsed = export_files.parse_export_files(packed)
@@ -48,7 +49,8 @@ def test_odd_files(spark):
 def test_random_text_is_cut_into_the_same_records_as_by_python(spark):
     draw = random.Random(2)
     pieces = ["a", "é", " ", "\\", ",", ",", ",", '"', '""', "\n", "\r\n"]
-    assert_read_like_python(spark, {f"US{n}.csv": HEADER + "\n" + "".join(draw.choices(pieces, k=60)) for n in range(500)})
+    contents = {f"US{number}.csv": HEADER + "\n" + "".join(draw.choices(pieces, k=60)) for number in range(500)}
+    assert_read_like_python(spark, contents)
 
 
 def test_the_packed_export_folder(spark, data_dir):

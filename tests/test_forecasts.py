@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.errors import InvalidInput
-from ordermill.operators.forecasting import changepoints, search
+from ordermill.operators.forecasting import changepoints, search, top_down
 from ordermill.operators.forecasting.autoregression import AUTOREGRESSION
 from ordermill.operators.forecasting.sarima import SARIMA
 from ordermill.operators.forecasting.search import Family
@@ -16,9 +16,8 @@ from ordermill.operators.forecasting.smoothing import SMOOTHING_GRID, TUNED_SMOO
 from ordermill.operators.forecasting.trend_season import TREND_SEASON
 from ordermill.plans import forecasts as jobs
 from ordermill.queries import forecasts, forecasts_sql
-from tests.samples import monthly_series
+from tests.samples import MONTHS, NOISE, ODD_SERIES, monthly_series
 from tests.support import assert_rows, assert_same, published_rows, revenue_by_company, run_sql, tuples
-from tests.test_series import MONTHS, NOISE, ODD_SERIES
 
 NEXT_QUARTER = ["2020-07", "2020-08", "2020-09"]
 FAMILIES = {
@@ -101,7 +100,8 @@ def test_the_quarter_comparison_repeats_the_single_models(spark, data_dir):
         errors = {"autoregressive": error, "smoothing": grid.test_mse[name][0], "trend_season": modes.test_mse[name][0]}
         best = next(model for model, mse in errors.items() if mse <= min(errors.values()) * (1 + 1e-9))
         months = np.column_stack([values[-3:], grid.yhat[name], line.yhat[name][:3], future])
-        expected += [(name, period, *row, best) for period, row in zip([*NEXT_QUARTER, "Total"], [*months, months.sum(0)])]
+        expected += [(name, period, *row, best) for period, row in zip(NEXT_QUARTER, months)]
+        expected.append((name, "Total", *months.sum(axis=0), best))
     assert_rows(forecasts.forecast_quarter_comparison(spark, data_dir).collect(), expected)
 
 
@@ -119,7 +119,8 @@ def test_tuned_smoothing_beats_repeating_last_year_overall(spark, data_dir):
     assert found.keys() == series.keys()
     assert sum(check_backtest(found[name], series[name]) for name in series) < sum(map(last_year_rmse, series.values()))
     for name, rows in found.items():
-        assert series[name].min() > 0 or rows[["trend", "seasonal", "box_cox"]].iloc[0].tolist() == ["add", "add", False]
+        if series[name].min() <= 0:
+            assert rows[["trend", "seasonal", "box_cox"]].iloc[0].tolist() == ["add", "add", False]
 
 
 def test_the_contest_marks_each_channels_best_model(spark, data_dir):
@@ -149,6 +150,24 @@ def test_the_revenue_forecast_fits_and_covers_the_clipped_history(spark, data_di
     assert 0.5 <= total["yhat"][-6:].mean() / total["actual"][-18:-6].mean() <= 2
 
 
+def test_the_demo_forecast_is_about_half_of_the_real_one(spark, data_dir):
+    real = forecasts.revenue_forecast(spark, data_dir).where("is_total AND is_future").agg(F.sum("yhat")).first()[0]
+    demo = {row.series: row for row in forecasts.demo_forecast_totals(spark, data_dir).collect()}
+    assert all(row.lowest <= row.normal <= row.best for row in demo.values())
+    assert 0.3 < demo.pop("Total").normal / real < 0.7
+    assert demo and all(name.startswith("channel") for name in demo)
+
+
+def test_series_share_the_markets_season_and_keep_their_recent_share(spark):
+    market = 9000 * 1.01 ** np.arange(48) * np.resize([1, 1, 1, 1, 1, 1, 1, 1.2, 1.6, 2, 1.8, 1.3], 48)
+    launched = np.where(np.arange(48) >= 12, 0.25, 0)
+    truth = {"launched": launched * market, "steady": (1 - launched) * market, "unsold": 0 * market}
+    forecast = as_pandas(top_down.forecast(monthly_series(spark, {name: y[:42] for name, y in truth.items()}), 6))
+    for name, months in forecast.groupby("name"):
+        assert months["yhat"].tolist() == pytest.approx(truth[name][42:], rel=0.01)
+    assert tuples(top_down.forecast(monthly_series(spark, {"a": np.zeros(14)}), 1)) == [("a", "2018-03", 0, 0, 0)]
+
+
 def test_sku_forecasts_beat_repeating_last_year(spark, data_dir):
     sql = """SELECT lineitem_sku, strftime(lineitem_date, '%Y-%m') AS period, sum(lineitem_quantity)::BIGINT AS units
              FROM order_history WHERE lineitem_quantity IS NOT NULL GROUP BY ALL"""

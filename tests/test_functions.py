@@ -80,6 +80,7 @@ def test_local_date(spark):
         "2022-07-05 23:59:59 -0900": day("2022-07-05"),
         "2022-07-05": day("2022-07-05"),
         "2022-07-05\tnoon": day("2022-07-05"),
+        "0000-01-01": None,
         **dict.fromkeys(["2022-02-30 10:00", "2022-7-5", "2022-07-05T10:00", " 2022-07-05", "9/14/2022", "", None]),
     }
     assert_maps(spark, order_fields.local_date, expected)
@@ -149,11 +150,10 @@ def test_header_labels(spark):
 
 @pytest.mark.parametrize(("distributors_only", "private_buyer"), [(False, ("Kim", "B2B")), (True, (None, "DIR"))])
 def test_a_missing_company_is_taken_from_the_buyer(spark, distributors_only, private_buyer):
-    rows = export_file(
-        "US.csv", 1, header("#1", billing_name=" Acme ", tags="Distributor"), header("#2", billing_name="Kim"), header("#3")
-    )
-    named = exports.with_company(table(spark, schemas.EXPORT_ROWS, rows), [], distributors_only)
-    assert tuples(named, "row_no", "billing_company", "source") == [(1, "Acme", "B2B"), (2, *private_buyer), (3, None, None)]
+    buyers = [header("#1", billing_name=" Acme ", tags="Distributor"), header("#2", billing_name="Kim"), header("#3")]
+    rows = table(spark, schemas.EXPORT_ROWS, export_file("US.csv", 1, *buyers))
+    named = tuples(exports.with_company(rows, [], distributors_only), "row_no", "billing_company", "source")
+    assert named == [(1, "Acme", "B2B"), (2, *private_buyer), (3, None, None)]
 
 
 def test_line_values(spark):

@@ -102,7 +102,8 @@ def test_channel_series_are_published_with_a_column_per_channel_and_measure(spar
     reports.channel_report(sales, HALF_YEAR, "Q", "total_quantity", window=2).publish(str(tmp_path))
     first, second = published_rows(spark, tmp_path, "series")
     assert len(first) == 1 + 5 * 4
-    assert (first["period"], first["Total_amount"], second["Total_diff"], second["HQ_roll"]) == ("2020Q1", "4", "-4", "0.5")
+    assert (first["period"], first["Total_amount"]) == ("2020Q1", "4")
+    assert (second["Total_diff"], second["HQ_roll"]) == ("-4", "0.5")
     with pytest.raises(InvalidInput, match="not numeric"):
         reports.channel_report(sales, HALF_YEAR, measure="tags")
     with pytest.raises(EmptyInput):
@@ -138,7 +139,8 @@ def test_a_short_dashboard_range_is_widened(spark, orders, tmp_path):
 
 def test_the_report_pack_is_published_whole_or_not_at_all(spark, small_dir, tmp_path):
     data = Dataset(spark, small_dir)
-    stored, cases, products = data.table("order_history"), dated_returns(data.table("return_rows")), data.table("product_models")
+    stored, products = data.table("order_history"), data.table("product_models")
+    cases = dated_returns(data.table("return_rows"))
     (tmp_path / "a_file").write_text("in the way")
     with pytest.raises(InvalidInput, match="folder"):
         reports.publish_report_pack(stored, cases, products, REPORTED_DATES, str(tmp_path / "a_file"))
@@ -169,7 +171,8 @@ def test_approximate_reach_is_within_five_percent(spark, data_dir):
     sql = f"""WITH {LINES}
               SELECT lineitem_sku, coalesce(year::VARCHAR, 'Total') AS period,
                      [count(*), count(DISTINCT order_id), count(DISTINCT billing_company)] AS counts
-              FROM (SELECT *, year(lineitem_date) AS year FROM lines) WHERE lineitem_sku IS NOT NULL AND year IS NOT NULL
+              FROM (SELECT *, year(lineitem_date) AS year FROM lines)
+              WHERE lineitem_sku IS NOT NULL AND year IS NOT NULL
               GROUP BY lineitem_sku, ROLLUP (year)"""
     exact = {(row["lineitem_sku"], row["period"]): row["counts"] for row in run_sql(data_dir, sql).to_pylist()}
     rows = queries.approx_sku_reach(spark, data_dir).collect()

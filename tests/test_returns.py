@@ -12,7 +12,7 @@ from ordermill.sources.csv_tables import read_published
 from ordermill.sources.tables import read_table
 from tests import brute_force
 from tests.samples import sale, stored_orders, workbook, workbook_of_xml
-from tests.support import arrow_table, assert_rows, assert_same, published_rows, run_sql, table, tuples
+from tests.support import arrow_table, assert_same, published_rows, run_sql, table, tuples
 
 PRODUCTS = [
     {"sku": "LMP-1", "model": "Lamp", "price": 50.0},
@@ -73,7 +73,8 @@ def test_a_real_tree_becomes_the_service_table_and_its_lists(spark, tree, produc
         "unclassified": ["FAN-1"],
         "badly_classified": ["lmp-1"],
     }
-    assert {name: [row["sku"] for row in published_rows(spark, output, f"checks/{name}")] for name in expected} == expected
+    for name, skus in expected.items():
+        assert [row["sku"] for row in published_rows(spark, output, f"checks/{name}")] == skus
 
     service_load.load_workbooks(tree, products, DEFECTS, output)
     assert_same(service_load.read_service_table(spark, output), cases)
@@ -112,7 +113,8 @@ def test_every_kind_of_cell(spark):
 
 
 def test_the_product_list_can_be_a_workbook_or_a_csv_file(spark, tmp_path):
-    (tmp_path / "list.xlsx").write_bytes(workbook(["price", "note", "sku", "model"], [9.5, "new", "LMP-1", "Lamp"], [3]))
+    sheet = workbook(["price", "note", "sku", "model"], [9.5, "new", "LMP-1", "Lamp"], [3])
+    (tmp_path / "list.xlsx").write_bytes(sheet)
     (tmp_path / "list.csv").write_text("price,note,sku,model\r\n9.5,new,LMP-1,Lamp\r\n3,,,\r\n")
     for name in ("list.xlsx", "list.csv"):
         listed = read_table(spark, str(tmp_path / name), schemas.PRODUCTS)
@@ -168,6 +170,7 @@ def test_return_rates_weigh_units_by_price(spark, products):
     report = [tuple(row) for row in return_rate_report(orders, cases, products).collect()]
     assert report == [(False, "Acme", 5.0), (False, "Beta", 25.0), (True, "--- Average ---", 15.0)]
 
-    assert tuples(return_rate_report(orders, cases.where("NOT processed"), products)) == [(True, "--- Average ---", None)]
+    nothing_back = return_rate_report(orders, cases.where("NOT processed"), products)
+    assert tuples(nothing_back) == [(True, "--- Average ---", None)]
     with pytest.raises(EmptyInput, match="products"):
         return_rate_report(orders, cases, products.limit(0))

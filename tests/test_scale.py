@@ -17,7 +17,7 @@ from ordermill.queries import exports as export_queries
 from ordermill.queries import reports, returns, series
 from ordermill.queries.dataset import Dataset
 from tests.samples import RATE_FEED, export_file, header, line, warehouse_with
-from tests.support import assert_same, settings, table
+from tests.support import assert_same, settings, table, tuples
 
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,9 +79,11 @@ def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_p
     numbered = with_line_no(stored).where("order_id = '#1-US'").select("line_no", "lineitem_sku").collect()
     assert sorted(map(tuple, numbered)) == list(enumerate(skus, 1))
     first = stored.where("order_id = '#1-US' AND is_order_header").first()
-    assert (first.total_quantity, json.loads(first.lineitems_json)["lineitems"]["lineitem_sku"]) == (2 * len(skus), skus)
-    documents = {row.order_id: json.loads(row.document) for row in order_documents(stored).collect()}
-    assert {name: body["lineitems"]["lineitem_sku"] for name, body in documents.items()} == {"#1-US": skus, "#2-US": ["LMP-1"]}
+    assert first.total_quantity == 2 * len(skus)
+    assert json.loads(first.lineitems_json)["lineitems"]["lineitem_sku"] == skus
+    documents = tuples(order_documents(stored), "order_id", "document")
+    listed = {order_id: json.loads(text)["lineitems"]["lineitem_sku"] for order_id, text in documents}
+    assert listed == {"#1-US": skus, "#2-US": ["LMP-1"]}
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, small_dir):
@@ -104,7 +106,12 @@ def test_series_need_no_shuffle_after_they_are_built(spark, small_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [export_queries.export_files_gate, export_queries.export_order_totals, reports.daily_channel_revenue, returns.defect_report],
+    [
+        export_queries.export_files_gate,
+        export_queries.export_order_totals,
+        reports.daily_channel_revenue,
+        returns.defect_report,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_no_cross_joins_and_no_python_where_spark_has_the_means(spark, small_dir, query):

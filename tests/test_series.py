@@ -10,24 +10,9 @@ from ordermill.functions.periods import Calendar, DateRange
 from ordermill.operators import autocorrelation, profiles, significance, trends
 from ordermill.operators.decomposition import decompose
 from ordermill.queries import series as queries
-from tests.samples import monthly_series, sale, stored_orders
+from tests.samples import MONTHS, ODD_SERIES, monthly_series, sale, stored_orders
 from tests.support import assert_rows, revenue_by_company, tuples
 
-MONTHS = np.arange(42)
-NOISE = np.random.default_rng(5).normal(size=42)
-
-ODD_SERIES = {
-    "empty": np.zeros(42),
-    "constant": np.full(42, 0.1),
-    "line": 3.0 * MONTHS,
-    "alternating": MONTHS % 2 * 10.0,
-    "late start": np.where(MONTHS >= 30, 50 + 9 * NOISE, 0),
-    "early stop": np.where(MONTHS < 12, 50 + 9 * NOISE, 0),
-    "noise": 1e9 + 1e7 * NOISE,
-    "walk": NOISE.cumsum(),
-    "explosive": 1.3**MONTHS + NOISE,
-}
-
 
 def yule_walker(values: np.ndarray) -> list[float]:
     centred = values - values.mean()
@@ -41,11 +26,12 @@ def dickey_fuller(values: np.ndarray) -> tuple | None:
 
     def fit(lags: int, first: int) -> tuple[float, float] | None:
         design = np.array([[values[t], 1, *changes[t - lags : t]] for t in range(first, 41)])
-        weights, error, rank, _ = np.linalg.lstsq(design / np.abs(design).max(axis=0).clip(1e-300), changes[first:])
+        scaled = design / np.abs(design).max(axis=0).clip(1e-300)
+        weights, error, rank, _ = np.linalg.lstsq(scaled, changes[first:])
         if rank < lags + 2 or error[0] <= 1e-20 * (changes[first:] ** 2).sum():
             return None
-        scaled = design / np.abs(design).max(axis=0)
-        return error[0], weights[0] / math.sqrt(error[0] / (len(design) - rank) * (np.linalg.pinv(scaled)[0] ** 2).sum())
+        variance = error[0] / (len(design) - rank) * (np.linalg.pinv(scaled)[0] ** 2).sum()
+        return error[0], weights[0] / math.sqrt(variance)
 
     criteria = {lags: 31 * math.log(result[0]) + 2 * lags for lags in range(11) if (result := fit(lags, 10))}
     if not criteria:
@@ -75,7 +61,8 @@ def test_distributors_partial_autocorrelations(spark, data_dir):
 
 
 def test_distributors_stationarity(spark, data_dir):
-    assert_rows(queries.series_stationarity(spark, data_dir).collect(), expected_tests(revenue_by_company(data_dir, 12)))
+    expected = expected_tests(revenue_by_company(data_dir, active_months=12))
+    assert_rows(queries.series_stationarity(spark, data_dir).collect(), expected)
 
 
 def test_odd_series(spark):
@@ -115,7 +102,8 @@ def test_decomposition_needs_two_seasons(spark):
 
 
 def test_prices_are_interpolated_between_and_held_after_known_months(spark):
-    sales = [sale("1", "2020-02-01", 10.0), sale("2", "2020-03-01", 99.0, total_quantity=0), sale("3", "2020-05-01", 40.0)]
+    no_units = sale("2", "2020-03-01", 99.0, total_quantity=0)
+    sales = [sale("1", "2020-02-01", 10.0), no_units, sale("3", "2020-05-01", 40.0)]
     calendar = Calendar(DateRange.of("2020-01-01", "2020-06-30"))
     prices = trends.filled_unit_prices(stored_orders(spark, sales), ["billing_company"], calendar)
     assert [row[-1] for row in tuples(prices)] == [None, 10.0, 20.0, 30.0, 40.0, 40.0]
