@@ -21,6 +21,11 @@ def drop_residue(value: Column) -> Column:
     return F.when(F.abs(value) < RESIDUE, 0.0).otherwise(value)
 
 
+def residue_dropped(*names: str) -> dict[str, Column]:
+    """`drop_residue` on several columns, for `withColumns`."""
+    return {name: drop_residue(F.col(name)) for name in names}
+
+
 def is_finite(value: Column) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
     return F.abs(value) < float("inf")

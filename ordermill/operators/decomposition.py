@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import drop_residue
+from ordermill.functions.numbers import residue_dropped
 from ordermill.operators.series import SeriesSet
 from ordermill.validation import require_choice, require_integer
 
@@ -40,7 +40,7 @@ def decompose(series: SeriesSet, season_length: int, model: str) -> DataFrame:
     )
     names = ["observed", "trend", "seasonal", "residual"]
     if model == "additive":
-        parts = parts.withColumns({name: drop_residue(F.col(name)) for name in names})
+        parts = parts.withColumns(residue_dropped(*names))
     return parts.select(*series.keys, "period", *names)
 
 

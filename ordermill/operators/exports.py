@@ -117,8 +117,10 @@ def with_usd_total(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return join_summary(dated, rates, ["order_date", "currency"], "left").withColumn("total_usd", fields.total_usd())
 
 
-def with_nested_lines(rows: DataFrame, lines: DataFrame, hot_orders: Sequence[str]) -> DataFrame:
-    """Give rows what follows from all `lines` of their version; rows of other versions are dropped.
+def with_nested_lines(
+    rows: DataFrame, lines: DataFrame, hot_orders: Sequence[str], versions: DataFrame | None = None
+) -> DataFrame:
+    """Give rows what follows from all `lines` of their version. If `versions` are given, only their rows are kept.
 
     Adds `line_count`, `total_quantity`, `is_replacement` and, on headers, `lineitems_json`. In the result, a
     version's rows follow each other by file and row number.
@@ -130,14 +132,18 @@ def with_nested_lines(rows: DataFrame, lines: DataFrame, hot_orders: Sequence[st
     nesting = Nesting(VERSION_KEYS, ROW_KEYS, extras=extras)
     as_object = F.when(fields.is_header(), F.concat(F.lit('{"lineitems":'), "lineitems", F.lit("}")))
 
+    def wanted(nested: DataFrame) -> DataFrame:
+        return nested if versions is None else nested.join(versions, list(VERSION_KEYS), "left_semi")
+
     # The JSON is many times larger than Spark estimates from compressed input; the hints rule out a broadcast.
     def ordinary(rows: DataFrame, lines: DataFrame) -> DataFrame:
-        joined = rows.repartition(*VERSION_KEYS).join(nesting.at_once(lines).hint("merge"), list(VERSION_KEYS))
+        nested = wanted(nesting.at_once(lines))
+        joined = rows.repartition(*VERSION_KEYS).join(nested.hint("merge"), list(VERSION_KEYS))
         finished = joined.withColumn("lineitems_json", as_object).drop("lineitems")
         return finished.sortWithinPartitions(*VERSION_KEYS, *ROW_KEYS)
 
     def hot(rows: DataFrame, lines: DataFrame) -> DataFrame:
-        nested = nesting.in_blocks(lines)
+        nested = wanted(nesting.in_blocks(lines))
         headers = join_summary(rows.where(fields.is_header()), nested.hint("merge"), VERSION_KEYS)
         others = join_summary(rows.where(~fields.is_header()), nested.drop("lineitems"), VERSION_KEYS)
         finished = headers.withColumn("lineitems_json", as_object).drop("lineitems")
@@ -152,7 +158,7 @@ def table_rows(
 ) -> DataFrame:
     """The rows of the given versions, unless void, in the shape of the orders table; ids start at `first_row_id`."""
     hot_orders = largest_keys(versions, "order_id")
-    in_sequence = with_nested_lines(with_usd_total(rows, rates), standing_rows(rows, versions), hot_orders)
+    in_sequence = with_nested_lines(with_usd_total(rows, rates), rows, hot_orders, versions.where(~F.col("void")))
     labelled = with_header_labels(with_line_values(in_sequence), rules.channels)
     complete = with_company(labelled, rules.companies, rules.fill_distributors_only)
     # The ids follow a total order within each partition, so a retried task hands out the same ones.

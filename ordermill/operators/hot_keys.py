@@ -17,6 +17,10 @@ MAX_HOT_KEYS = 10_000
 Step = Callable[..., DataFrame]
 
 
+def is_hot() -> Column:
+    return F.col("row_count") > BLOCK_ROWS
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key` that have too many rows to be brought together in one task."""
     return largest_keys(rows.groupBy(key).agg(F.count("*").alias("row_count")), key)
@@ -24,7 +28,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def largest_keys(sizes: DataFrame, key: str) -> list:
     """`hot_keys` from a table that already has each key's `row_count`."""
-    hottest = sizes.where(F.col("row_count") > BLOCK_ROWS).orderBy(F.desc("row_count")).select(key)
+    hottest = sizes.where(is_hot()).orderBy(F.desc("row_count")).select(key)
     return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
 
 
@@ -37,9 +41,9 @@ def route_by_key(
     """
     if not hot:
         return ordinary_step(*tables)
-    is_hot = F.col(key).isin(list(hot)).eqNullSafe(True)
-    ordinary = ordinary_step(*[table.where(~is_hot) for table in tables])
-    return ordinary.unionByName(hot_step(*[table.where(is_hot) for table in tables]))
+    has_hot_key = F.col(key).isin(list(hot)).eqNullSafe(True)
+    ordinary = ordinary_step(*[table.where(~has_hot_key) for table in tables])
+    return ordinary.unionByName(hot_step(*[table.where(has_hot_key) for table in tables]))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -69,9 +69,8 @@ def histograms(series: SeriesSet, bins: int = 10) -> DataFrame:
     """Equal-width histograms, empty bins included, of each series' 'level' and of its 'second_diff'."""
     y = F.col("values")
     second_diff = F.transform(F.slice(y, 3, series.length), lambda value, t: value - 2 * y[t + 1] + y[t])
-    samples = series.frame.select(
-        *series.keys, F.stack(F.lit(2), F.lit("level"), y, F.lit("second_diff"), second_diff).alias("kind", "sample")
-    )
+    kinds = F.create_map(F.lit("level"), y, F.lit("second_diff"), second_diff)
+    samples = series.frame.select(*series.keys, F.explode(kinds).alias("kind", "sample"))
     margin = F.when(is_constant(F.col("sample")), 0.5).otherwise(0.0)
     ranged = samples.withColumns({"lo": F.array_min("sample") - margin, "hi": F.array_max("sample") + margin})
 

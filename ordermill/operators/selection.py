@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.periods import DateRange
-from ordermill.operators.hot_keys import join_summary, number_rows
+from ordermill.operators.hot_keys import hot_keys, join_summary, number_rows, route_by_key
 from ordermill.schemas import HEADER_COLUMNS, LINE_COLUMNS
 from ordermill.validation import require_columns
 
@@ -26,7 +26,14 @@ def rows_of(orders: DataFrame, order_ids: OrderIds) -> DataFrame:
 
 def with_line_no(orders: DataFrame) -> DataFrame:
     """Count each order's rows from 1, in the order in which they were stored."""
-    return number_rows(orders, ["order_id"], "row_id", "line_no")
+    line_no = F.row_number().over(Window.partitionBy("order_id").orderBy("row_id")).cast("long")
+    return route_by_key(
+        [orders],
+        "order_id",
+        hot_keys(orders, "order_id"),
+        ordinary_step=lambda rows: rows.withColumn("line_no", line_no),
+        hot_step=lambda rows: number_rows(rows, ["order_id"], "row_id", "line_no"),
+    )
 
 
 def order_headers(orders: DataFrame, order_ids: OrderIds, columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:

@@ -11,14 +11,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.concurrency import side_by_side
-from ordermill.operators.documents import irregular_orders, order_documents
+from ordermill.operators.documents import is_irregular, order_documents, order_sizes
+from ordermill.operators.hot_keys import is_hot
 from ordermill.schemas import HEADER_COLUMNS, LINE_COLUMNS, LONG, TEXT, schema_of
 from ordermill.sources.csv_tables import write_csv
 from ordermill.sources.filesystem import Location
+from ordermill.sources.scratch import materialise
 from ordermill.sources.versions import VersionedFolder
 from ordermill.validation import require_columns, require_integer
 
+# Order rows whose documents make about 400 MB of JSON.
+ROWS_PER_BUCKET = 1_000_000
+
 _STORED = schema_of(order_id=TEXT, line_count=LONG, document=TEXT)
 
 
@@ -31,25 +35,23 @@ def export_documents(
 ) -> DataFrame:
     """Publish a document per order, and a list of the orders with no header or several. Returns the documents.
 
-    `buckets` is the number of subfolders, and of tasks that build documents.
+    `buckets` is the number of subfolders, and of tasks that build documents. By default it grows with the orders.
     """
     spark = orders.sparkSession
     if buckets is None:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        buckets = max(orders.count() // ROWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
     require_integer("buckets", buckets, 1)
     require_columns(orders, [*header_columns, *line_columns], "the orders")
 
+    unusual = materialise(order_sizes(orders).where(is_irregular() | is_hot()))
     envelope = F.to_json(F.struct("order_id", "line_count"))
     line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"document":'), "document", F.lit("}"))
-    lines = order_documents(orders, header_columns, line_columns, buckets).select(
+    lines = order_documents(orders, unusual, header_columns, line_columns, buckets).select(
         line.alias("value"), _bucket(F.col("order_id"), buckets).alias("bucket")
     )
     with VersionedFolder(spark, folder).next_version() as draft:
-        side_by_side(
-            spark,
-            lambda: lines.write.partitionBy("bucket").text(f"{draft.path}/documents"),
-            lambda: write_csv(irregular_orders(orders), f"{draft.path}/irregular_orders"),
-        )
+        lines.write.partitionBy("bucket").text(f"{draft.path}/documents")
+        write_csv(unusual.where(is_irregular()), f"{draft.path}/irregular_orders")
         draft.notes["buckets"] = buckets
     return spark.read.schema(_STORED).json(f"{draft.path}/documents").select(*_STORED.names)
 

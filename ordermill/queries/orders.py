@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.order_fields import outside_channel
 from ordermill.functions.periods import Calendar
 from ordermill.operators import anonymise, selection
-from ordermill.operators.documents import irregular_orders
+from ordermill.operators.documents import is_irregular, order_sizes
 from ordermill.operators.exports import order_rows
 from ordermill.operators.series import period_rows
 from ordermill.plans import reports
@@ -37,7 +37,7 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_without_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders that have no header or several, and so need a person's attention."""
-    return irregular_orders(stored_orders(spark, data_dir))
+    return order_sizes(stored_orders(spark, data_dir)).where(is_irregular())
 
 
 def distributor_orders_extract(spark: SparkSession, data_dir: str) -> DataFrame:

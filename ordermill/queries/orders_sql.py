@@ -32,7 +32,7 @@ SELECT order_id, line_count, to_json({{'header': header, 'lineitems': lineitems}
 FROM nested JOIN header USING (order_id)"""
 
 IRREGULAR_ORDERS = """
-SELECT order_id, count(*) FILTER (is_order_header) AS header_count, count(*) AS line_count
+SELECT order_id, count(*) FILTER (is_order_header) AS header_count, count(*) AS row_count
 FROM order_history GROUP BY order_id HAVING header_count <> 1"""
 
 HEADERS_EXTRACT = f"""

@@ -98,7 +98,8 @@ trends AS (
     SELECT billing_company, period, t % 6 AS phase, y + 0.0001 AS observed,
            sum(observed) OVER (in_time ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) / 6
            + (lag(observed, 3) OVER in_time + lead(observed, 3) OVER in_time) / 12 AS trend
-    FROM points WINDOW in_time AS (PARTITION BY billing_company ORDER BY t)),
+    FROM points WINDOW in_time AS (PARTITION BY billing_company ORDER BY t)
+    QUALIFY min(observed) OVER (PARTITION BY billing_company) > 0),
 phases AS (
     SELECT billing_company, phase,
            avg(observed / trend) / avg(avg(observed / trend)) OVER (PARTITION BY billing_company) AS seasonal

@@ -44,7 +44,7 @@ class OrderImportStream(JournalledStream):
         return ops.with_order_id(arrivals, self.rules.stores)
 
     def apply(self, delivery: Delivery) -> None:
-        self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows, self.rules.stores))
+        self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows.drop("delivery"), self.rules.stores))
         rows = without_replays(delivery.history_of("order_id"))
         newest = materialise(ops.newest_versions(rows))
         store_orders(self.warehouse.orders, rows, newest, self.rates, self.rules, delivery=delivery.number)

@@ -1,6 +1,9 @@
 """Asking the rate feed once for every rate that streamed orders need."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.rates import RATE_KEYS, feed_rates, foreign_headers
@@ -25,4 +28,18 @@ def request_missing_rates(arrivals: DataFrame, stored: DataFrame, feed: DataFram
         .dropDuplicates(RATE_KEYS)
     )
     missing = first_sightings.join(stored.where(F.col("currency_rate").isNotNull()), RATE_KEYS, "left_anti")
-    return append_available(missing.join(feed_rates(feed), RATE_KEYS, "left"), f"{root}/requests", f"{root}/progress")
+    answered = missing.join(feed_rates(feed), RATE_KEYS, "left")
+    with _one_state_store_per_core(arrivals.sparkSession):
+        return append_available(answered, f"{root}/requests", f"{root}/progress")
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A new stream keeps a state store per shuffle partition and commits each in every batch, however small."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

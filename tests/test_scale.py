@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import exports, hot_keys
-from ordermill.operators.documents import Nesting, order_documents
+from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
 from ordermill.operators.selection import with_line_no
 from ordermill.plans.order_import import import_orders
@@ -81,7 +81,7 @@ def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_p
     first = stored.where("order_id = '#1-US' AND is_order_header").first()
     assert first.total_quantity == 2 * len(skus)
     assert json.loads(first.lineitems_json)["lineitems"]["lineitem_sku"] == skus
-    documents = tuples(order_documents(stored), "order_id", "document")
+    documents = tuples(order_documents(stored, order_sizes(stored)), "order_id", "document")
     listed = {order_id: json.loads(text)["lineitems"]["lineitem_sku"] for order_id, text in documents}
     assert listed == {"#1-US": skus, "#2-US": ["LMP-1"]}
 
