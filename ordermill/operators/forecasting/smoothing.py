@@ -15,8 +15,8 @@ GRID_WEIGHTS = (0.1, 0.3, 0.5)
 
 # The search for weights starts at the best point of a coarse grid and then tries ever smaller moves along each axis.
 _STARTS = np.array(list(itertools.product((0.0, 0.3, 0.7), repeat=3)))
-_MOVES = np.vstack([np.eye(3), -np.eye(3)])
-_MOVE_SIZES = (0.2, 0.2, 0.1, 0.1, 0.05, 0.05, 0.02, 0.01)
+_MOVES = np.vstack([np.zeros(3), np.eye(3), -np.eye(3)])
+_MOVE_SIZES = np.geomspace(0.2, 0.01, 14)
 
 _BOX_COX_POWERS = np.linspace(0.05, 2, 40)
 
@@ -59,19 +59,26 @@ class _Model(NamedTuple):
         detrended = self.season.remove(y, self._path(level, slope, len(time)))
         return _State(level, slope, [detrended[:, phase].mean(axis=1) for phase in phases])
 
-    def run(self, y: np.ndarray, start: _State, weights: np.ndarray, steps: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The sum of squared one-step errors, and the forecasts after the last period."""
+    def run(self, y: np.ndarray, start: _State, weights: np.ndarray) -> tuple[np.ndarray, _State]:
+        """The sum of squared one-step errors, and the state after the last period.
+
+        `weights` holds alpha, beta and gamma per series; with a further leading axis, several sets run at once.
+        """
         level, slope, terms = start.level, start.slope, list(start.terms)
-        alpha, beta, gamma = weights.T
-        error = np.zeros(len(y))
+        alpha, beta, gamma = np.moveaxis(weights, -1, 0)
+        error = np.zeros(alpha.shape)
         for value in y.T:
             term, expected = terms.pop(0), self.trend.apply(level, slope)
             error += (value - self.season.apply(expected, term)) ** 2
             previous, level = level, alpha * self.season.remove(value, term) + (1 - alpha) * expected
             slope = beta * self.trend.remove(level, previous) + (1 - beta) * slope
             terms.append(gamma * self.season.remove(value, expected) + (1 - gamma) * term)
-        seasons = np.column_stack([terms[step % self.season_length] for step in range(steps)])
-        return error, self.season.apply(self._path(level, slope, steps), seasons)
+        return error, _State(level, slope, terms)
+
+    def forecast(self, y: np.ndarray, start: _State, weights: np.ndarray, steps: int) -> np.ndarray:
+        _, end = self.run(y, start, weights)
+        seasons = np.column_stack([end.terms[step % self.season_length] for step in range(steps)])
+        return self.season.apply(self._path(end.level, end.slope, steps), seasons)
 
     def _path(self, level: np.ndarray, slope: np.ndarray, steps: int) -> np.ndarray:
         return self.trend.apply(level[:, None], self.trend.repeat(slope[:, None], np.arange(1, steps + 1)))
@@ -87,23 +94,19 @@ def _forecast_on_grid(
         first, rest = history[rows, :length], history[rows, length:]
         level = first.mean(axis=1)
         start = _State(level, (rest[:, :length].mean(axis=1) - level) / length, list(first.T - level))
-        result[rows] = _Model(_ADDITIVE, _ADDITIVE, length).run(rest, start, weights[rows], steps)[1]
+        result[rows] = _Model(_ADDITIVE, _ADDITIVE, length).forecast(rest, start, weights[rows], steps)
     return result
 
 
 def _best_weights(model: _Model, y: np.ndarray, start: _State) -> np.ndarray:
-    best, lowest = np.zeros((len(y), 3)), np.full(len(y), np.inf)
-
-    def attempt(weights: np.ndarray) -> None:
-        error = model.run(y, start, weights)[0]
-        better = error < lowest
-        best[better], lowest[better] = weights[better], error[better]
+    def best_of(trials: np.ndarray) -> np.ndarray:
+        errors, _ = model.run(y, start, trials)
+        return trials[np.nan_to_num(errors, nan=np.inf).argmin(axis=0), np.arange(len(y))]
 
-    for point in _STARTS:
-        attempt(np.broadcast_to(point, best.shape))
-    for size, move in itertools.product(_MOVE_SIZES, _MOVES):
-        attempt(np.clip(best + size * move, 0, 1))
-    return best
+    weights = best_of(np.repeat(_STARTS[:, None, :], len(y), axis=1))
+    for size in _MOVE_SIZES:
+        weights = best_of(np.clip(weights + size * _MOVES[:, None, :], 0, 1))
+    return weights
 
 
 def _box_cox_power(y: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ def _forecast_tuned(
         power = _box_cox_power(history[rows])[:, None] if transformed else 1
         y = history[rows] ** power
         start = model.start(y if estimated else y[:, : 2 * length])
-        predicted = model.run(y, start, _best_weights(model, y, start), steps)[1]
+        predicted = model.forecast(y, start, _best_weights(model, y, start), steps)
         result[rows] = np.maximum(predicted, 0) ** (1 / power) if transformed else predicted
     return result
 

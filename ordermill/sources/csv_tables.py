@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file from elsewhere: text columns, named by its header record."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path)
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -1,5 +1,8 @@
 """The few file operations that jobs need besides reading and writing tables, on any file system Spark can reach."""
 
+from __future__ import annotations
+
+import copy
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -13,13 +16,19 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def child(self, name: str) -> Location:
+        below = copy.copy(self)
+        below._path = self._new_path(self._path, name)
+        return below
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -53,7 +62,7 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named subfolder. It alone is removed when the Spark application ends."""
-        folder = self._fs.makeQualified(self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}"))
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
+        return str(folder)

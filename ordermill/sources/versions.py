@@ -45,6 +45,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._markers = Location(spark, f"{self.root}/_versions")
 
     def current(self) -> Version | None:
         number = self._newest_number()
@@ -90,7 +91,7 @@ class VersionedFolder:
         return self.spark.read.schema(schema).parquet(f"{version.path}/{subfolder}")
 
     def _marker(self, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{number:06d}.json")
+        return self._markers.child(f"{number:06d}.json")
 
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a doubling search finds the newest without listing a long history."""
