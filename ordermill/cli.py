@@ -18,16 +18,19 @@ from ordermill.functions.order_fields import DEFAULT_STORES
 from ordermill.functions.periods import MONTHS_PER_PERIOD, DateRange
 from ordermill.operators import anonymise, decomposition, selection
 from ordermill.operators.exports import OrderRules
+from ordermill.operators.rates import conversion_rates
 from ordermill.plans import dashboard, demo, documents, forecasts, maintenance, order_import, reports, service_load
 from ordermill.session import get_session
-from ordermill.sources.tables import read_channels, read_dictionary, read_table
+from ordermill.sources.tables import read_channels, read_dictionary, read_table, stream_table
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.orders import OrderImportStream
 
 _SERIES = {"channel": forecasts.channel_revenue, "company": forecasts.company_revenue, "sku": forecasts.sku_demand}
 
 _PATHS = {
     "warehouse": "folder that holds the orders table, the rates and the quarantine",
     "exports": "folder of CSV order exports",
+    "rows": "Parquet folder of parsed export rows with file_name, row_no, batch_no and landed_at",
     "rate-feed": "table of rate_date, currency and usd_rate",
     "returns": "folder with a subfolder of returns workbooks per distributor",
     "products": "table of sku, model and price",
@@ -52,28 +55,38 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 def import_orders(spark: SparkSession, args: Namespace) -> None:
     """Import a folder of CSV exports into the orders table."""
-    rules = OrderRules(
-        stores=args.stores,
-        companies=read_dictionary(spark, args.company_rules) if args.company_rules else (),
-        channels=read_channels(spark, args.channel_rules) if args.channel_rules else (),
-    )
     summary = order_import.import_folder(
         args.exports,
         Warehouse(spark, args.warehouse),
-        read_table(spark, args.rate_feed, schemas.RATE_FEED),
-        rules,
+        _rate_feed(spark, args),
+        _order_rules(spark, args),
         regenerate_rates=args.regenerate_rates,
         strict=args.strict,
+        batch_no=args.batch_no,
     )
     print(json.dumps(dataclasses.asdict(summary)))
 
 
+def import_batches(spark: SparkSession, args: Namespace) -> None:
+    """Import parsed export rows batch by batch, going on where an earlier run stopped."""
+    rows, warehouse = read_table(spark, args.rows, schemas.EXPORT_ROWS), Warehouse(spark, args.warehouse)
+    summary = order_import.import_batches(rows, warehouse, _rate_feed(spark, args), _order_rules(spark, args))
+    print(json.dumps(dataclasses.asdict(summary)))
+
+
+def stream_orders(spark: SparkSession, args: Namespace) -> None:
+    """Apply the parsed export rows that have arrived since the last run."""
+    warehouse = Warehouse(spark, args.warehouse)
+    rates = conversion_rates(warehouse.rates.read(), _rate_feed(spark, args))
+    stream = OrderImportStream(warehouse, rates, _order_rules(spark, args))
+    stream.catch_up(stream_table(spark, args.rows, schemas.EXPORT_ROWS))
+
+
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Repair the orders table from a rate feed or a company dictionary, and compact it."""
     table = _existing(spark, args).orders
     if args.rate_feed:
-        feed = read_table(spark, args.rate_feed, schemas.RATE_FEED)
-        maintenance.backfill_usd_totals(table, feed, f"{args.warehouse}/backfill")
+        maintenance.backfill_usd_totals(table, _rate_feed(spark, args), f"{args.warehouse}/backfill")
     if args.company_rules:
         maintenance.clean_company_names(table, read_dictionary(spark, args.company_rules))
     if args.compact:
@@ -152,8 +165,16 @@ def build_parser() -> ArgumentParser:
 
     command(adopt, "warehouse", optional=["orders", "rates"])
 
-    added = command(import_orders, "warehouse", "exports", "rate-feed", optional=["company-rules", "channel-rules"])
-    added.add_argument("--stores", default=DEFAULT_STORES, help="pattern that finds the store in a file name")
+    def importing(job: Callable, source: str) -> ArgumentParser:
+        added = command(job, "warehouse", source, "rate-feed", optional=["company-rules", "channel-rules"])
+        added.add_argument("--stores", default=DEFAULT_STORES, help="pattern that finds the store in a file name")
+        return added
+
+    importing(import_batches, "rows")
+    importing(stream_orders, "rows")
+
+    added = importing(import_orders, "exports")
+    added.add_argument("--batch-no", type=int, default=1, help="number that the imported rows carry")
     added.add_argument("--regenerate-rates", action="store_true", help="rebuild the rates instead of extending them")
     added.add_argument("--strict", action="store_true", help="stop if a CSV file names no store")
 
@@ -210,6 +231,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rate_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_table(spark, args.rate_feed, schemas.RATE_FEED)
+
+
+def _order_rules(spark: SparkSession, args: Namespace) -> OrderRules:
+    return OrderRules(
+        stores=args.stores,
+        companies=read_dictionary(spark, args.company_rules) if args.company_rules else (),
+        channels=read_channels(spark, args.channel_rules) if args.channel_rules else (),
+    )
+
+
 def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.orders.versions.require_current()

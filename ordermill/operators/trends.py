@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import all_present
-from ordermill.functions.periods import Calendar
+from ordermill.functions.periods import Calendar, DateRange
 from ordermill.operators.series import CHANNEL_KEYS, by_channel_and_total, period_rows
 from ordermill.validation import require_integer
 
@@ -49,19 +49,32 @@ def unit_prices(headers: DataFrame, calendar: Calendar) -> DataFrame:
 def year_over_year(headers: DataFrame, calendar: Calendar) -> DataFrame:
     """Cumulated revenue per channel and in total, beside that of the same range 365 days earlier.
 
-    Periods are paired by their position in each range.
+    Periods are paired by their position in each range. A sale of the earlier range is moved to the period that it is
+    compared with, so both ranges are summed in one pass.
     """
     earlier = Calendar(calendar.dates.shifted(-DAYS_PER_YEAR), calendar.period)
-    series = by_channel_and_total(headers)
-    current = period_rows(series, CHANNEL_KEYS, "order_date", {"current": "total_usd"}, calendar)
-    previous = period_rows(series, CHANNEL_KEYS, "order_date", {"previous": "total_usd"}, earlier).drop("period")
-    in_time = Window.partitionBy(*CHANNEL_KEYS).orderBy("position")
-    return current.join(previous, [*CHANNEL_KEYS, "position"], "left").select(
-        *CHANNEL_KEYS,
-        "period",
-        earlier.label_at(F.col("position"), ahead=1).alias("previous_period"),
-        F.sum("current").over(in_time).alias("current_cum"),
-        F.coalesce(F.sum("previous").over(in_time), F.lit(0.0)).alias("previous_cum"),
+    paired_day = F.greatest(calendar.first_day_at(earlier.position_of("order_date")), F.lit(calendar.dates.start))
+    moved_day = F.when(earlier.dates.contains("order_date"), paired_day)
+    roles = F.explode(F.create_map(F.lit(True), "order_date", F.lit(False), moved_day)).alias("is_current", "day")
+    is_current, amount = F.col("is_current"), F.col("total_usd")
+    measures = {
+        "current_headers": is_current.cast("int"),
+        "current": F.when(is_current, amount),
+        "previous": F.when(~is_current, amount),
+    }
+    sales = headers.where(DateRange(earlier.dates.start, calendar.dates.end).contains("order_date"))
+    per_series = Window.partitionBy(*CHANNEL_KEYS)
+    return (
+        period_rows(by_channel_and_total(sales).select("*", roles), CHANNEL_KEYS, "day", measures, calendar)
+        .withColumn("is_active", F.sum("current_headers").over(per_series) > 0)
+        .where(F.col("is_active") | F.col("is_total"))
+        .select(
+            *CHANNEL_KEYS,
+            "period",
+            earlier.label_at(F.col("position"), ahead=1).alias("previous_period"),
+            F.sum("current").over(per_series.orderBy("position")).alias("current_cum"),
+            F.sum("previous").over(per_series.orderBy("position")).alias("previous_cum"),
+        )
     )
 
 

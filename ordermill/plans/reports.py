@@ -117,7 +117,8 @@ def units_report(orders: DataFrame, dates: DateRange, layout: Layout = BY_SKU, w
     """The `quantity` of units that distributors ordered."""
     layout.check(orders)
     rows = extract_lines(orders, dates, where, [*LINE_COLUMNS, *layout.drill_down], layout.period)
-    return _summed(rows, dates, layout, "lineitem_quantity", "quantity")
+    # Finding the lines takes a join; the sums and the raw rows share it.
+    return _summed(materialise(rows), dates, layout, "lineitem_quantity", "quantity")
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ def publish_report_pack(
     revenue_layout: Layout = BY_COMPANY,
     units_layout: Layout = BY_PRODUCT_AND_YEAR,
 ) -> DataFrame:
-    """Publish the revenue, units and return-rate reports and their raw rows: all of them, or none.
+    """Publish the revenue, units and return-rate reports, their wide sheets and their raw rows: all of them, or none.
 
     Returns the three reports as one table. Return rates cover all time and ignore the range and the filter.
     """
@@ -183,7 +184,8 @@ def publish_report_pack(
         lambda: return_rate_report(orders, cases, products),
     )
     reports = {"orders": revenue.table(), "orderlines": units.table(), "return_rates": rates}
-    publish_csv({**reports, "orders_rows": revenue.rows, "orderlines_rows": units.rows}, folder)
+    sheets = {"orders_sheet": revenue.sheet(), "orderlines_sheet": units.sheet()}
+    publish_csv({**reports, **sheets, "orders_rows": revenue.rows, "orderlines_rows": units.rows}, folder)
 
     level = F.when(F.col("is_average"), "grand").otherwise("row")
     rate_rows = rates.withColumns({"level": level, "period": F.lit(TOTAL)})

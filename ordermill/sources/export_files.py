@@ -25,7 +25,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_QUOTED_TEXT}"?+'
 _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -113,10 +113,8 @@ def _as_text_files(binary_files: DataFrame) -> DataFrame:
 
 def _open_files(files: DataFrame, stores: str) -> DataFrame:
     """Per file: its data records, its header's width, each export column's place in it, and any problem."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    header = F.transform(
-        _split_fields(F.get("records", 0)), lambda name: F.translate(F.lower(_field_text(name)), " ", "_")
-    )
+    text = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    header = F.transform(_split_fields(F.replace(F.lower(F.get("records", 0)), F.lit(" "), F.lit("_"))), _field_text)
     lacks_column = F.size(F.array_except(constant(REQUIRED_COLUMNS, "array<string>"), F.col("header"))) > 0
     problem = (
         F.when(~is_csv_file(), "not_csv")

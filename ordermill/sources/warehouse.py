@@ -59,7 +59,8 @@ class Quarantine:
     def put(self, kind: str, rejected: DataFrame) -> int:
         """Store the rejected rows and count them."""
         path = f"{self.root}/{kind}/{dt.datetime.now(dt.timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rejected.write.parquet(path)
+        # Rejects are few and scattered; without the hint every input split would leave a tiny file.
+        rejected.hint("rebalance").write.parquet(path)
         return self.spark.read.schema(rejected.schema).parquet(path).count()
 
     def read(self, kind: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import pytest
 
+from ordermill import schemas
 from ordermill.cli import main
 from ordermill.plans.documents import fetch_document
 from ordermill.sources.warehouse import Warehouse
-from tests.samples import csv_text, header, line, workbook
-from tests.support import published_rows, tuples
+from tests.samples import csv_text, export_file, header, line, workbook
+from tests.support import published_rows, table, tuples
 
 MONTHS = [f"{year}-{month:02d}" for year in (2019, 2020, 2021) for month in range(1, 13)]
 THREE_YEARS = "--start 2019-01-01 --end 2021-12-31"
@@ -74,6 +75,17 @@ def test_demo_copy_adoption_and_compaction(spark, home):
     assert tuples(copy.groupBy("lineitem_sku", "lineitems_json").count()) == [("sku0", None, 37)]
 
 
+@pytest.mark.parametrize("command", ["import-batches", "stream-orders"])
+def test_importing_parsed_rows(spark, home, tmp_path, command):
+    rows = export_file("US.csv", 1, header("#1"), header("#2")) + export_file("US 2.csv", 2, header("#1", total=7.0))
+    table(spark, schemas.EXPORT_ROWS, rows).write.parquet(str(tmp_path / "rows"))
+    (tmp_path / "rates.csv").write_text(",order_date,currency_rate,currency\n0,2022-06-30,1.25,EUR\n")
+    run(tmp_path, "adopt --warehouse ~/w --rates ~/rates.csv")
+    run(tmp_path, f"{command} --warehouse ~/w --rows ~/rows --rate-feed {home}/feed.csv")
+    stored = Warehouse(spark, tmp_path / "w").orders.read()
+    assert tuples(stored, "order_id", "total_usd") == [("#1-US", 7.0), ("#2-US", 100.0)]
+
+
 def test_a_refusal_is_a_message_and_a_status(home, capsys):
     run(home, "show-order --warehouse ~/nowhere #0-EU", expected_status=1)
     assert "nothing has been published" in capsys.readouterr().err

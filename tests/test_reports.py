@@ -149,8 +149,9 @@ def test_the_report_pack_is_published_whole_or_not_at_all(spark, small_dir, tmp_
         reports.publish_report_pack(stored, cases.limit(0), products, REPORTED_DATES, str(output))
     assert not list(output.iterdir())
     reports.publish_report_pack(stored, cases, products, REPORTED_DATES, str(output))
-    for name in ("orders", "orders_rows", "orderlines", "orderlines_rows", "return_rates"):
-        assert published_rows(spark, output, name)
+    assert published_rows(spark, output, "return_rates")
+    for name in ("orders", "orderlines"):
+        assert all(published_rows(spark, output, name + form) for form in ("", "_sheet", "_rows"))
 
 
 def test_approximate_quartiles_are_within_one_percent_in_rank(spark, data_dir):

@@ -12,12 +12,13 @@ from ordermill.operators import exports, hot_keys
 from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
 from ordermill.operators.selection import with_line_no
+from ordermill.plans.documents import export_documents
 from ordermill.plans.order_import import import_orders
 from ordermill.queries import exports as export_queries
 from ordermill.queries import reports, returns, series
 from ordermill.queries.dataset import Dataset
-from tests.samples import RATE_FEED, export_file, header, line, warehouse_with
-from tests.support import assert_same, settings, table, tuples
+from tests.samples import RATE_FEED, export_file, header, line, sale, stored_orders, warehouse_with
+from tests.support import assert_same, published_rows, settings, table, tuples
 
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -86,6 +87,12 @@ def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_p
     assert listed == {"#1-US": skus, "#2-US": ["LMP-1"]}
 
 
+def test_a_placeholder_id_shared_by_many_orders_gets_no_document(spark, tmp_path):
+    rows = [sale("unknown", "2020-01-01")] * (hot_keys.BLOCK_ROWS + 1) + [sale("#1-US", "2020-01-01")]
+    assert tuples(export_documents(stored_orders(spark, rows), str(tmp_path)), "order_id") == [("#1-US",)]
+    assert [row["order_id"] for row in published_rows(spark, tmp_path, "irregular_orders")] == ["unknown"]
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(reports.top_distributors(spark, small_dir))
