@@ -23,7 +23,9 @@ from ordermill.validation import require_columns, require_integer
 # Order rows whose documents make about 400 MB of JSON.
 ROWS_PER_BUCKET = 1_000_000
 
-_STORED = schema_of(order_id=TEXT, line_count=LONG, document=TEXT)
+# A line reads {"order_id":...,"line_count":...,"document":{...}}.
+_ENVELOPE = schema_of(order_id=TEXT, line_count=LONG)
+_DOCUMENT_MEMBER = ',"document":'
 
 
 def export_documents(
@@ -44,8 +46,8 @@ def export_documents(
     require_columns(orders, [*header_columns, *line_columns], "the orders")
 
     unusual = materialise(order_sizes(orders).where(is_irregular() | is_hot()))
-    envelope = F.to_json(F.struct("order_id", "line_count"))
-    line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"document":'), "document", F.lit("}"))
+    envelope = F.to_json(F.struct(*_ENVELOPE.names))
+    line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(_DOCUMENT_MEMBER), "document", F.lit("}"))
     lines = order_documents(orders, unusual, header_columns, line_columns, buckets).select(
         line.alias("value"), _bucket(F.col("order_id"), buckets).alias("bucket")
     )
@@ -53,7 +55,7 @@ def export_documents(
         lines.write.partitionBy("bucket").text(f"{draft.path}/documents")
         write_csv(unusual.where(is_irregular()), f"{draft.path}/irregular_orders")
         draft.notes["buckets"] = buckets
-    return spark.read.schema(_STORED).json(f"{draft.path}/documents").select(*_STORED.names)
+    return _read_documents(spark, f"{draft.path}/documents")
 
 
 def fetch_document(spark: SparkSession, folder: str, order_id: str) -> dict[str, Any] | None:
@@ -63,10 +65,19 @@ def fetch_document(spark: SparkSession, folder: str, order_id: str) -> dict[str,
     path = f"{version.path}/documents/bucket={bucket}"
     if not Location(spark, path).exists():
         return None
-    found = spark.read.schema(_STORED).json(path).where(F.col("order_id") == order_id).first()
+    found = _read_documents(spark, path).where(F.col("order_id") == order_id).first()
     return json.loads(found.document) if found else None
 
 
+def _read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Only the short envelope is parsed; the document is cut out as the text that was written."""
+    head = F.substring_index("value", _DOCUMENT_MEMBER, 1)
+    skipped = F.length(head) + len(_DOCUMENT_MEMBER)
+    document = F.substring("value", skipped + 1, F.length("value") - skipped - 1).alias("document")
+    envelope = F.from_json(F.concat(head, F.lit("}")), _ENVELOPE).alias("envelope")
+    return spark.read.text(path).select(envelope, document).select("envelope.*", "document")
+
+
 def _bucket(order_id: Column, buckets: int) -> Column:
     """The hash by which Spark partitions, so that a task writes one subfolder and no further shuffle is needed."""
     return F.pmod(F.hash(order_id), F.lit(buckets))

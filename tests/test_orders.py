@@ -44,6 +44,12 @@ def test_documents_can_be_fetched_by_order(spark, tmp_path):
     assert irregular == {"#2-US": "2", "#3-US": "0"}
 
 
+def test_an_order_id_that_looks_like_json_is_still_found(spark, tmp_path):
+    order_id = f'{AWKWARD},"document":,'
+    export_documents(stored_orders(spark, [sale(order_id, "2020-01-05")]), str(tmp_path))
+    assert fetch_document(spark, str(tmp_path), order_id)["header"]["order_id"] == order_id
+
+
 @pytest.fixture(scope="module")
 def original_and_copy(spark, data_dir):
     original = pd.read_parquet(f"{data_dir}/order_history.parquet").set_index("row_id").sort_index()
