@@ -26,8 +26,12 @@ def with_totals(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     all_keys, all_periods = F.col("all_keys") == 1, F.col("all_periods") == 1
     cell = [*keys, "period"]
+    # Spark's grouping sets give no grand total for no rows. A blank row provides it, and its own cells are dropped.
+    blank = rows.sparkSession.sql("SELECT NULL AS period")
     grouped = (
         rows.where(all_present(*cell))
+        .select(*cell, value)
+        .unionByName(blank, allowMissingColumns=True)
         .groupingSets([cell, keys, ["period"], []], *cell)
         .agg(
             sum_or_zero(value).alias(value),
@@ -41,7 +45,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         *[F.when(all_keys, TOTAL if key == keys[0] else "").otherwise(F.col(key)).alias(key) for key in keys],
         F.when(all_periods, TOTAL).otherwise(F.col("period")).alias("period"),
         value,
-    )
+    ).where(all_present(*cell))
 
 
 def with_totals_and_zeros(sums: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

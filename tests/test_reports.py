@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ordermill.errors import EmptyInput, InvalidInput
 from ordermill.functions.order_fields import outside_channel
 from ordermill.functions.periods import Calendar, DateRange
-from ordermill.operators import trends
+from ordermill.operators import pivot, trends
 from ordermill.operators.ranking import top_list
 from ordermill.operators.service import dated_returns
 from ordermill.plans import dashboard, reports
@@ -75,6 +75,12 @@ def test_a_filter_on_lines_takes_whole_orders_under_their_first_company(orders):
     ]
 
 
+def test_no_rows_still_have_a_grand_total(orders):
+    nothing = reports.extract_headers(orders, DateRange.of("1999-01-01", "1999-12-31"))
+    totals = pivot.with_totals(nothing, ["billing_company", "order_id"], "total_usd")
+    assert tuples(totals) == [("grand", "Total", "", "Total", 0.0)]
+
+
 @pytest.mark.parametrize("build", [reports.revenue_report, reports.units_report])
 def test_bad_layouts_and_empty_selections_are_refused(orders, build):
     for layout in (Layout("W", ["channel"]), Layout("M", ["total"]), Layout("M", ["colour"]), Layout("M", [])):
