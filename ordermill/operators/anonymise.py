@@ -5,11 +5,13 @@ columns that the caller does not name are copied as they are.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from ordermill.concurrency import side_by_side
 from ordermill.functions.disguise import scramble, shrink_amount
 from ordermill.operators.hot_keys import join_summary, number_rows
 from ordermill.sources.scratch import materialise
@@ -36,7 +38,8 @@ DEMO_COLUMNS = (
 def label_dictionary(orders: DataFrame, columns: Sequence[str] = tuple(LABEL_PREFIXES)) -> DataFrame:
     """The `label` of each `original` value per column: values count from 0 in the order of their first row."""
     values = (
-        _cells(orders, columns)
+        orders.unpivot("row_id", list(columns), "column_name", "original")
+        .where(F.col("original").isNotNull())
         .groupBy("column_name", "original")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("row_count"))
     )
@@ -46,10 +49,10 @@ def label_dictionary(orders: DataFrame, columns: Sequence[str] = tuple(LABEL_PRE
     return numbered.select("column_name", "original", label.alias("label"), "first_row_id", "row_count")
 
 
-def scramble_dictionary(orders: DataFrame, columns: Sequence[str], seed: int = DEMO_SEED) -> DataFrame:
-    """A scrambled `label` for each `original` value that occurs on a distributor's header, per column."""
-    values = _cells(orders.where("distributor"), columns).select("column_name", "original").distinct()
-    return values.withColumn("label", scramble(F.col("original"), seed))
+def scramble_dictionary(orders: DataFrame, column: str, seed: int = DEMO_SEED) -> DataFrame:
+    """A scrambled `label` for each `original` value that the column has on a distributor's header."""
+    values = orders.where(F.col("distributor") & F.col(column).isNotNull()).select(F.col(column).alias("original"))
+    return values.distinct().withColumn("label", scramble(F.col("original"), seed))
 
 
 def disguise(orders: DataFrame, columns: Sequence[str] = DEMO_COLUMNS, seed: int = DEMO_SEED) -> DataFrame:
@@ -65,22 +68,14 @@ def disguise(orders: DataFrame, columns: Sequence[str] = DEMO_COLUMNS, seed: int
     texts = [name for name, kind in types.items() if isinstance(kind, StringType)]
     require(len(amounts) + len(texts) == len(types), "only text and amounts can be disguised")
 
+    def stored_dictionary(name: str) -> DataFrame:
+        numbered = name in LABEL_PREFIXES
+        entries = label_dictionary(orders, [name]) if numbered else scramble_dictionary(orders, name, seed)
+        return materialise(entries.select(F.col("original").alias(name), "label"))
+
+    # Stored one by one, so that a dictionary too large to broadcast does not take the small ones with it.
+    dictionaries = side_by_side(orders.sparkSession, *[partial(stored_dictionary, name) for name in texts])
     copy = orders.withColumns({name: shrink_amount(name, F.col("row_id"), seed) for name in amounts})
-    if labelled := [name for name in texts if name in LABEL_PREFIXES]:
-        copy = _relabel(copy, labelled, label_dictionary(orders, labelled))
-    if scrambled := [name for name in texts if name not in LABEL_PREFIXES]:
-        copy = _relabel(copy, scrambled, scramble_dictionary(orders, scrambled, seed))
+    for name, dictionary in zip(texts, dictionaries):
+        copy = join_summary(copy, dictionary, [name], "left").withColumn(name, F.col("label")).drop("label")
     return copy
-
-
-def _cells(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = orders.unpivot("row_id", list(columns), "column_name", "original")
-    return cells.where(F.col("original").isNotNull())
-
-
-def _relabel(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    stored = materialise(dictionary.select("column_name", "original", "label"))
-    for name in columns:
-        labels = stored.where(F.col("column_name") == name).select(F.col("original").alias(name), "label")
-        rows = join_summary(rows, labels, [name], "left").withColumn(name, F.col("label")).drop("label")
-    return rows

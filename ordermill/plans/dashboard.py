@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import side_by_side
 from ordermill.functions.periods import TOTAL, Calendar, DateRange
 from ordermill.operators import trends
 from ordermill.operators.ranking import top_list
@@ -37,7 +38,10 @@ def publish_dashboard(
     """Publish each panel's data, and return all panels as one table."""
     require_integer("window", window, 1)
     shown = Calendar(widened(dates), period)
-    panels = {**_series_panels(orders, shown, window), **_top_panels(orders, shown.dates)}
+    series, top_lists = side_by_side(
+        orders.sparkSession, lambda: _series_panels(orders, shown, window), lambda: _top_panels(orders, shown.dates)
+    )
+    panels = {**series, **top_lists}
     path = publish_csv(panels, folder)
     stored = [
         read_csv(orders.sparkSession, f"{path}/{name}", _PANEL).select(F.lit(name).alias("panel"), "*")

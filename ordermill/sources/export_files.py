@@ -31,7 +31,11 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 
 def load_export_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file of an export folder, or of a `.parquet` table into which such a folder was packed."""
+    """One row per file of an export folder, or of a `.parquet` table into which such a folder was packed.
+
+    In a folder, Spark passes over files of no length and those whose names start with '.' or '_'. An upload can use
+    such a name until it is complete.
+    """
     if location.endswith(".parquet"):
         return on_all_cores(read_table(spark, location, schemas.EXPORT_FILES))
     require(Location(spark, location).is_folder(), f"{location} is not a folder")
