@@ -17,7 +17,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that would read a table which has not been shuffled yet."""
+    return scan.rdd.getNumPartitions()
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """A freshly read table, ready for costly work per row. It is shuffled only if it has fewer splits than cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if split_count(scan) < cores else scan

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.concurrency import on_all_cores
+from ordermill.concurrency import on_all_cores, split_count
 from ordermill.functions.arrays import constant
 from ordermill.functions.numbers import parse_as
 from ordermill.functions.order_fields import DEFAULT_STORES, store_of_file
@@ -27,6 +27,10 @@ _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A file is at most 2 GB. In an input of fewer splits than this, one file may hold a large share of all records, so
+# they are spread before their fields are parsed. Larger inputs are balanced as they lie, and are never shuffled.
+_SPLITS_BEYOND_ONE_FILE = 256
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -37,7 +41,7 @@ def load_export_files(spark: SparkSession, location: str) -> DataFrame:
     such a name until it is complete.
     """
     if location.endswith(".parquet"):
-        return on_all_cores(read_table(spark, location, schemas.EXPORT_FILES))
+        return read_table(spark, location, schemas.EXPORT_FILES)
     require(Location(spark, location).is_folder(), f"{location} is not a folder")
     return _as_text_files(spark.read.format("binaryFile").schema(_BINARY_FILE).load(location))
 
@@ -59,7 +63,7 @@ def inspect_export_files(files: DataFrame, stores: str = DEFAULT_STORES) -> Data
     usable = F.col("problem").isNull()
     good = F.size(F.filter("records", lambda record: F.size(_split_fields(record)) == F.col("width")))
     return (
-        _open_files(files, stores)
+        _open_files(on_all_cores(files), stores)
         .withColumn("good_records", F.when(usable, good).cast("long"))
         .select(
             "file_name",
@@ -80,9 +84,12 @@ def parse_export_files(files: DataFrame, stores: str = DEFAULT_STORES) -> DataFr
     """
     # A skipped file stands in for itself with one null record.
     records = F.when(F.col("problem").isNull(), F.col("records")).otherwise(F.array(F.lit(None).cast("string")))
-    numbered = _open_files(files, stores).select(
+    is_small = not files.isStreaming and split_count(files) < _SPLITS_BEYOND_ONE_FILE
+    numbered = _open_files(on_all_cores(files) if is_small else files, stores).select(
         "file_name", "landed_at", "store", "problem", "width", "places", F.posexplode(records).alias("index", "record")
     )
+    if is_small:
+        numbered = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism)
     fits = F.size("fields") == F.col("width")
     aligned = numbered.withColumn("fields", _split_fields(F.col("record"))).select(
         "file_name",

@@ -1,7 +1,9 @@
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.errors import EmptyInput, InvalidInput
@@ -53,6 +55,16 @@ def test_random_text_is_cut_into_the_same_records_as_by_python(spark):
     assert_read_like_python(spark, contents)
 
 
+def test_the_records_of_one_large_file_are_parsed_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    text = csv_text(*[line(f"#{number}") for number in range(1, 100 * cores + 1)])
+    files = table(spark, schemas.EXPORT_FILES, [{"file_name": "US.csv", "content": text}])
+    parsed = export_files.parse_export_files(files)
+    rows = parsed.select("row_no", "name", F.spark_partition_id().alias("task")).collect()
+    assert all(row.name == f"#{row.row_no}" for row in rows)
+    assert list(Counter(row.task for row in rows).values()) == [100] * cores
+
+
 def test_the_packed_export_folder(spark, data_dir):
     records, statuses = brute_force.read_exports(brute_force.packed_files(data_dir, "export_files"))
     assert_rows(exports.export_files_read(spark, data_dir).collect(), [row.values() for row in records])
