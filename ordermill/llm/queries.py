@@ -1,17 +1,26 @@
 """Standing queries on the text tables. Each takes a session and a folder of tables, and reads its tables whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import or_empty
+from ordermill.llm.decontamination import mark_leaks
 from ordermill.llm.exact_dedup import find_copies
+from ordermill.llm.jaccard_join import link_similar
 from ordermill.llm.line_dedup import delete_repeated_runs
+from ordermill.llm.packing import pack
+from ordermill.llm.partenum import Similarity
+from ordermill.llm.quality import score_quality, train_classifier
 from ordermill.llm.sharding import assign_shards
+from ordermill.llm.style_tree import extract_main_text
 from ordermill.llm.token_counts import count_tokens
+from ordermill.llm.tokenization import Encoding, cut_into_pieces
 from ordermill.llm.vocabularies import read_word_pieces, tokenizer_file
 from ordermill.llm.warc import write_archive
 from ordermill.sources.scratch import work_folder
 
+MIN_QUALITY = 0.3
+SEQUENCE_TOKENS = 4096
 SHARDS = 40
 RECORD_FRAME_BYTES = 16
 
@@ -20,6 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept from the classifier, so that it can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_encoding() -> Encoding:
+    return Encoding(tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, equal payloads as revisits, and describe each record as it reads back through the index."""
     archive = write_archive(read_table(spark, folder, "pages"), work_folder(spark, "warc"))
@@ -27,11 +45,41 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without its site's template and other furniture."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three lines, or of 200 characters, that occurred earlier in the corpus."""
     return delete_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes 80 characters of a benchmark item with five edits or fewer, and where."""
+    marked = mark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_table(spark, folder, "documents"), training_encoding(), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and verdict, from a classifier that has not seen the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_quality(docs, train_classifier(docs, read_table(spark, folder, "labels").where(~is_held_out())))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and number of links, where linked texts share 90% of their three-word shingles."""
+    return link_similar(read_table(spark, folder, "documents"), Similarity(shingle_words=3, percent=90))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that are equal but for white space. The longest original of a group stays."""
     return find_copies(read_table(spark, folder, "documents"), rank=-F.length(or_empty()))
