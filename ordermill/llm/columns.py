@@ -21,9 +21,9 @@ def whole_row() -> Column:
 
 
 def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
-    """The columns inside `row`, then the added ones. An added column replaces one of the same name."""
-    names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
-    return wrapped.select(*[F.col("row")[name].alias(name) for name in names], *added)
+    """The columns inside `row`, then the added ones. An added column takes the place of one of the same name."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in wrapped.schema["row"].dataType.names}
+    return wrapped.select(*(columns | {name: F.col(name) for name in added}).values())
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -47,7 +47,7 @@ def link_similar(
 
     shared = shared_signatures(texts, similarity, documents, signatures or 0)
     seats = materialise(_seats(shared, census.where(F.col("doc_id") == F.col("representative"))))
-    findings = materialise(_verify(materialise(_seating_plan(seats, block_documents)), texts, similarity))
+    findings = materialise(_verify(_per_document(_seating_plan(seats, block_documents)), texts, similarity))
 
     components = connected_components(findings, "doc_id", "anchor")
     links = findings.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
@@ -63,7 +63,12 @@ def link_similar(
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each component, and the rows without an id, with all columns unchanged."""
     surplus = link_similar(docs, similarity).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return unwrap(docs.select(whole_row(), "doc_id").join(materialise(surplus), "doc_id", "left_anti"))
+    return unwrap(docs.select(whole_row(), "doc_id").join(_per_document(surplus), "doc_id", "left_anti"))
+
+
+def _per_document(table: DataFrame) -> DataFrame:
+    """A table to be joined to the texts. It grows with the corpus, so it is never broadcast; hashing spares a sort."""
+    return materialise(table).hint("shuffle_hash")
 
 
 def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
