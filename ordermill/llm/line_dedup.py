@@ -48,7 +48,8 @@ def delete_repeated_runs(docs: DataFrame, run: RunLength = RunLength()) -> DataF
     identity = F.struct("doc_id", F.xxhash64(or_empty()).alias("version")).alias("doc")
     outlines = materialise(docs.select(identity, _outline(or_empty()).alias("lines")))
     extensions = materialise(_extend(_shared_fingerprints(outlines, run), outlines, run))
-    repeated = materialise(_later_occurrences(extensions))
+    # This table grows with the corpus, so it is never broadcast. Hashing it spares the texts a sort.
+    repeated = materialise(_later_occurrences(extensions)).hint("shuffle_hash")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated_lines")
@@ -111,10 +112,9 @@ def _extend(anchors: DataFrame, outlines: DataFrame, run: RunLength) -> DataFram
     )
     stretches = F.transform(_without_repeats(inside), lambda way: F.slice(lines, way["start"], way["size"]))
     runs = outlines.join(anchors, "doc").select("doc", F.explode(stretches).alias("stretch"))
+    hashes = F.aggregate(stretch["hash"], F.lit(b""), lambda joined, more: F.concat(joined, more))
     return runs.where(run.reached_by(stretch)).select(
-        F.unhex(F.md5(F.aggregate(stretch["hash"], F.lit(b""), lambda joined, more: F.concat(joined, more)))).alias(
-            "content"
-        ),
+        F.unhex(F.md5(hashes)).alias("content"),
         F.struct("doc", stretch[0]["number"].alias("first")).alias("place"),
         F.element_at(stretch, -1)["number"].alias("last"),
     )
