@@ -99,10 +99,13 @@ def _shared_fingerprints(outlines: DataFrame, run: RunLength) -> DataFrame:
 
 
 def _extend(anchors: DataFrame, outlines: DataFrame, run: RunLength) -> DataFrame:
-    """Each way to extend an anchor into a run of `run.lines` lines or fewer: its `content`, `place` and `last` line."""
+    """Each way to extend an anchor into a run of a window's length or less: its `content`, `place` and `last` line.
+
+    Runs of two lines are always tried, so that neighbouring extensions overlap.
+    """
 
     def around(anchor: Column) -> Column:
-        ways = [(left, size) for size in range(1, run.lines + 1) for left in range(size)]
+        ways = [(left, size) for size in range(1, max(run.lines, 2) + 1) for left in range(size)]
         return F.array(*[F.struct((anchor - left).alias("start"), F.lit(size).alias("size")) for left, size in ways])
 
     lines, stretch = F.col("lines"), F.col("stretch")

@@ -16,6 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -88,7 +89,7 @@ def write_archive(
     responses; a null id is the smallest. Null html is an empty payload, and a long one is stored whole. A null url is
     `about:blank` in the record and stays null in the index. Other columns are ignored. No pages give an empty index.
 
-    Files are named after their content and appear only when complete, so a task that runs again does no harm.
+    Files are named after task and content and appear only when complete, so a task that runs again does no harm.
     """
     archive = Archive(pages.sparkSession, folder)
     location = Location(archive.spark, folder)
@@ -158,7 +159,7 @@ def _write_file(pages: Iterator[Row], address: str, date: str) -> pa.RecordBatch
             content.update(member)
             if stream.tell() >= FILE_BYTES:
                 break
-    name = f"{content.hexdigest()}.warc.gz"
+    name = f"{TaskContext.get().partitionId():05d}-{content.hexdigest()}.warc.gz"
     files.move(unfinished, f"{folder}/{name}")
     return pa.RecordBatch.from_pylist([{**entry, "file": name} for entry in entries], _INDEX)
 
