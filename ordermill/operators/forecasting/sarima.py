@@ -4,8 +4,9 @@ After differencing and removing a fitted trend, the series x and its shocks e ar
 
     (1 + a1 B + a2 B^2) (1 + A B^s) x = (1 + m1 B + m2 B^2) (1 + M B^s) e,
 
-with everything before the first period taken as 0. Damped Gauss-Newton steps minimise the sum of squared shocks.
-Inside this module time is the first axis, so that each step of a recursion is one vector operation over all fits.
+with everything before the first period taken as 0. Damped Gauss-Newton steps minimise the sum of squared shocks,
+and each fit goes on until it has converged. Inside this module time is the first axis, so that each step of a
+recursion is one vector operation over all fits.
 """
 
 from functools import partial
@@ -19,7 +20,11 @@ from ordermill.operators.forecasting.search import Family, vectorised
 
 SEASON_LENGTHS = (6, 12)
 
-_ITERATIONS = 8
+# A fit has converged when its next step promises to lower the error by less than this share.
+TOLERANCE = 1e-8
+
+# The least damping, as a share of the curvature. It keeps every system solvable, also where coefficients cancel.
+_LEAST_DAMPING = 1e-10
 
 # Coefficients stay this far inside the region where the model is stationary and invertible.
 _STABLE = 0.98
@@ -63,29 +68,46 @@ def _gradients(shocks: np.ndarray, fit: np.ndarray, season: int) -> np.ndarray:
     return gradients
 
 
-def _stabilised(fit: np.ndarray) -> np.ndarray:
-    stable = np.clip(fit, -_STABLE, _STABLE)
+def _coefficients(partials: np.ndarray) -> np.ndarray:
+    """From partial autocorrelations, in which the stable region is a plain box, to the polynomials' coefficients."""
+    fit = partials.copy()
+    for part in (_AR, _MA):
+        fit[part][0] *= 1 + partials[part][1]
+    return fit
+
+
+def _step(
+    shocks: np.ndarray, partials: np.ndarray, free: np.ndarray, season: int, damping: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The next step for the partials, and the fall in the error that it promises. None pushes against the box."""
+    gradients = _gradients(shocks, _coefficients(partials), season)
     for part in (_AR, _MA):
-        limit = _STABLE * (1 + stable[part][1])
-        stable[part][0] = np.clip(fit[part][0], -limit, limit)
-    return stable
+        gradients[part][1] += partials[part][0] * gradients[part][0]
+        gradients[part][0] *= 1 + partials[part][1]
+    slope = np.einsum("itn,tn->in", gradients, shocks)
+    moves = (free & ~((np.abs(partials) >= _STABLE) & (slope * partials < 0))).T
+    curvature = np.einsum("itn,jtn->nij", gradients, gradients) * moves[:, :, None] * moves[:, None, :]
+    ridge = np.maximum(damping, _LEAST_DAMPING * np.einsum("nii->n", curvature))
+    step = np.linalg.solve(curvature + np.eye(len(free)) * ridge[:, None, None], (slope.T * moves)[:, :, None])
+    return -step[:, :, 0].T, np.einsum("ni,in->n", step[:, :, 0], slope)
 
 
-def _estimate(x: np.ndarray, free: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray]:
+def estimate(x: np.ndarray, free: np.ndarray, season: int, tolerance: float = TOLERANCE) -> tuple[np.ndarray, ...]:
     """The coefficients and shocks of each fit. Coefficients that are not `free` stay 0."""
-    fit, shocks, damping = np.zeros(free.shape), x, np.full(x.shape[1], 0.05)
-    for _ in range(_ITERATIONS):
-        error = np.sum(shocks**2, axis=0)
-        gradients = _gradients(shocks, fit, season) * free[:, None, :]
-        curvature = np.einsum("itn,jtn->nij", gradients, gradients)
-        curvature += np.eye(len(fit)) * np.where(error > 0, damping * error, 1)[:, None, None]
-        step = np.linalg.solve(curvature, np.einsum("itn,tn->ni", gradients, shocks)[:, :, None])[:, :, 0].T
-        trial = _stabilised(fit - step)
-        trial_shocks = _shocks(x, trial, season)
-        better = np.sum(trial_shocks**2, axis=0) < error
-        fit, shocks = np.where(better, trial, fit), np.where(better, trial_shocks, shocks)
-        damping = np.where(better, damping / 2, damping * 8)
-    return fit, shocks
+    partials, shocks, error = np.zeros(free.shape), x.copy(), np.sum(x**2, axis=0)
+    damping = 0.05 * error
+    going = np.flatnonzero(np.isfinite(error) & (damping > 0) & free.any(axis=0))
+    while len(going):
+        step, promise = _step(shocks.take(going, 1), partials.take(going, 1), free[:, going], season, damping[going])
+        trial = np.clip(partials[:, going] + step, -_STABLE, _STABLE)
+        trial_shocks = _shocks(x.take(going, 1), _coefficients(trial), season)
+        trial_error = np.sum(trial_shocks**2, axis=0)
+        gain = error[going] - trial_error
+        damping[going] *= np.select([gain > 0.75 * promise, gain > 0.25 * promise], [1 / 3, 1], 4)
+        better, taken = gain > 0, going[gain > 0]
+        partials[:, taken], shocks[:, taken], error[taken] = trial[:, better], trial_shocks[:, better], trial_error[better]
+        going = going[promise > tolerance * error[going]]
+    return _coefficients(partials), shocks
 
 
 def _trend_line(x: np.ndarray, trend: np.ndarray, steps: int) -> np.ndarray:
@@ -99,7 +121,7 @@ def _trend_line(x: np.ndarray, trend: np.ndarray, steps: int) -> np.ndarray:
 def _extend(differenced: np.ndarray, free: np.ndarray, trend: np.ndarray, season: int, steps: int) -> np.ndarray:
     x = np.ascontiguousarray(differenced.T)
     line = _trend_line(x, trend, steps)
-    fit, shocks = _estimate(x - line[: len(x)], free, season)
+    fit, shocks = estimate(x - line[: len(x)], free, season)
     no_further_shocks = np.vstack([shocks, np.zeros((steps, x.shape[1]))])
     return (line + _response(no_further_shocks, fit, season))[len(x) :].T
 

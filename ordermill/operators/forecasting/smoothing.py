@@ -13,10 +13,13 @@ from ordermill.operators.forecasting.search import Family, vectorised
 SEASON_LENGTHS = (6, 12)
 GRID_WEIGHTS = (0.1, 0.3, 0.5)
 
-# The search for weights starts at the best point of a coarse grid and then tries ever smaller moves along each axis.
+# The search for weights starts at the best point of a coarse grid and then tries moves along each axis. Moves grow
+# while they help and shrink while they do not, until they are smaller than the tolerance.
 _STARTS = np.array(list(itertools.product((0.0, 0.3, 0.7), repeat=3)))
 _MOVES = np.vstack([np.zeros(3), np.eye(3), -np.eye(3)])
-_MOVE_SIZES = np.geomspace(0.2, 0.01, 14)
+_LARGEST_MOVE = 0.2
+_LEAST_GAIN = 1e-9
+TOLERANCE = 1e-4
 
 _BOX_COX_POWERS = np.linspace(0.05, 2, 40)
 
@@ -99,13 +102,23 @@ def _forecast_on_grid(
 
 
 def _best_weights(model: _Model, y: np.ndarray, start: _State) -> np.ndarray:
-    def best_of(trials: np.ndarray) -> np.ndarray:
-        errors, _ = model.run(y, start, trials)
-        return trials[np.nan_to_num(errors, nan=np.inf).argmin(axis=0), np.arange(len(y))]
-
-    weights = best_of(np.repeat(_STARTS[:, None, :], len(y), axis=1))
-    for size in _MOVE_SIZES:
-        weights = best_of(np.clip(weights + size * _MOVES[:, None, :], 0, 1))
+    def errors_of(trials: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        own_start = _State(start.level[rows], start.slope[rows], [term[rows] for term in start.terms])
+        return np.nan_to_num(model.run(y[rows], own_start, trials)[0], nan=np.inf)
+
+    going, size = np.arange(len(y)), np.full(len(y), _LARGEST_MOVE)
+    weights = _STARTS[errors_of(np.repeat(_STARTS[:, None, :], len(y), axis=1), going).argmin(axis=0)]
+    # Repeating the whole way since the last failure follows a slanting valley, where single axes would zigzag.
+    origin = weights.copy()
+    while len(going):
+        moves = np.concatenate([size[going, None] * _MOVES[:, None, :], [weights[going] - origin[going]]])
+        trials = np.clip(weights[going] + moves, 0, 1)
+        errors = errors_of(trials, going)
+        helped = errors.min(axis=0) < errors[0] * (1 - _LEAST_GAIN)
+        weights[going] = trials[errors.argmin(axis=0) * helped, np.arange(len(going))]
+        origin[going[~helped]] = weights[going[~helped]]
+        size[going] = np.minimum(size[going] * np.where(helped, 1.5, 0.25), _LARGEST_MOVE)
+        going = going[size[going] >= TOLERANCE]
     return weights
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.errors import InvalidInput
-from ordermill.operators.forecasting import changepoints, search, top_down
+from ordermill.operators.forecasting import changepoints, sarima, search, smoothing, top_down
 from ordermill.operators.forecasting.autoregression import AUTOREGRESSION
 from ordermill.operators.forecasting.sarima import SARIMA
 from ordermill.operators.forecasting.search import Family
@@ -26,6 +26,7 @@ FAMILIES = {
     "autoregression": AUTOREGRESSION,
     "sarima": SARIMA,
     "trend_season": TREND_SEASON,
+    "bending_trend": changepoints.BENDING_TREND,
 }
 
 
@@ -184,8 +185,9 @@ def test_sku_forecasts_beat_repeating_last_year(spark, data_dir):
 
 @pytest.mark.parametrize("family", FAMILIES.values(), ids=FAMILIES)
 def test_odd_series_get_finite_forecasts(spark, family):
-    tuned = search.tune(monthly_series(spark, ODD_SERIES), family, 3).collect()
-    assert {row.name for row in tuned} == set(ODD_SERIES)
+    series = {**ODD_SERIES, "growth with a late zero": np.where(MONTHS == 37, 0, 100 * 1.08**MONTHS)}
+    tuned = search.tune(monthly_series(spark, series), family, 3).collect()
+    assert {row.name for row in tuned} == set(series)
     assert all(np.isfinite(row.forecast).all() for row in tuned)
     assert {row.name: row.forecast for row in tuned}["constant"] == pytest.approx([0.1] * 3)
 
@@ -208,6 +210,55 @@ def test_candidates_that_fail_are_skipped_and_ties_go_to_the_first(spark):
     assert tuples(tuned, "choice.n") == [(2,)]
 
 
+def test_a_winner_whose_refit_fails_gives_way_to_the_best_that_holds(spark):
+    def predict(history, choice, steps):
+        return F.array_repeat(F.when((F.size(history) < 10) | (choice["n"] >= 2), choice["n"] * 1.0), steps)
+
+    tuned = search.tune(monthly_series(spark, {"a": np.zeros(10)}), Family({"n": range(4)}, predict, 1), horizon=1)
+    assert tuples(tuned, "choice.n", "test_mse", "forecast") == [(2, 4.0, [2.0])]
+
+
+def test_further_iterations_no_longer_improve_a_fit(data_dir, monkeypatch):
+    values = np.array(list(revenue_by_company(data_dir, 12).values()))
+    model = smoothing._Model(smoothing._ADDITIVE, smoothing._ADDITIVE, 6)
+    start = model.start(values[:, :12])
+
+    def errors() -> list[np.ndarray]:
+        _, shocks = sarima.estimate(values.T - values.mean(axis=1), np.ones((6, len(values)), bool), 6, sarima.TOLERANCE)
+        trend, seasonal, _ = np.hsplit(changepoints._fit_and_simulate(values, 0, changepoints.FLEXIBILITY, 0), 3)
+        smoothed, _ = model.run(values, start, smoothing._best_weights(model, values, start))
+        return [np.sum(shocks**2, axis=0), np.sum((values - trend - seasonal) ** 2, axis=1), smoothed]
+
+    usual = errors()
+    for module in (sarima, changepoints, smoothing):
+        monkeypatch.setattr(module, "TOLERANCE", module.TOLERANCE / 1000)
+    assert np.allclose(usual, errors(), rtol=1e-3)
+
+
+def test_a_season_that_scales_a_bending_trend_is_recognised(spark):
+    t = np.arange(1, 46)
+    trend, wave = 1000 + 10 * np.abs(t - 15), np.sin(np.pi * t / 6)
+    truth = {"multiplicative": trend * (1 + 0.3 * wave), "additive": trend + 300 * wave}
+    series = monthly_series(spark, {name: values[:42] for name, values in truth.items()})
+    chosen = as_pandas(changepoints.compare_seasonalities(series, 3).where("chosen"))
+    assert len(chosen) == 32 and chosen["name"].equals(chosen["seasonality"])
+    for name, rows in chosen.groupby("name"):
+        assert rows["yhat"].tolist() == pytest.approx(truth[name][29:], rel=0.01)
+
+
+def test_the_better_seasonality_beats_repeating_last_year_overall(spark, data_dir):
+    series, rows = revenue_by_company(data_dir, 12), as_pandas(forecasts.forecast_changepoint_seasonality(spark, data_dir))
+    assert np.allclose(rows.yhat, rows.trend + rows.seasonal * np.where(rows.seasonality == "additive", 1, rows.trend))
+    best = {}
+    for name, company in rows.groupby("billing_company"):
+        errors = {kind: check_backtest(months, series[name]) for kind, months in company.groupby("seasonality")}
+        assert len(errors) == 2
+        (kind,) = set(company.seasonality[company.chosen])
+        best[name] = errors[kind]
+        assert best[name] <= min(errors.values()) * (1 + 1e-9)
+    assert best.keys() == series.keys() and sum(best.values()) < sum(map(last_year_rmse, series.values()))
+
+
 @pytest.mark.parametrize(("ar", "ma", "lag"), [(0.7, 0, 1), (0, 0.6, 1), (0.5, 0.4, 1), (0.6, 0, 6), (0, -0.6, 6)])
 def test_sarima_estimates_come_close_to_the_true_process(spark, ar, ma, lag):
     shocks = np.random.default_rng(6).normal(size=(30, 600))
