@@ -1,6 +1,7 @@
 """How strongly a series resembles its own past. Constant series have no correlations and are left out."""
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,28 @@ def partial_autocorrelations(series: SeriesSet, max_lag: int | None = None) -> D
     return _correlated(series, max_lag).select(*series.keys, F.posexplode(partials).alias("lag_months", "pacf"))
 
 
+def significant_lags(series: SeriesSet, max_lag: int | None = None, confidence: float = 0.95) -> DataFrame:
+    """`acf` and `pacf` per series and lag from 1, each with the half-width of its band around 0 and a verdict.
+
+    The band of the `acf` is Bartlett's: it widens with the correlations at all shorter lags.
+    """
+    correlations, lag = F.col("correlations"), F.col("lag_months")
+    plain_bound = NormalDist().inv_cdf((1 + confidence) / 2) / math.sqrt(series.length)
+    shorter = F.slice(correlations, 2, lag - 1)
+    lags = _correlated(series, max_lag).select("*", F.posexplode(_durbin_levinson(correlations)).alias("lag_months", "pacf"))
+
+    def judged(name: str, value: Column, bound: Column) -> list[Column]:
+        verdict = (F.abs(value) > bound).eqNullSafe(True)
+        return [value.alias(name), bound.alias(f"{name}_bound"), verdict.alias(f"{name}_significant")]
+
+    return lags.where(lag > 0).select(
+        *series.keys,
+        lag,
+        *judged("acf", correlations[lag], plain_bound * F.sqrt(1 + 2 * dot(shorter, shorter))),
+        *judged("pacf", F.col("pacf"), F.lit(plain_bound)),
+    )
+
+
 def _correlated(series: SeriesSet, max_lag: int | None) -> DataFrame:
     length, values = series.length, F.col("values")
     if max_lag is None:

@@ -13,6 +13,8 @@ _FIVE_NUMBERS = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum
 
 # Keeps a value that lies on a bin's edge from slipping into the bin below by a floating-point error.
 _EDGE_TOLERANCE = 1e-9
+# Likewise for a value that lies on a box plot's fence.
+_FENCE_TOLERANCE = 1e-7
 
 
 def clipped(series: SeriesSet, percentile: float = OUTLIER_PERCENTILE) -> SeriesSet:
@@ -51,6 +53,32 @@ def yearly_boxplots(series: SeriesSet) -> DataFrame:
     return years.agg(F.count("*").cast("int").alias("month_count"), *_five_numbers())
 
 
+def yearly_outliers(series: SeriesSet, reach: float = 1.5) -> DataFrame:
+    """Each period's `amount` beside its year's box-plot whiskers, and whether it is a 'low' or 'high' `outlier`.
+
+    The fences lie `reach` interquartile ranges outside the box. A whisker ends at the last value inside its fence.
+    """
+    amount, year = F.col("value"), Window.partitionBy(*series.keys, "order_year")
+    q1, q3 = F.col("box")[0], F.col("box")[1]
+    margin = reach * (q3 - q1) + _FENCE_TOLERANCE
+    inside = F.when(F.col("outlier") == "none", amount)
+    return (
+        series.points()
+        .withColumn("order_year", F.year(series.calendar.first_day_at(F.col("position"))))
+        .withColumn("box", F.percentile(amount, [0.25, 0.75]).over(year))
+        .withColumn("outlier", F.when(amount < q1 - margin, "low").when(amount > q3 + margin, "high").otherwise("none"))
+        .select(
+            *series.keys,
+            "period",
+            "order_year",
+            amount.alias("amount"),
+            F.least(q1, F.min(inside).over(year)).alias("whisker_low"),
+            F.greatest(q3, F.max(inside).over(year)).alias("whisker_high"),
+            "outlier",
+        )
+    )
+
+
 def rolling_statistics(series: SeriesSet, window: int, last: int) -> DataFrame:
     """Rolling mean and sample standard deviation within the `last` periods; null until the window is full."""
     shown = series.points().where(F.col("position") >= series.length - last)

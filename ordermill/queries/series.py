@@ -52,6 +52,11 @@ def series_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocorrelation.partial_autocorrelations(distributor_series(spark, data_dir))
 
 
+def series_significant_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lags at which each distributor's monthly revenue is significantly autocorrelated, by 95% bounds."""
+    return autocorrelation.significant_lags(distributor_series(spark, data_dir))
+
+
 def series_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's revenue by month and quarter of the year, with the seasonal means."""
     return profiles.seasonal_profile(distributor_series(spark, data_dir))
@@ -67,6 +72,11 @@ def series_year_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.yearly_boxplots(distributor_series(spark, data_dir))
 
 
+def series_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distributor's unusually high and low months, by the box-plot whiskers of their calendar year."""
+    return profiles.yearly_outliers(distributor_series(spark, data_dir))
+
+
 def series_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's monthly revenue as a product of trend, six-month season and residual."""
     return decompose(distributor_series(spark, data_dir), season_length=6, model="multiplicative")

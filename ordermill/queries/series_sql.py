@@ -92,6 +92,19 @@ WITH {POINTS}
 SELECT billing_company, year(month)::INTEGER AS order_year, count(*)::INTEGER AS month_count, {_FIVE_NUMBERS}
 FROM points GROUP BY 1, 2"""
 
+OUTLIER_MONTHS = f"""
+WITH {POINTS},
+judged AS (
+    SELECT billing_company, period, year(month)::INTEGER AS order_year, y AS amount,
+           quantile_cont(y, 0.25) OVER same_year AS q1, quantile_cont(y, 0.75) OVER same_year AS q3,
+           CASE WHEN q1 - 1.5 * (q3 - q1) - y > 1e-7 THEN 'low'
+                WHEN y - q3 - 1.5 * (q3 - q1) > 1e-7 THEN 'high' ELSE 'none' END AS outlier
+    FROM points WINDOW same_year AS (PARTITION BY billing_company, year(month)))
+SELECT billing_company, period, order_year, amount,
+       least(q1, min(amount) FILTER (outlier = 'none') OVER same_year) AS whisker_low,
+       greatest(q3, max(amount) FILTER (outlier = 'none') OVER same_year) AS whisker_high, outlier
+FROM judged WINDOW same_year AS (PARTITION BY billing_company, order_year)"""
+
 REVENUE_DECOMPOSITION = f"""
 WITH {POINTS},
 trends AS (

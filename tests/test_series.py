@@ -107,3 +107,16 @@ def test_prices_are_interpolated_between_and_held_after_known_months(spark):
     calendar = Calendar(DateRange.of("2020-01-01", "2020-06-30"))
     prices = trends.filled_unit_prices(stored_orders(spark, sales), ["billing_company"], calendar)
     assert [row[-1] for row in tuples(prices)] == [None, 10.0, 20.0, 30.0, 40.0, 40.0]
+
+
+def test_significant_lags_match_the_textbook_bounds(spark, data_dir):
+    expected = []
+    for name, values in revenue_by_company(data_dir).items():
+        if values.min() == values.max():
+            continue
+        centred, partials, plain = values - values.mean(), yule_walker(values), 1.959963985 / math.sqrt(42)
+        r = np.correlate(centred, centred, "full")[41:] / (centred @ centred)
+        for lag in range(1, 18):
+            bound, partial = plain * math.sqrt(1 + 2 * sum(r[1:lag] ** 2)), partials[lag]
+            expected.append((name, lag, r[lag], bound, abs(r[lag]) > bound, partial, plain, abs(partial) > plain))
+    assert_rows(queries.series_significant_lags(spark, data_dir).collect(), expected)
