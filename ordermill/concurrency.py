@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,16 +14,11 @@ _MAX_THREADS = 8
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The steps' results, in order. If a step fails, its error is raised once all the others have ended."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
-def split_count(scan: DataFrame) -> int:
-    """The number of tasks that would read a table which has not been shuffled yet."""
-    return scan.rdd.getNumPartitions()
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """A freshly read table, ready for costly work per row. It is shuffled only if it has fewer splits than cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if split_count(scan) < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -15,7 +15,7 @@ from ordermill.functions import order_fields as fields
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import Rewrite, check_pattern, rewrite, strip
 from ordermill.operators.documents import Nesting
-from ordermill.operators.hot_keys import join_summary, largest_keys, route_by_key
+from ordermill.operators.hot_keys import is_hot, join_summary, route_by_key
 from ordermill.validation import require
 
 VERSION_KEYS = ("order_id", "batch_no")
@@ -118,7 +118,7 @@ def with_usd_total(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def with_nested_lines(
-    rows: DataFrame, lines: DataFrame, hot_orders: Sequence[str], versions: DataFrame | None = None
+    rows: DataFrame, lines: DataFrame, hot_orders: DataFrame, versions: DataFrame | None = None
 ) -> DataFrame:
     """Give rows what follows from all `lines` of their version. If `versions` are given, only their rows are kept.
 
@@ -157,7 +157,7 @@ def table_rows(
     rows: DataFrame, versions: DataFrame, rates: DataFrame, rules: OrderRules, first_row_id: int
 ) -> DataFrame:
     """The rows of the given versions, unless void, in the shape of the orders table; ids start at `first_row_id`."""
-    hot_orders = largest_keys(versions, "order_id")
+    hot_orders = versions.where(is_hot())
     in_sequence = with_nested_lines(with_usd_total(rows, rates), rows, hot_orders, versions.where(~F.col("void")))
     labelled = with_header_labels(with_line_values(in_sequence), rules.channels)
     complete = with_company(labelled, rules.companies, rules.fill_distributors_only)

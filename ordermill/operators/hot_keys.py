@@ -8,12 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.sources.scratch import materialise
+
 # A key with more rows than this is hot, and is worked on in blocks of this size.
 BLOCK_ROWS = 16_384
 
-# Beyond the hottest so many, a key holds less than a ten-thousandth of the rows: no more than a task's usual share.
-MAX_HOT_KEYS = 10_000
-
 Step = Callable[..., DataFrame]
 
 
@@ -21,29 +20,23 @@ def is_hot() -> Column:
     return F.col("row_count") > BLOCK_ROWS
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that have too many rows to be brought together in one task."""
-    return largest_keys(rows.groupBy(key).agg(F.count("*").alias("row_count")), key)
-
-
-def largest_keys(sizes: DataFrame, key: str) -> list:
-    """`hot_keys` from a table that already has each key's `row_count`."""
-    hottest = sizes.where(is_hot()).orderBy(F.desc("row_count")).select(key)
-    return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
+    return rows.groupBy(key).agg(F.count("*").alias("row_count")).where(is_hot()).select(key)
 
 
 def route_by_key(
-    tables: Sequence[DataFrame], key: str, hot: Sequence, ordinary_step: Step, hot_step: Step
+    tables: Sequence[DataFrame], key: str, hot: DataFrame, ordinary_step: Step, hot_step: Step
 ) -> DataFrame:
-    """Send the tables' rows of the `hot` keys through one step, and all other rows through another.
+    """Send the tables' rows of the `hot` keys, however many, through one step, and all other rows through another.
 
     Both steps must give the same result. The ordinary one may gather a key's rows, and so needs fewer shuffles.
     """
-    if not hot:
+    if hot.isEmpty():
         return ordinary_step(*tables)
-    has_hot_key = F.col(key).isin(list(hot)).eqNullSafe(True)
-    ordinary = ordinary_step(*[table.where(~has_hot_key) for table in tables])
-    return ordinary.unionByName(hot_step(*[table.where(has_hot_key) for table in tables]))
+    keys = materialise(hot.select(key).distinct())
+    ordinary = ordinary_step(*[table.join(keys, key, "left_anti") for table in tables])
+    return ordinary.unionByName(hot_step(*[table.join(keys, key, "left_semi") for table in tables]))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

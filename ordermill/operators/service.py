@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import return_fields as fields
@@ -63,21 +63,31 @@ def service_table(returns: DataFrame, products: DataFrame, defects: Sequence[Rew
     )
 
 
-def pending(cases: DataFrame) -> DataFrame:
-    """Cases whose goods are not back yet. Only their sheets can still be corrected, so most checks stop at them."""
-    return cases.where(~F.col("processed"))
+def case_checks() -> dict[str, Column]:
+    """The checks that need only the case itself, never null.
+
+    They stop at cases whose goods are not back yet, since only those sheets can still be corrected.
+    """
+    pending, classified = ~F.col("processed"), F.col("defect_classified")
+    return {
+        "new": pending,
+        "sku_mismatch": pending & F.col("model").isNull(),
+        "bad_serial": pending & fields.is_bad_serial(F.col("serial_number")),
+        "unclassified": pending & classified.isNull(),
+        "badly_classified": pending & fields.is_defect_class(classified).eqNullSafe(False),
+    }
 
 
 def new_cases(cases: DataFrame) -> DataFrame:
-    return pending(cases).orderBy("return_period", *CASE_KEYS)
+    return cases.where(case_checks()["new"]).orderBy("return_period", *CASE_KEYS)
 
 
 def sku_mismatches(cases: DataFrame) -> DataFrame:
-    return pending(cases).where(F.col("model").isNull())
+    return cases.where(case_checks()["sku_mismatch"])
 
 
 def bad_serials(cases: DataFrame) -> DataFrame:
-    return pending(cases).where(fields.is_bad_serial(F.col("serial_number")))
+    return cases.where(case_checks()["bad_serial"])
 
 
 def duplicated_serials(cases: DataFrame) -> DataFrame:
@@ -91,9 +101,9 @@ def duplicated_serials(cases: DataFrame) -> DataFrame:
 
 def classification_failures(cases: DataFrame) -> DataFrame:
     """Pending cases without a defect class, with the kind of `problem`."""
-    classified = F.col("defect_classified")
-    problem = F.when(classified.isNull(), "not_classified").otherwise("bad_classification")
-    return pending(cases).where(~fields.is_defect_class(classified).eqNullSafe(True)).withColumn("problem", problem)
+    checks = case_checks()
+    problem = F.when(checks["unclassified"], "not_classified").when(checks["badly_classified"], "bad_classification")
+    return cases.where(checks["new"]).withColumn("problem", problem).dropna(subset="problem")
 
 
 def check_lists(service: DataFrame) -> dict[str, DataFrame]:
@@ -109,19 +119,15 @@ def check_lists(service: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def repeated_serials(cases: DataFrame) -> DataFrame:
-    """One row per serial number that came back more than once: how often, from how many distributors, and when."""
-    tallies = (
-        cases.where(F.col("serial_number").isNotNull())
-        .groupBy("serial_number")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("distributor").alias("distributor_count"),
-            F.min("return_period").alias("first_period"),
-            F.max("return_period").alias("last_period"),
-        )
+def repeated_serials(tallies: DataFrame) -> DataFrame:
+    """From the `copies` of each serial number by distributor and quarter, a row for each that came back more than once."""
+    serials = tallies.groupBy("serial_number").agg(
+        F.sum("copies").alias("copies"),
+        F.count_distinct("distributor").alias("distributor_count"),
+        F.min("return_period").alias("first_period"),
+        F.max("return_period").alias("last_period"),
     )
-    return tallies.where(F.col("copies") > 1)
+    return serials.where(F.col("copies") > 1)
 
 
 def defect_report(cases: DataFrame, defects: Sequence[Rewrite]) -> DataFrame:

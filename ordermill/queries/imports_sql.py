@@ -1,12 +1,12 @@
 """The results of `imports` in DuckDB SQL."""
 
+from ordermill import schemas
 from ordermill.queries.exports_sql import COMPANY_NAMES, LINEITEMS_JSON
 from ordermill.queries.shared_sql import EXPORTED, FEED, IN_USD, RATES, rewritten, stripped
 
 _IS_REPLACEMENT = "coalesce(bool_or(regexp_matches(tags, '[Rr][Mm][Aa]')) OVER (PARTITION BY order_id), false)"
 
-IMPORTED_ORDERS = f"""
-WITH {EXPORTED}, {RATES},
+_MERGED = f"""{EXPORTED}, {RATES},
 merged AS (
     SELECT * FROM order_history ANTI JOIN exported USING (order_id)
     UNION ALL BY NAME
@@ -15,7 +15,10 @@ merged AS (
     FROM standing
     JOIN ({COMPANY_NAMES}) AS names USING (file_name, row_no)
     LEFT JOIN (SELECT file_name, row_no, lineitems_json FROM ({LINEITEMS_JSON})) USING (file_name, row_no)
-    LEFT JOIN rates USING (order_date, currency))
+    LEFT JOIN rates USING (order_date, currency))"""
+
+IMPORTED_ORDERS = f"""
+WITH {_MERGED}
 SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY row_id, file_name, row_no) AS line_no,
        store, is_order_header, order_date, lineitem_date, distributor, channel, region, source, billing_company,
        currency, currency_rate, total, total_usd, total_quantity, lineitem_sku, lineitem_model, lineitem_quantity,
@@ -23,6 +26,21 @@ SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY row_id, file_
        tags, lineitems_json
 FROM merged"""
 
+REPAIRED_ORDERS = f"""
+WITH {_MERGED},
+repaired AS (
+    SELECT merged.* REPLACE (
+               if(lacks_rate, usd_rate, currency_rate) AS currency_rate,
+               if(lacks_rate AND usd_rate IS NOT NULL, total * usd_rate, total_usd) AS total_usd,
+               {stripped("result")} AS billing_company,
+               CASE WHEN NOT {_IS_REPLACEMENT} THEN lineitem_unit_price END AS lineitem_unit_price)
+    FROM (SELECT *, is_order_header AND currency_rate IS NULL AND currency <> 'USD' AS lacks_rate FROM merged) AS merged
+    LEFT JOIN feed USING (order_date, currency)
+    LEFT JOIN {rewritten("SELECT billing_company FROM merged", "company_rules")} ON original = billing_company)
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY row_id, file_name, row_no) AS line_no,
+       {", ".join(schemas.ORDER_HISTORY.names[2:])}, lineitems_json
+FROM repaired"""
+
 _WANTED_RATES = """
 wanted AS (
     SELECT DISTINCT order_date, currency FROM exported WHERE order_id IS NOT NULL AND NOT void AND currency <> 'USD')"""

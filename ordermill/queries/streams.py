@@ -1,4 +1,4 @@
-"""Each stream, run until it has caught up with its table. A table of several files arrives file by file."""
+"""Each stream, run until it has caught up with its table. Whatever files the table has by then form one delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,12 @@ from ordermill.operators.exports import OrderRules
 from ordermill.queries.dataset import Dataset
 from ordermill.queries.imports import import_view
 from ordermill.sources.export_files import watch_export_files
+from ordermill.sources.returns_tree import watch_returns_tree
 from ordermill.sources.scratch import work_folder
 from ordermill.streaming.orders import ChannelRevenueStream, ExportFolderStream, OrderImportStream
-from ordermill.streaming.rates import request_missing_rates
+from ordermill.streaming.rates import request_missing_rates, small_state_session
 from ordermill.streaming.returns import RepeatedSerialStream, ReturnRateStream
+from ordermill.streaming.service import ServiceStream
 
 
 def stream_orders_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request to the rate feed per date and currency that streamed orders need and the stored rates lack."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(small_state_session(spark), data_dir)
     stored, feed = data.table("stored_rates"), data.table("rate_feed")
     return request_missing_rates(data.stream("order_exports"), stored, feed, work_folder(spark, "stream"))
 
@@ -57,3 +59,12 @@ def stream_duplicate_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = RepeatedSerialStream(spark, work_folder(spark, "stream"))
     stream.catch_up(Dataset(spark, data_dir).stream("return_rows"))
     return stream.flagged.read()
+
+
+def stream_service_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases, and the findings of the six checks, per distributor and quarter, as returns workbooks arrive."""
+    data = Dataset(spark, data_dir)
+    products, defects = data.table("product_models"), data.dictionary("defect_rules")
+    stream = ServiceStream(spark, work_folder(spark, "stream"), products, defects)
+    stream.catch_up(watch_returns_tree(spark, data.path("return_workbooks")))
+    return stream.summary()

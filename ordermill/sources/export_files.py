@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.concurrency import on_all_cores, split_count
+from ordermill.concurrency import on_all_cores
 from ordermill.functions.arrays import constant
 from ordermill.functions.numbers import parse_as
 from ordermill.functions.order_fields import DEFAULT_STORES, store_of_file
-from ordermill.sources.filesystem import Location
+from ordermill.sources.folders import InputFolder
 from ordermill.sources.tables import STREAM_OPTIONS, read_table, stream_table
-from ordermill.validation import require
 
 REQUIRED_COLUMNS = ("name", "created_at", "currency")
 
+_SUFFIX = ".csv"
+
 # A quote opens a quoted part only at the start of a field; anywhere else it is an ordinary character. Possessive
 # repeats never backtrack, so matching takes linear time and constant stack on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -27,35 +28,24 @@ _FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A file is at most 2 GB. In an input of fewer splits than this, one file may hold a large share of all records, so
-# they are spread before their fields are parsed. Larger inputs are balanced as they lie, and are never shuffled.
-_SPLITS_BEYOND_ONE_FILE = 256
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def load_export_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file of an export folder, or of a `.parquet` table into which such a folder was packed.
-
-    In a folder, Spark passes over files of no length and those whose names start with '.' or '_'. An upload can use
-    such a name until it is complete.
-    """
+    """One row per file of an export folder, whatever its name or size, or of a `.parquet` table of packed files."""
     if location.endswith(".parquet"):
-        return read_table(spark, location, schemas.EXPORT_FILES)
-    require(Location(spark, location).is_folder(), f"{location} is not a folder")
-    return _as_text_files(spark.read.format("binaryFile").schema(_BINARY_FILE).load(location))
+        return on_all_cores(read_table(spark, location, schemas.EXPORT_FILES))
+    return InputFolder(spark, location, _SUFFIX, _as_text_files).load()
 
 
-def watch_export_files(spark: SparkSession, location: str) -> DataFrame:
-    """Like `load_export_files`, as a stream that delivers each new file once."""
+def watch_export_files(spark: SparkSession, location: str) -> DataFrame | InputFolder:
+    """Like `load_export_files`, as arrivals for a stream: each file comes once, and again only if it changes."""
     if location.endswith(".parquet"):
         packed = stream_table(spark, location, schemas.EXPORT_FILES)
         return packed.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return _as_text_files(spark.readStream.load(location, "binaryFile", _BINARY_FILE, **STREAM_OPTIONS))
+    return InputFolder(spark, location, _SUFFIX, _as_text_files)
 
 
 def is_csv_file() -> Column:
-    return F.col("file_name").endswith(".csv")
+    return F.col("file_name").endswith(_SUFFIX)
 
 
 def inspect_export_files(files: DataFrame, stores: str = DEFAULT_STORES) -> DataFrame:
@@ -84,12 +74,11 @@ def parse_export_files(files: DataFrame, stores: str = DEFAULT_STORES) -> DataFr
     """
     # A skipped file stands in for itself with one null record.
     records = F.when(F.col("problem").isNull(), F.col("records")).otherwise(F.array(F.lit(None).cast("string")))
-    is_small = not files.isStreaming and split_count(files) < _SPLITS_BEYOND_ONE_FILE
-    numbered = _open_files(on_all_cores(files) if is_small else files, stores).select(
+    numbered = _open_files(files, stores).select(
         "file_name", "landed_at", "store", "problem", "width", "places", F.posexplode(records).alias("index", "record")
     )
-    if is_small:
-        numbered = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    # One file may hold a large share of all records, so they are spread before their fields are parsed.
+    numbered = numbered.repartition(files.sparkSession.sparkContext.defaultParallelism)
     fits = F.size("fields") == F.col("width")
     aligned = numbered.withColumn("fields", _split_fields(F.col("record"))).select(
         "file_name",
@@ -114,10 +103,11 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "row_no", "reason", "record")
 
 
-def _as_text_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
+def _as_text_files(files: DataFrame) -> DataFrame:
+    """A file that is taken out of the folder takes no orders with it."""
+    return files.where(F.isnotnull("content")).select(
+        F.col("path").alias("file_name"),
+        F.col("modified_at").alias("landed_at"),
         F.col("content").cast("string").alias("content"),
     )
 

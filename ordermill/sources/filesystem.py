@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import copy
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -24,6 +28,10 @@ class Location:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def arrow_address(self) -> str:
+        """The URI by which a task opens this location with `pyarrow.fs.FileSystem.from_uri`."""
+        return quote(re.sub(r"\As3a:", "s3:", str(self)), safe="/:@")
+
     def child(self, name: str) -> Location:
         below = copy.copy(self)
         below._path = self._new_path(self._path, name)
@@ -66,3 +74,13 @@ class Location:
         folder.make_folder()
         self._fs.deleteOnExit(folder._path)
         return str(folder)
+
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder. It alone is removed when the block ends."""
+        folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        folder.make_folder()
+        try:
+            yield str(folder)
+        finally:
+            self._fs.delete(folder._path, True)

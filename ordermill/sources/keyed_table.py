@@ -1,38 +1,58 @@
 """A Parquet table in which all rows of a key are replaced together."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.hot_keys import join_summary
-from ordermill.schemas import BOOLEAN, INTEGER, schema_of
+from ordermill.concurrency import side_by_side
+from ordermill.operators.hot_keys import block_of, join_summary
 from ordermill.sources.filesystem import Location
-from ordermill.sources.versions import VersionedFolder, empty_table
-from ordermill.validation import require
+from ordermill.sources.scratch import materialise, scratch_scope
+from ordermill.sources.versions import Version, VersionedFolder, empty_table
+from ordermill.validation import require, require_integer
 
-_CHANGE_FIELDS = schema_of(changed_in=INTEGER, is_removed=BOOLEAN)
+DEFAULT_BUCKETS = 8
+
+_BUCKET = "key_bucket"
+# Files are named from the table's root: <version>/<step>/key_bucket=<n>/<file>.
+_NAME_PARTS = 4
 
 
 class KeyedTable:
-    """A base folder plus change sets, each holding the keys that one update replaced or removed.
+    """A list of Parquet files that hold the current rows and nothing else, so reading is a plain scan.
+
+    Each file belongs to one hash bucket of the key, which is never null. An update reads the key column of the buckets
+    that it touches, writes its own rows, and writes anew just those files that held one of its keys.
 
-    An update writes its own rows and nothing else, so it costs the same however large the table is. Readers get
-    each key's rows from the last change set that names it, else from the base. Change sets are merged with each
-    other when `max_change_sets` have piled up; only `compact` rewrites the base.
+    version_by: columns that tell which of two versions of a key is newer. They are remembered for removed keys too.
+    sort_by: the order within a file, which lets Parquet skip row groups for filters on these columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, max_change_sets: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: str,
+        version_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.versions = VersionedFolder(spark, root)
         self.schema = schema
         self.key = key
-        self.max_change_sets = max_change_sets
+        self.version_by = version_by
+        self.sort_by = sort_by
 
     def adopt(self, path: str) -> None:
-        """Start from an existing Parquet table. It is read in place and never changed; absent columns are null."""
+        """Start from an existing Parquet table, in which absent columns are null.
+
+        It is never changed. It is read in place until the first update, which copies it into buckets once.
+        """
         base = Location(self.spark, path)
         require(base.exists(), f"there is no table at {path}")
         with self.versions.next_version() as draft:
@@ -41,67 +61,145 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now, empty if it was never written. Later updates do not show in the result."""
+        return self._stored(self.versions.notes()).select(*self.schema.names)
+
+    def row_count(self) -> int:
         notes = self.versions.notes()
-        base_path = f"{self.versions.root}/{notes['base']}" if "base" in notes else notes.get("adopted")
-        base = self.spark.read.schema(self.schema).parquet(base_path) if base_path else None
-        if not notes.get("changes"):
-            return empty_table(self.spark, self.schema) if base is None else base
-        changed = self._last_changes(notes["changes"]).where(~F.col("is_removed")).drop(*_CHANGE_FIELDS.names)
-        if base is None:
-            return changed
-        return self._without_keys(base, self._change_sets(notes["changes"])).unionByName(changed)
+        return notes["row_count"] if "row_count" in notes else self.read().count()
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys. Only their buckets are read."""
+        notes = self.versions.notes()
+        return self._named(self._stored(notes, self._buckets_of(keys, notes)).select(*self.schema.names), keys)
+
+    def not_outdated(self, versions: DataFrame) -> DataFrame:
+        """Those of the given versions, one per key, that are not older than what was last stored or removed."""
+        notes, columns = self.versions.notes(), [self.key, *self.version_by]
+        buckets = self._buckets_of(versions, notes)
+        removals = self._scan(_in_buckets(notes.get("removals", ()), buckets))
+        known = self._stored(notes, buckets).select(*columns).unionByName(removals.select(*columns)).dropna().distinct()
+        version = F.struct(*self.version_by)
+        newest = self._named(known, versions).groupBy(self.key).agg(F.max(version).alias("known"))
+        compared = versions.join(newest, self.key, "left")
+        return compared.where(F.isnull("known") | (version >= F.col("known"))).drop("known")
 
     def replace(
         self,
         rows: DataFrame,
         removed: DataFrame | None = None,
         *,
+        others: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
         metrics: Mapping[str, Column] | None = None,
     ) -> dict[str, Any]:
         """Replace every key that occurs in `rows` and delete the keys in `removed`, as one update.
 
-        `notes`, and the values of the aggregates in `metrics` over the written rows, are published with the update.
-        They are returned together with the notes of earlier updates.
+        `others`, if given, take the place of all other stored rows. `notes`, and the values of the aggregates in
+        `metrics` over `rows`, are published with the update. They are returned with the notes of earlier updates.
         """
-        with self.versions.next_version() as draft:
-            change = rows.select(*self.schema.names, F.lit(False).alias("is_removed"))
-            if removed is not None:
-                tombstones = removed.select(self.key, F.lit(True).alias("is_removed"))
-                change = change.unionByName(tombstones, allowMissingColumns=True)
-            change = change.withColumn("changed_in", F.lit(draft.number))
-            change.to(self._change_schema).write.parquet(f"{draft.path}/change")
-
-            change_sets = [*draft.notes.get("changes", []), f"{draft.name}/change"]
-            if metrics:
-                written = self._change_sets(change_sets[-1:]).where(~F.col("is_removed"))
-                measured = written.agg(*[value.alias(name) for name, value in metrics.items()]).first()
-                draft.notes.update(measured.asDict())
-            if len(change_sets) > self.max_change_sets:
-                self._last_changes(change_sets).write.parquet(f"{draft.path}/merged")
-                change_sets = [f"{draft.name}/merged"]
-            draft.notes.update(notes or {}, changes=change_sets)
+        with scratch_scope(self.spark), self.versions.next_version() as draft:
+            removed_keys = None if removed is None else removed.select(self.key, *self.version_by)
+            added, removals, kept = side_by_side(
+                self.spark,
+                lambda: self._write(rows.to(self.schema), draft, "added"),
+                lambda: [] if removed is None else self._write(removed_keys, draft, "removed"),
+                lambda: [] if others is None else self._write(others.to(self.schema), draft, "kept"),
+            )
+            figures = {"rows_added": F.count("*"), **(metrics or {})}
+            measured, (kept, kept_rows) = side_by_side(
+                self.spark,
+                self._scan(added).agg(*[value.alias(name) for name, value in figures.items()]).first,
+                lambda: self._without(added + removals, draft) if others is None else (kept, self._scan(kept).count()),
+            )
+            draft.notes.pop("adopted", None)
+            draft.notes.update(notes or {}, **measured.asDict(), row_count=kept_rows + measured.rows_added)
+            draft.notes.update(files=kept + added, removals=[*draft.notes.get("removals", ()), *removals])
         return draft.notes
 
-    def compact(self) -> None:
-        """Fold the change sets into a new base, after which reading is a plain Parquet scan."""
+    def repair(self, correct: Callable[[DataFrame], DataFrame]) -> None:
+        """Correct rows one by one, as one update. Only files with a row that comes back `changed` are written anew."""
         with self.versions.next_version() as draft:
-            self.read().write.parquet(draft.path)
-            draft.notes.update(base=draft.name, changes=[])
-
-    @property
-    def _change_schema(self) -> StructType:
-        return StructType(self.schema.fields + _CHANGE_FIELDS.fields)
+            rows, stale = self._stored(draft.notes), set()
+            if not draft.notes.pop("adopted", None):
+                stale = {row.in_file for row in correct(rows).where("changed").select("in_file").distinct().collect()}
+                rows = self._scan(stale)
+            repaired = self._write(correct(rows).to(self.schema), draft, "repaired")
+            draft.notes["files"] = [name for name in draft.notes.get("files", ()) if name not in stale] + repaired
 
-    def _change_sets(self, names: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._change_schema).parquet(*[f"{self.versions.root}/{name}" for name in names])
+    def compact(self, buckets: int | None = None) -> str:
+        """Write all rows into one folder of few files, which any Parquet reader can read, and return its path.
 
-    def _last_changes(self, names: list[str]) -> DataFrame:
-        changes = self._change_sets(names)
-        if len(names) == 1:
-            return changes
-        last = changes.groupBy(self.key).agg(F.max("changed_in").alias("changed_in"))
-        return join_summary(changes, last, [self.key, "changed_in"], "left_semi")
-
-    def _without_keys(self, rows: DataFrame, named: DataFrame) -> DataFrame:
-        return join_summary(rows, named.select(self.key).distinct(), [self.key], "left_anti")
+        A growing table should be given more `buckets` here, so that small updates and lookups stay small.
+        """
+        with self.versions.next_version() as draft:
+            if buckets is not None:
+                require_integer("buckets", buckets, 1)
+                draft.notes["buckets"] = buckets
+            removals = self._scan(draft.notes.get("removals", ()) if self.version_by else ())
+            draft.notes["files"], draft.notes["removals"] = side_by_side(
+                self.spark,
+                lambda: self._write(self.read(), draft, "rows"),
+                lambda: self._write(removals.select(self.key, *self.version_by).distinct(), draft, "removed"),
+            )
+            draft.notes.pop("adopted", None)
+        return f"{draft.path}/rows"
+
+    def _without(self, naming_files: list[str], draft: Version) -> tuple[list[str], int]:
+        """The files, and the number, of the stored rows whose keys do not occur in the given files."""
+        notes, keys = draft.notes, self._scan(naming_files)
+        if "adopted" not in notes and not notes.get("files"):
+            return [], 0
+        nearby = self._stored(notes, set(map(_bucket_of_file, naming_files)))
+        # Rows are addressed by blocks of a file, so that a hot key is spread over as many tasks as it has blocks.
+        address = [self.key, "in_file", "in_block"]
+        outgoing = materialise(self._named(nearby.groupBy(*address).count(), keys))
+        losses = dict(outgoing.groupBy("in_file").agg(F.sum("count")).collect())
+        kept = [name for name in notes.get("files", ()) if name not in losses]
+        if losses or "adopted" in notes:
+            stale = nearby if "adopted" in notes else self._scan(losses)
+            kept += self._write(stale.join(outgoing, address, "left_anti").to(self.schema), draft, "kept")
+        return kept, notes["row_count"] - sum(losses.values()) if "row_count" in notes else self._scan(kept).count()
+
+    def _write(self, rows: DataFrame, draft: Version, step: str) -> list[str]:
+        """Write rows by bucket and return their files. Spark splits a large bucket over several tasks."""
+        path = f"{draft.path}/{step}"
+        by_bucket = rows.withColumn(_BUCKET, self._bucket(draft.notes)).hint("rebalance", _BUCKET)
+        order = [name for name in (*self.sort_by, self.key) if name in rows.columns]
+        by_bucket.sortWithinPartitions(_BUCKET, *order).write.parquet(path, partitionBy=_BUCKET)
+        written = self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True).inputFiles()
+        return sorted("/".join(address.split("/")[-_NAME_PARTS:]) for address in written)
+
+    def _stored(self, notes: Mapping[str, Any], buckets: Collection[int] | None = None) -> DataFrame:
+        if "adopted" in notes:
+            return self._with_places([notes["adopted"]])
+        return self._scan(_in_buckets(notes.get("files", ()), buckets))
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        return self._with_places([f"{self.versions.root}/{name}" for name in names])
+
+    def _with_places(self, paths: list[str]) -> DataFrame:
+        """The rows at these paths, each with the file and the block of it in which it lies."""
+        if not paths:
+            return empty_table(self.spark, self.schema).withColumns({"in_file": F.lit(""), "in_block": F.lit(0)})
+        in_file = F.substring_index("_metadata.file_path", "/", -_NAME_PARTS).alias("in_file")
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.select("*", in_file, block_of("_metadata.row_index").alias("in_block"))
+
+    def _named(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_summary(rows, keys.select(self.key).distinct(), [self.key], "left_semi")
+
+    def _bucket(self, notes: Mapping[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(notes.get("buckets", DEFAULT_BUCKETS))).cast("int")
+
+    def _buckets_of(self, keys: DataFrame, notes: Mapping[str, Any]) -> set[int]:
+        if not notes.get("files") and not notes.get("removals"):
+            return set()
+        return {row[0] for row in keys.select(self._bucket(notes)).distinct().collect()}
+
+
+def _bucket_of_file(name: str) -> int:
+    return int(re.search(rf"/{_BUCKET}=(\d+)/", name)[1])
+
+
+def _in_buckets(names: Iterable[str], buckets: Collection[int] | None) -> list[str]:
+    return [name for name in names if buckets is None or _bucket_of_file(name) in buckets]

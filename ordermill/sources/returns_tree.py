@@ -1,71 +1,52 @@
 """The folder tree of warranty returns: `returns/<distributor>/<file>.xlsx`.
 
-Files whose goods are not back yet start with '_', and Spark's file sources hide such names. The tree is therefore
-listed and read by tasks, through Arrow's file systems.
+A file's name starts with '_' until its goods are back.
 """
 
-import os
-import posixpath
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.concurrency import on_all_cores
 from ordermill.functions.return_fields import is_processed, return_period
-from ordermill.sources.tables import read_table
+from ordermill.sources.folders import InputFolder
+from ordermill.sources.tables import read_table, stream_table
 from ordermill.sources.workbooks import sheet_rows
-from ordermill.validation import require
 
 TREE_NAME = "returns"
 
-_FILES_PER_BATCH = 64
+_SUFFIX = ".xlsx"
 
 
 def load_returns_tree(spark: SparkSession, location: str) -> DataFrame:
     """One row per file of a returns folder, or of a `.parquet` table into which such a tree was packed."""
     if location.endswith(".parquet"):
         return on_all_cores(read_table(spark, location, schemas.TREE_FILES))
-    file_system, root = _resolve(location)
-    require(file_system.get_file_info(root).type == fs.FileType.Directory, f"{location} is not a folder")
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for entry in file_system.get_file_info(batch["path"].to_pylist()):
-                below = fs.FileSelector(entry.path, recursive=True)
-                found = [entry] if entry.is_file else file_system.get_file_info(below)
-                yield pa.record_batch({"path": pa.array([item.path for item in found if item.is_file], pa.string())})
-
-    def read_file(path: str) -> bytes:
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                paths = batch["path"].slice(start, _FILES_PER_BATCH).to_pylist()
-                names = [f"{TREE_NAME}/{posixpath.relpath(path, root)}" for path in paths]
-                yield pa.record_batch({"file_path": names, "content": [read_file(path) for path in paths]})
-
-    tasks = spark.sparkContext.defaultParallelism
-    top_level = [(entry.path,) for entry in file_system.get_file_info(fs.FileSelector(root))]
-    paths = spark.createDataFrame(top_level, "path string").mapInArrow(list_files, "path string")
-    # Spread by file, not by distributor: one distributor may own most of the tree.
-    return paths.repartition(tasks, "path").mapInArrow(read_files, schemas.TREE_FILES)
-
-
-def open_workbooks(files: DataFrame) -> DataFrame:
+    return InputFolder(spark, location, _SUFFIX, _as_tree_files, recursive=True).load().drop("poll_no")
+
+
+def watch_returns_tree(spark: SparkSession, location: str) -> DataFrame | InputFolder:
+    """Like `load_returns_tree`, as arrivals for a stream. Of one path's arrivals, a higher `poll_no` is later."""
+    if location.endswith(".parquet"):
+        packed = stream_table(spark, location, schemas.TREE_FILES).withColumn("poll_no", F.lit(0))
+        return packed.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return InputFolder(spark, location, _SUFFIX, _as_tree_files, recursive=True)
+
+
+def path_of(*parts: Column) -> Column:
+    return F.concat_ws("/", F.lit(TREE_NAME), *parts)
+
+
+def open_workbooks(files: DataFrame, *carried: str) -> DataFrame:
     """One row per file with its `status` and, where that is 'ok', the rows of its `sheet`."""
+    readable = F.when(F.col("sheet").isNull(), "unreadable").otherwise("ok")
     return files.withColumn("sheet", sheet_rows(F.when(_path_problem().isNull(), F.col("content")))).select(
         "file_path",
         return_period(_file_name()).alias("return_period"),
         is_processed(_file_name()).alias("processed"),
-        F.coalesce(_path_problem(), F.when(F.col("sheet").isNull(), "unreadable").otherwise("ok")).alias("status"),
+        F.coalesce(F.when(F.isnull("content"), "gone"), _path_problem(), readable).alias("status"),
         "sheet",
+        *carried,
     )
 
 
@@ -76,7 +57,7 @@ def inspect_workbooks(files: DataFrame) -> DataFrame:
 
 
 def skipped_workbooks(opened: DataFrame) -> DataFrame:
-    return opened.where(F.col("status") != "ok").select("file_path", F.col("status").alias("reason"))
+    return opened.where(~F.col("status").isin("ok", "gone")).select("file_path", F.col("status").alias("reason"))
 
 
 def workbook_rows(opened: DataFrame) -> DataFrame:
@@ -96,14 +77,10 @@ def _file_name() -> Column:
 def _path_problem() -> Column:
     return (
         F.when(~F.col("file_path").rlike(rf"\A{TREE_NAME}/[^/]+/[^/]+\z"), "misplaced")
-        .when(~_file_name().endswith(".xlsx"), "not_workbook")
+        .when(~_file_name().endswith(_SUFFIX), "not_workbook")
         .when(return_period(_file_name()).isNull(), "no_period")
     )
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location written the way Spark takes it."""
-    location = re.sub(r"\Afile:(//)?", "", location)
-    if "://" in location:
-        return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))
-    return fs.LocalFileSystem(), os.path.abspath(location)
+def _as_tree_files(files: DataFrame) -> DataFrame:
+    return files.select(path_of(F.col("path")).alias("file_path"), "content", "poll_no")

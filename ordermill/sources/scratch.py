@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from ordermill.validation import require
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may do without, and gets a temporary one."""
@@ -27,6 +32,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder(f"ordermill-{purpose}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """What `materialise` stores inside the block lasts only as long as the block, not as long as the application."""
+    with Location(spark, shared_folder(spark)).passing_folder("ordermill-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialise(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once and read it back from Parquet.
 
@@ -34,6 +50,6 @@ def materialise(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     real size, so it broadcasts the table when it is small and shuffles it when it is not.
     """
     spark = table.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
+    path = f"{_scope.get() or work_folder(spark, 'step')}/{uuid.uuid4().hex}"
     table.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(table.schema).parquet(path)

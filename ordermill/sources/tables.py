@@ -14,9 +14,6 @@ from ordermill.sources.filesystem import Location
 from ordermill.sources.workbooks import read_sheet_as_text
 from ordermill.validation import require, require_columns
 
-# A dictionary is hand-kept configuration that becomes part of the query plan. A longer table is a mistaken path.
-MAX_DICTIONARY_ENTRIES = 10_000
-
 # By default a file stream silently skips files that are a week older than the newest. Here nothing is too late.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000}
 
@@ -56,6 +53,5 @@ def read_channels(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def _entries_in_order(spark: SparkSession, path: str, schema: StructType) -> list[Row]:
-    entries = read_table(spark, path, schema).orderBy("rule_no").take(MAX_DICTIONARY_ENTRIES + 1)
-    require(len(entries) <= MAX_DICTIONARY_ENTRIES, f"{path} has more than {MAX_DICTIONARY_ENTRIES} entries")
-    return entries
+    """A dictionary is hand-kept configuration that becomes part of the query plan."""
+    return read_table(spark, path, schema).coalesce(1).sortWithinPartitions("rule_no").collect()

@@ -72,6 +72,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self.orders = KeyedTable(spark, f"{root}/orders", schemas.ORDERS, key="order_id")
+        self.orders = KeyedTable(
+            spark, f"{root}/orders", schemas.ORDERS, key="order_id", version_by=["batch_no"], sort_by=["lineitem_date"]
+        )
         self.rates = RatesFile(spark, f"{root}/rates")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")

@@ -1,11 +1,12 @@
-"""The pattern that the streams share: journal what arrives, then apply it to a stored table.
+"""The pattern that the streams share: journal what arrives, then apply it to stored tables.
 
 An order can be corrected, and a serial number can return, years later. No watermark fits that, and a state store
-would have to hold the whole history. So Structured Streaming appends arrivals to a Parquet journal, exactly once,
-and a batch step applies each new *delivery*, with partial aggregation and skew handling available to it.
+would have to hold the whole history. So Structured Streaming appends arrivals to a Parquet journal, exactly once, and
+a batch step applies each new *delivery*. Earlier deliveries are never read again: what a stream has to remember of
+them it keeps per key in a `KeyedTable`, of which a delivery reads only the buckets that it touches.
 
-The journal is partitioned by delivery number, and the table publishes that number together with the delivery's
-effect. After a failure the next run adds to the same delivery and applies it whole, so nothing is lost or doubled.
+The journal is partitioned by delivery number, and that number is published with the delivery's last effect. After a
+failure the next run adds to the same delivery and applies it whole, so nothing is lost or doubled.
 """
 
 import threading
@@ -15,11 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.hot_keys import join_summary
 from ordermill.sources.filesystem import Location
-from ordermill.sources.scratch import materialise
+from ordermill.sources.folders import InputFolder
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.versions import VersionedFolder
 
+# A streaming DataFrame, or a folder that is listed anew for every delivery.
+Arrivals = DataFrame | InputFolder
+
 
 def append_available(stream: DataFrame, path: str, progress: str, *partition_by: str) -> DataFrame:
     """Append what the stream has delivered since its saved `progress` to a Parquet table, and read that table."""
@@ -32,22 +36,14 @@ def append_available(stream: DataFrame, path: str, progress: str, *partition_by:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The `rows` that have arrived since the last delivery, and the whole `journal`, which includes them."""
+    """The `rows` that have arrived since the last delivery."""
 
     number: int
     rows: DataFrame
-    journal: DataFrame
-
-    def history_of(self, key: str) -> DataFrame:
-        """All journalled rows of the non-null keys that this delivery names."""
-        named = self.rows.where(F.col(key).isNotNull())
-        if self.number == 1:
-            return named
-        return join_summary(self.journal, materialise(named.select(key).distinct()), [key], "left_semi")
 
 
 class JournalledStream(ABC):
-    """Keeps its journal and its progress under `root`; `versions` is where its effects are published."""
+    """Keeps its journal and its progress under `root`; `versions` is where its last effect is published."""
 
     def __init__(self, spark: SparkSession, root: str, versions: VersionedFolder):
         self.spark = spark
@@ -60,20 +56,25 @@ class JournalledStream(ABC):
 
     @abstractmethod
     def apply(self, delivery: Delivery) -> None:
-        """Publish the delivery's effect, with its number as the note 'delivery'."""
+        """Publish the delivery's effects, the last with its number as the note 'delivery'.
+
+        Effects before the last must do no harm when they are repeated.
+        """
 
-    def catch_up(self, arrivals: DataFrame) -> bool:
-        """Apply everything that has arrived on the stream since the last call. False if there was nothing."""
+    def catch_up(self, arrivals: Arrivals) -> bool:
+        """Apply everything that has arrived since the last call. False if there was nothing."""
         number = self.versions.notes().get("delivery", 0) + 1
-        stamped = self.prepare(arrivals).withColumn("delivery", F.lit(number))
-        journal = append_available(stamped, f"{self.root}/journal", f"{self.root}/progress", "delivery")
-        rows = journal.where(F.col("delivery") == number)
-        if rows.isEmpty():
-            return False
-        self.apply(Delivery(number, rows, journal))
+        with scratch_scope(self.spark):
+            stream = arrivals.poll(f"{self.root}/listing") if isinstance(arrivals, InputFolder) else arrivals
+            stamped = self.prepare(stream).withColumn("delivery", F.lit(number))
+            journal = append_available(stamped, f"{self.root}/journal", f"{self.root}/progress", "delivery")
+            rows = journal.where(F.col("delivery") == number).drop("delivery")
+            if rows.isEmpty():
+                return False
+            self.apply(Delivery(number, rows))
         return True
 
-    def follow(self, arrivals: DataFrame, stop: threading.Event, idle_seconds: float = 60) -> None:
+    def follow(self, arrivals: Arrivals, stop: threading.Event, idle_seconds: float = 60) -> None:
         """Keep catching up until `stop` is set."""
         while not stop.is_set():
             if not self.catch_up(arrivals):

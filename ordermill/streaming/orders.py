@@ -1,41 +1,54 @@
 """Streams of exported orders.
 
 An order's rows may arrive apart, late, or again. Whenever a delivery names an order, that order is worked out anew
-from all its journalled rows, so the order of arrival and the cuts between deliveries make no difference.
+from the delivery and the newest version seen before, so the order of arrival and the cuts make no difference.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from ordermill import schemas
+from ordermill.concurrency import side_by_side
 from ordermill.functions import order_fields as fields
 from ordermill.functions.nulls import all_present
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.periods import period_label
 from ordermill.operators import exports as ops
 from ordermill.operators.exports import OrderRules
+from ordermill.operators.hot_keys import join_summary
 from ordermill.plans.order_import import store_orders
-from ordermill.schemas import LONG, TEXT, TIMESTAMP, schema_of
+from ordermill.schemas import INTEGER, LONG, TEXT, TIMESTAMP, schema_of
 from ordermill.sources import export_files
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.scratch import materialise
-from ordermill.sources.versions import VersionedFolder
+from ordermill.sources.versions import empty_table
 from ordermill.sources.warehouse import Quarantine, Warehouse
 from ordermill.streaming.journal import Delivery, JournalledStream
 
 
-def without_replays(rows: DataFrame) -> DataFrame:
-    """Each exported row as first delivered, stored for the steps that follow."""
-    copy = F.row_number().over(Window.partitionBy(*ops.ROW_KEYS).orderBy("delivery"))
-    return materialise(rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy"))
+def merge_rows(earlier: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each order's newest version, each once however often it was delivered, and those versions."""
+    rows = earlier.unionByName(arrived)
+    newest = materialise(ops.newest_versions(rows))
+    copy = F.row_number().over(Window.partitionBy(*ops.ROW_KEYS).orderBy("batch_no"))
+    current = join_summary(rows, newest, ops.VERSION_KEYS, "left_semi").withColumn("copy", copy)
+    return materialise(current.where(F.col("copy") == 1).drop("copy")), newest
 
 
 class OrderImportStream(JournalledStream):
-    """Keeps a warehouse's orders table current from a stream of export rows, as a batch import would."""
+    """Keeps a warehouse's orders table current from a stream of export rows, as a batch import would.
+
+    A batch older than the one that last stored or removed an order is ignored, whichever job imported that one.
+    """
+
+    _ROWS = StructType(schemas.EXPORT_ROWS.fields + schema_of(store=TEXT, order_id=TEXT).fields)
 
     def __init__(self, warehouse: Warehouse, rates: DataFrame, rules: OrderRules = OrderRules()):
         super().__init__(warehouse.spark, f"{warehouse.root}/stream", warehouse.orders.versions)
+        self.newest_rows = KeyedTable(self.spark, f"{self.root}/newest_rows", self._ROWS, key="order_id")
         self.warehouse = warehouse
         self.rates = rates
         self.rules = rules
@@ -44,10 +57,15 @@ class OrderImportStream(JournalledStream):
         return ops.with_order_id(arrivals, self.rules.stores)
 
     def apply(self, delivery: Delivery) -> None:
-        self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows.drop("delivery"), self.rules.stores))
-        rows = without_replays(delivery.history_of("order_id"))
-        newest = materialise(ops.newest_versions(rows))
-        store_orders(self.warehouse.orders, rows, newest, self.rates, self.rules, delivery=delivery.number)
+        orders, arrived = self.warehouse.orders, delivery.rows.dropna(subset="order_id")
+        rows, newest = merge_rows(self.newest_rows.rows_of(arrived), arrived)
+        current, *_ = side_by_side(
+            self.spark,
+            lambda: materialise(orders.not_outdated(newest)),
+            lambda: self.newest_rows.replace(rows),
+            lambda: self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows, self.rules.stores)),
+        )
+        store_orders(orders, rows, current, self.rates, self.rules, delivery=delivery.number)
 
 
 class ExportFolderStream(JournalledStream):
@@ -58,7 +76,7 @@ class ExportFolderStream(JournalledStream):
 
     def __init__(self, spark: SparkSession, root: str, stores: str = fields.DEFAULT_STORES):
         schema = StructType(self._ORIGIN.fields + schemas.EXPORT_FIELDS.fields)
-        self.orders = KeyedTable(spark, f"{root}/orders", schema, key="order_id")
+        self.orders = KeyedTable(spark, f"{root}/orders", schema, key="order_id", version_by=self._VERSION)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.stores = stores
         super().__init__(spark, root, self.orders.versions)
@@ -68,8 +86,9 @@ class ExportFolderStream(JournalledStream):
 
     def apply(self, delivery: Delivery) -> None:
         self.quarantine.put("export_files", export_files.rejected_records(delivery.rows))
-        newest = materialise(ops.newest_versions(delivery.history_of("order_id"), self._VERSION))
-        standing = ops.standing_rows(delivery.journal, newest, self._VERSION)
+        arrived = delivery.rows.dropna(subset="order_id")
+        newest = materialise(self.orders.not_outdated(ops.newest_versions(arrived, self._VERSION)))
+        standing = ops.standing_rows(arrived, newest, self._VERSION)
         self.orders.replace(standing, newest.where("void"), notes={"delivery": delivery.number})
 
     def order_sizes(self) -> DataFrame:
@@ -87,39 +106,58 @@ class ChannelRevenueStream(JournalledStream):
 
     _MONEY = DecimalType(38, 12)
     _REPORT = schema_of(channel=TEXT, period=TEXT, header_count=LONG, amount=_MONEY)
+    _ROWS = schema_of(
+        file_name=TEXT,
+        row_no=LONG,
+        order_id=TEXT,
+        batch_no=INTEGER,
+        cancelled_at=TEXT,
+        financial_status=TEXT,
+        channel=TEXT,
+        period=TEXT,
+        amount=_MONEY,
+    )
 
     def __init__(self, spark: SparkSession, root: str, rates: DataFrame, rules: OrderRules = OrderRules()):
-        super().__init__(spark, root, VersionedFolder(spark, f"{root}/report"))
+        self.newest_rows = KeyedTable(spark, f"{root}/newest_rows", self._ROWS, key="order_id")
+        super().__init__(spark, root, self.newest_rows.versions)
         self.rates = rates
         self.rules = rules
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return ops.with_usd_total(ops.order_rows(arrivals, self.rules.stores), self.rates).select(
-            *ops.ROW_KEYS,
-            *ops.VERSION_KEYS,
-            "cancelled_at",
-            "financial_status",
-            fields.channel(self.rules.channels).alias("channel"),
-            period_label("order_date", "M").alias("period"),
-            F.col("total_usd").cast(self._MONEY).alias("amount"),
-        )
+        figures = {
+            "channel": fields.channel(self.rules.channels),
+            "period": period_label("order_date", "M"),
+            "amount": F.col("total_usd").cast(self._MONEY),
+        }
+        rows = ops.with_usd_total(ops.order_rows(arrivals, self.rules.stores), self.rates)
+        return rows.withColumns(figures).select(*self._ROWS.names)
 
     def apply(self, delivery: Delivery) -> None:
-        rows = without_replays(delivery.history_of("order_id"))
+        earlier = self.newest_rows.rows_of(delivery.rows)
+        rows, newest = merge_rows(earlier, delivery.rows)
         report = (
-            self.versions.read_table(self._REPORT)
-            .unionByName(self._entries(rows.where(F.col("delivery") < delivery.number), withdraw=True))
-            .unionByName(self._entries(rows, withdraw=False))
+            self._stored_report()
+            .unionByName(self._entries(earlier, ops.newest_versions(earlier), withdraw=True))
+            .unionByName(self._entries(rows, newest, withdraw=False))
             .groupBy("channel", "period")
             .agg(F.sum("header_count").alias("header_count"), sum_or_zero("amount").alias("amount"))
         )
-        self.versions.publish_table(report.where(F.col("header_count") > 0), delivery=delivery.number)
+        # The report becomes current together with the rows that it counts, by being named in their update.
+        name = f"reports/{delivery.number:06d}-{uuid.uuid4().hex[:8]}"
+        report.where(F.col("header_count") > 0).write.parquet(f"{self.root}/{name}")
+        self.newest_rows.replace(rows, notes={"delivery": delivery.number, "report": name})
 
     def report(self) -> DataFrame:
-        return self.versions.read_table(self._REPORT).withColumn("amount", F.col("amount").cast("double"))
+        return self._stored_report().withColumn("amount", F.col("amount").cast("double"))
+
+    def _stored_report(self) -> DataFrame:
+        if name := self.versions.notes().get("report"):
+            return self.spark.read.schema(self._REPORT).parquet(f"{self.root}/{name}")
+        return empty_table(self.spark, self._REPORT)
 
     @staticmethod
-    def _entries(rows: DataFrame, withdraw: bool) -> DataFrame:
-        headers = ops.standing_rows(rows.where(all_present("channel", "period")), ops.newest_versions(rows))
+    def _entries(rows: DataFrame, versions: DataFrame, withdraw: bool) -> DataFrame:
+        headers = ops.standing_rows(rows.where(all_present("channel", "period")), versions)
         count, amount = (F.lit(-1), -F.col("amount")) if withdraw else (F.lit(1), F.col("amount"))
         return headers.select("channel", "period", count.alias("header_count"), amount.alias("amount"))

@@ -1,8 +1,5 @@
 """Asking the rate feed once for every rate that streamed orders need."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +26,17 @@ def request_missing_rates(arrivals: DataFrame, stored: DataFrame, feed: DataFram
     )
     missing = first_sightings.join(stored.where(F.col("currency_rate").isNotNull()), RATE_KEYS, "left_anti")
     answered = missing.join(feed_rates(feed), RATE_KEYS, "left")
-    with _one_state_store_per_core(arrivals.sparkSession):
-        return append_available(answered, f"{root}/requests", f"{root}/progress")
-
-
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A new stream keeps a state store per shuffle partition and commits each in every batch, however small."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    return append_available(answered, f"{root}/requests", f"{root}/progress")
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a stream with little state, with the same settings but a shuffle partition per core.
+
+    A new stream keeps a state store per shuffle partition and commits each in every batch, however small.
+    """
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(partitions, min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism))
+    return session

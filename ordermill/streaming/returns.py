@@ -48,15 +48,19 @@ class RepeatedSerialStream(JournalledStream):
     """Keeps a stored list of the serial numbers that have come back more than once, however far apart."""
 
     _FLAGGED = schema_of(serial_number=TEXT, copies=LONG, distributor_count=LONG, first_period=TEXT, last_period=TEXT)
+    _TALLIES = schema_of(serial_number=TEXT, distributor=TEXT, return_period=TEXT, copies=LONG)
 
     def __init__(self, spark: SparkSession, root: str):
         self.flagged = KeyedTable(spark, f"{root}/flagged", self._FLAGGED, key="serial_number")
-        super().__init__(spark, root, self.flagged.versions)
+        self.tallies = KeyedTable(spark, f"{root}/tallies", self._TALLIES, key="serial_number")
+        super().__init__(spark, root, self.tallies.versions)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         cases = service.warranty_cases(arrivals).where(F.col("serial_number").isNotNull())
         return cases.select("serial_number", "distributor", "return_period")
 
     def apply(self, delivery: Delivery) -> None:
-        flagged = service.repeated_serials(delivery.history_of("serial_number"))
-        self.flagged.replace(flagged, notes={"delivery": delivery.number})
+        counted = self.tallies.rows_of(delivery.rows).unionByName(delivery.rows.withColumn("copies", F.lit(1)))
+        tallies = materialise(counted.groupBy(*delivery.rows.columns).agg(F.sum("copies").alias("copies")))
+        self.flagged.replace(service.repeated_serials(tallies))
+        self.tallies.replace(tallies, notes={"delivery": delivery.number})

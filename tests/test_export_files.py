@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.errors import EmptyInput, InvalidInput
-from ordermill.plans.order_import import read_export_folder
+from ordermill.plans.order_import import import_folder, read_export_folder
 from ordermill.queries import exports
 from ordermill.sources import export_files
 from ordermill.sources.warehouse import Quarantine
+from ordermill.streaming.journal import append_available
+from ordermill.streaming.orders import ExportFolderStream
 from tests import brute_force
-from tests.samples import csv_text, header, line
+from tests.samples import csv_text, header, line, warehouse_with
 from tests.support import assert_rows, table, tuples
 
 HEADER = "Name,Created At,Currency"
@@ -98,6 +100,33 @@ def test_a_real_folder_is_read_and_its_rejects_are_quarantined(spark, folder, qu
     ]
 
 
+def test_hidden_and_empty_files_count_like_any_other(spark, folder, tmp_path):
+    for number, name in enumerate(["a_US.csv", "_b_US.csv", ".c_US.csv"]):
+        (folder / name).write_text(csv_text(header(f"#{number}")))
+    (folder / "d_EU.csv").touch()
+    all_orders, set_aside = [("#0-US",), ("#1-US",), ("#2-US",)], [("d_EU.csv", None, "empty", None)]
+
+    gate = export_files.inspect_export_files(export_files.load_export_files(spark, str(folder)))
+    statuses = {"a_US.csv": "ok", "_b_US.csv": "ok", ".c_US.csv": "ok", "d_EU.csv": "empty"}
+    assert dict(tuples(gate, "file_name", "status")) == statuses
+
+    warehouse = warehouse_with(spark, tmp_path)
+    import_folder(str(folder), warehouse, table(spark, schemas.RATE_FEED, []))
+    stream = ExportFolderStream(spark, tmp_path / "stream")
+    assert [stream.catch_up(export_files.watch_export_files(spark, str(folder))) for _ in range(2)] == [True, False]
+    for loaded in (warehouse, stream):
+        assert tuples(loaded.orders.read(), "order_id") == all_orders
+        assert tuples(loaded.quarantine.read("export_files")) == set_aside
+
+
+def test_a_stream_too_parses_one_large_file_on_all_cores(spark, folder, tmp_path):
+    (folder / "US.csv").write_text(csv_text(*[line(f"#{number}") for number in range(1000)]))
+    arrivals = export_files.watch_export_files(spark, str(folder)).poll(str(tmp_path / "listing"))
+    tasks = export_files.parse_export_files(arrivals).select(F.spark_partition_id().alias("task"))
+    used = append_available(tasks, str(tmp_path / "tasks"), str(tmp_path / "progress"))
+    assert used.distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_folder_without_a_csv_file_is_refused(folder, quarantine):
     (folder / "US.csv.bak").write_text(csv_text(header("#1")))
     with pytest.raises(EmptyInput):

@@ -3,6 +3,7 @@
 import itertools
 import os
 import threading
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,18 +13,23 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ordermill import schemas
-from ordermill.queries import imports_sql, streams, streams_sql
+from ordermill.operators import service
+from ordermill.plans.order_import import import_orders
+from ordermill.queries import imports_sql, returns, streams, streams_sql
 from ordermill.queries.dataset import Dataset
 from ordermill.queries.imports import import_view
 from ordermill.sources.export_files import watch_export_files
+from ordermill.sources.returns_tree import watch_returns_tree
+from ordermill.sources.scratch import shared_folder
 from ordermill.sources.tables import stream_table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.orders import ChannelRevenueStream, ExportFolderStream, OrderImportStream
-from ordermill.streaming.rates import request_missing_rates
+from ordermill.streaming.rates import request_missing_rates, small_state_session
 from ordermill.streaming.returns import RepeatedSerialStream, ReturnRateStream
+from ordermill.streaming.service import ServiceStream
 from tests import brute_force
-from tests.samples import csv_text, export_file, header, line
-from tests.support import arrow_table, assert_rows, assert_same, run_sql, table, tuples
+from tests.samples import csv_text, export_file, header, line, warehouse_with, workbook
+from tests.support import arrow_table, assert_rows, assert_same, run_sql, settings, table, tuples
 
 
 @pytest.fixture
@@ -62,6 +68,84 @@ def test_the_orders_table(spark, data, tmp_path):
     assert {row.reason for row in warehouse.quarantine.read("export_rows").collect()} == {"no_name", "no_store"}
 
 
+def test_a_late_batch_does_not_undo_a_batch_import(spark, tmp_path):
+    warehouse, no_rates = warehouse_with(spark, tmp_path), table(spark, schemas.RATES, [])
+    newer = export_file("5 US.csv", 5, header("#1", total=500.0), header("#2", cancelled_at="today"))
+    import_orders(table(spark, schemas.EXPORT_ROWS, newer), warehouse, table(spark, schemas.RATE_FEED, []))
+    (tmp_path / "inbox").mkdir()
+    for batch_no in (3, 4):
+        late = export_file(f"{batch_no} US.csv", batch_no, header("#1", total=300.0), header("#2"), header("#3"))
+        pq.write_table(arrow_table(schemas.EXPORT_ROWS, late), tmp_path / "inbox" / f"{batch_no}.parquet")
+        OrderImportStream(warehouse, no_rates).catch_up(stream_table(spark, f"{tmp_path}/inbox", schemas.EXPORT_ROWS))
+        stored = tuples(warehouse.orders.read(), "order_id", "batch_no", "total")
+        assert stored == [("#1-US", 5, 500.0), ("#3-US", batch_no, 100.0)]
+        warehouse.orders.compact()
+
+
+def test_a_small_delivery_reads_no_history_and_leaves_no_scratch(spark, tmp_path):
+    stream, inbox = RepeatedSerialStream(spark, tmp_path / "stream"), tmp_path / "inbox"
+    inbox.mkdir()
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    leftovers = set(scratch.iterdir())
+
+    def deliver(quarter: str, serials: range) -> None:
+        rows = [{"folder": "Acme", "file_name": quarter, "row_no": n, "serial_number": str(n)} for n in serials]
+        pq.write_table(arrow_table(schemas.RETURN_ROWS, rows), inbox / f"{quarter}.parquet")
+        assert stream.catch_up(stream_table(spark, str(inbox), schemas.RETURN_ROWS))
+
+    deliver("2021Q1", range(200))
+    (needed,) = stream.tallies.rows_of(spark.createDataFrame([("7",)], "serial_number string")).inputFiles()
+    # Deliberately corrupted for the test: reading any other file of the journal or the state would now fail.
+    for path in (tmp_path / "stream").rglob("*.parquet"):
+        if not needed.endswith(str(path)):
+            path.write_bytes(b"unreadable")
+    deliver("2021Q2", range(7, 8))
+    assert tuples(stream.flagged.read()) == [("7", 2, 1, "2021Q1", "2021Q2")]
+    assert set(scratch.iterdir()) == leftovers
+
+
+def test_the_service_table_follows_new_renamed_and_removed_workbooks(spark, tmp_path):
+    tree, products = tmp_path / "returns", table(spark, schemas.PRODUCTS, [{"sku": "LMP-1", "model": "Lamp"}])
+    for distributor in ("Acme", "Bolt"):
+        (tree / distributor).mkdir(parents=True)
+
+    def caught_up() -> ServiceStream:
+        stream = ServiceStream(spark, tmp_path / "stream", products)
+        stream.catch_up(watch_returns_tree(spark, str(tree)))
+        return stream
+
+    (tree / "Acme/_2021Q1.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12S012345", "does not work"], ["X", "what"]))
+    (tree / "Acme/2021Q2.xlsx").write_bytes(b"made up, and broken on purpose")
+    assert tuples(caught_up().summary()) == [("Acme", "2021Q1", 2, 2, 1, 1, 0, 1, 1)]
+
+    (tree / "Bolt/2021Q3.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12s012345", "dead"], ["LMP-1"]))
+    fail_once_before_publishing(ServiceStream(spark, tmp_path / "stream", products), watch_returns_tree(spark, str(tree)))
+    assert tuples(caught_up().summary()) == [("Acme", "2021Q1", 2, 2, 1, 1, 2, 1, 1), ("Bolt", "2021Q3", 2, 0, 0, 0, 2, 0, 0)]
+
+    (tree / "Acme/_2021Q1.xlsx").rename(tree / "Acme/2021Q1.xlsx")
+    (tree / "Acme/2021Q1.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12S012345", "dead"]))
+    stream = caught_up()
+    assert tuples(stream.summary()) == [("Acme", "2021Q1", 1, 0, 0, 0, 1, 0, 0), ("Bolt", "2021Q3", 2, 0, 0, 0, 1, 0, 0)]
+    assert tuples(stream.check_lists()["duplicated_serial"], "file") == [("2021Q1.xlsx",), ("2021Q3.xlsx",)]
+    assert tuples(stream.quarantine.read("workbooks")) == [("returns/Acme/2021Q2.xlsx", "unreadable")]
+
+
+def test_the_streamed_service_table_has_the_findings_of_a_batch_load(spark, data_dir):
+    cases = returns.service_load_workbooks(spark, data_dir)
+    lists = [cases, *service.check_lists(cases).values()]
+    counts = [Counter(tuples(listed, "distributor", "return_period")) for listed in lists]
+    expected = [(*key, *(count[key] for count in counts)) for key in counts[0]]
+    assert_rows(streams.stream_service_load(spark, data_dir).collect(), expected)
+
+
+def test_a_stream_with_little_state_leaves_the_callers_settings_alone(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        session = small_state_session(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_channel_revenue(spark, data, tmp_path):
     for arrivals in deliveries(data, "order_exports", tmp_path, replay=True):
         stream = ChannelRevenueStream(spark, tmp_path, data.conversion_rates(), data.order_rules())
