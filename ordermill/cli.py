@@ -9,7 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -17,16 +17,25 @@ from ordermill.errors import OrdermillError
 from ordermill.functions.order_fields import DEFAULT_STORES
 from ordermill.functions.periods import MONTHS_PER_PERIOD, DateRange
 from ordermill.operators import anonymise, decomposition, selection
-from ordermill.operators.exports import OrderRules
+from ordermill.operators.exports import OrderRules, order_rows
 from ordermill.operators.rates import conversion_rates
 from ordermill.plans import dashboard, demo, documents, forecasts, maintenance, order_import, reports, service_load
+from ordermill.plans import rates as rate_jobs
 from ordermill.session import get_session
+from ordermill.sources.csv_tables import publish_csv
+from ordermill.sources.returns_tree import watch_returns_tree
 from ordermill.sources.tables import read_channels, read_dictionary, read_table, stream_table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.orders import OrderImportStream
+from ordermill.streaming.service import ServiceStream
 
 _SERIES = {"channel": forecasts.channel_revenue, "company": forecasts.company_revenue, "sku": forecasts.sku_demand}
 
+_EXTRACTS = {
+    "headers": (reports.extract_headers, schemas.HEADER_COLUMNS),
+    "lines": (reports.extract_lines, schemas.LINE_COLUMNS),
+}
+
 _PATHS = {
     "warehouse": "folder that holds the orders table, the rates and the quarantine",
     "exports": "folder of CSV order exports",
@@ -82,20 +91,30 @@ def stream_orders(spark: SparkSession, args: Namespace) -> None:
     stream.catch_up(stream_table(spark, args.rows, schemas.EXPORT_ROWS))
 
 
+def update_rates(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the rates that a folder of CSV exports needs, without importing it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    records = order_import.read_export_folder(args.exports, warehouse.quarantine, OrderRules(args.stores))
+    rows = order_rows(records, args.stores)
+    rate_jobs.update_rates(rows, warehouse.rates, _rate_feed(spark, args), regenerate=args.regenerate_rates)
+
+
 def maintain(spark: SparkSession, args: Namespace) -> None:
-    """Repair the orders table from a rate feed or a company dictionary, and compact it."""
+    """Repair the orders table: rates, company names, the prices of replacements. Then compact it."""
     table = _existing(spark, args).orders
+    if args.reset_replacement_prices:
+        maintenance.reset_replacement_prices(table)
     if args.rate_feed:
         maintenance.backfill_usd_totals(table, _rate_feed(spark, args), f"{args.warehouse}/backfill")
     if args.company_rules:
         maintenance.clean_company_names(table, read_dictionary(spark, args.company_rules))
-    if args.compact:
-        table.compact()
+    if args.compact or args.buckets:
+        print(table.compact(args.buckets))
 
 
 def show_order(spark: SparkSession, args: Namespace) -> None:
     """Print one order's header and its first lines."""
-    orders = _orders(spark, args)
+    orders = _existing(spark, args).orders.rows_of(spark.range(1).select(F.lit(args.order_id).alias("order_id")))
     selection.order_headers(orders, args.order_id).show(truncate=False, vertical=True)
     selection.order_lines(orders, args.order_id).orderBy("line_no").show(args.lines, truncate=False)
 
@@ -117,6 +136,26 @@ def load_returns(spark: SparkSession, args: Namespace) -> None:
     service_load.load_workbooks(args.returns, products, defects, args.output, args.strict)
 
 
+def stream_returns(spark: SparkSession, args: Namespace) -> None:
+    """Bring a service table up to date with the workbooks that have come, changed or gone since the last run."""
+    defects = read_dictionary(spark, args.defect_rules) if args.defect_rules else ()
+    stream = ServiceStream(spark, args.output, read_table(spark, args.products, schemas.PRODUCTS), defects)
+    stream.catch_up(watch_returns_tree(spark, args.returns))
+
+
+def extract(spark: SparkSession, args: Namespace) -> None:
+    """Publish distributors' order headers or lines as raw rows."""
+    select, usual_columns = _EXTRACTS[args.kind]
+    orders, dates = _orders(spark, args), DateRange(args.start, args.end)
+    publish_csv({args.kind: select(orders, dates, _filter(args), args.columns or usual_columns, args.period)}, args.output)
+
+
+def channel_series(spark: SparkSession, args: Namespace) -> None:
+    """Publish gap-free series of one or more measures per channel."""
+    dates = DateRange(args.start, args.end)
+    reports.publish_channel_series(_orders(spark, args), dates, args.measures, args.output, args.period, args.window)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish the revenue, units and return-rate reports."""
     reports.publish_report_pack(
@@ -125,7 +164,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
         read_table(spark, args.products, schemas.PRODUCTS),
         DateRange(args.start, args.end),
         args.output,
-        where=F.expr(args.where) if args.where else None,
+        where=_filter(args),
         revenue_layout=reports.Layout(args.revenue_period, args.revenue_by),
         units_layout=reports.Layout(args.units_period, args.units_by),
     )
@@ -178,8 +217,14 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--regenerate-rates", action="store_true", help="rebuild the rates instead of extending them")
     added.add_argument("--strict", action="store_true", help="stop if a CSV file names no store")
 
+    added = command(update_rates, "warehouse", "exports", "rate-feed")
+    added.add_argument("--stores", default=DEFAULT_STORES, help="pattern that finds the store in a file name")
+    added.add_argument("--regenerate-rates", action="store_true", help="rebuild the rates instead of extending them")
+
     added = command(maintain, "warehouse", optional=["rate-feed", "company-rules"])
-    added.add_argument("--compact", action="store_true", help="fold all updates into one plain Parquet table")
+    added.add_argument("--reset-replacement-prices", action="store_true", help="clear the unit prices of RMA orders")
+    added.add_argument("--compact", action="store_true", help="write one plain Parquet table and print its folder")
+    added.add_argument("--buckets", type=int, help="compact into so many hash buckets of the order id")
 
     added = command(show_order, "warehouse")
     added.add_argument("order_id")
@@ -195,6 +240,19 @@ def build_parser() -> ArgumentParser:
     added = command(load_returns, "returns", "products", "output", optional=["defect-rules"])
     added.add_argument("--strict", action="store_true", help="stop if a workbook's name holds no quarter")
 
+    command(stream_returns, "returns", "products", "output", optional=["defect-rules"])
+
+    added = command(extract, "warehouse", "output", dated=True)
+    added.add_argument("kind", choices=_EXTRACTS)
+    added.add_argument("--where", help="SQL condition on the orders")
+    added.add_argument("--columns", nargs="+", metavar="COLUMN")
+    added.add_argument("--period", choices=MONTHS_PER_PERIOD, default="M")
+
+    added = command(channel_series, "warehouse", "output", dated=True)
+    added.add_argument("--measures", nargs="+", default=["total_usd"], metavar="COLUMN")
+    added.add_argument("--period", choices=MONTHS_PER_PERIOD, default="M")
+    added.add_argument("--window", type=int, default=6, help="periods in the rolling mean")
+
     added = command(report, "warehouse", "service", "products", "output", dated=True)
     added.add_argument("--where", help="SQL condition on the orders")
     for name, layout in (("revenue", reports.BY_COMPANY), ("units", reports.BY_PRODUCT_AND_YEAR)):
@@ -231,6 +289,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _filter(args: Namespace) -> Column | None:
+    return F.expr(args.where) if args.where else None
+
+
 def _rate_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.rate_feed, schemas.RATE_FEED)
 

@@ -59,8 +59,8 @@ def disguise(orders: DataFrame, columns: Sequence[str] = DEMO_COLUMNS, seed: int
     """A copy of the orders in which the named columns are disguised.
 
     Channels, models and skus get numbered labels. Other text is scrambled if distributors use it and removed if
-    not, so nothing of a private buyer is left. Each amount shrinks by its own random factor. The same rows and seed
-    always give the same copy.
+    not. Each amount shrinks by its own random factor. Columns that are not named stay readable, and by default these
+    include addresses and phone numbers. The same rows and seed always give the same copy.
     """
     require_columns(orders, columns, "the orders")
     types = {name: orders.schema[name].dataType for name in columns}

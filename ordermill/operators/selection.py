@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.periods import DateRange
 from ordermill.operators.hot_keys import hot_keys, join_summary, number_rows, route_by_key
 from ordermill.schemas import HEADER_COLUMNS, LINE_COLUMNS
+from ordermill.sources.scratch import materialise
 from ordermill.validation import require_columns
 
 # One order id, a short list of them, or a table of any size with an `order_id` column.
@@ -62,12 +63,18 @@ def distributor_lines(orders: DataFrame, dates: DateRange | None = None, where:
     orders: one passes if any of its rows does.
     """
     names_owner = F.col("distributor") & F.col("billing_company").isNotNull() & F.col("channel").isNotNull()
-    first_owner = F.min(F.when(names_owner, F.struct("row_id", *INHERITED_COLUMNS))).alias("owner")
+    first_owner = F.min(F.struct("row_id", *INHERITED_COLUMNS)).alias("owner")
+    in_range = F.lit(True) if dates is None else dates.contains("lineitem_date")
+    lines, owner_rows = orders.where(in_range), orders.where(names_owner)
     if where is None:
-        owners = orders.where(names_owner).groupBy("order_id").agg(first_owner)
+        owners = owner_rows.groupBy("order_id").agg(first_owner)
     else:
-        passes = (F.bool_or(names_owner) & F.bool_or(where)).alias("passes")
-        owners = orders.where(names_owner | where).groupBy("order_id").agg(first_owner, passes).where("passes")
-    lines = orders if dates is None else orders.where(dates.contains("lineitem_date"))
+        # Nearly every order passes by its lines in the range. Only for the few others is the rest searched.
+        tested = lines.groupBy("order_id").agg(F.bool_or(where.eqNullSafe(True)).alias("passes"))
+        owners = owner_rows.groupBy("order_id").agg(first_owner).join(tested, "order_id")
+        owners = materialise(owners, partition_by=["passes"])
+        doubtful = owners.where(~F.col("passes"))
+        passing_rows = orders.where(where & ~in_range.eqNullSafe(True)).join(doubtful, "order_id", "left_semi")
+        owners = owners.where("passes").unionByName(doubtful.join(passing_rows.select("order_id").distinct(), "order_id"))
     inherited = owners.select("order_id", "owner.*").drop("row_id")
     return join_summary(lines.drop(*INHERITED_COLUMNS), inherited, ["order_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.nulls import all_present
-from ordermill.functions.periods import Calendar, DateRange
+from ordermill.functions.periods import TOTAL, Calendar, DateRange
 from ordermill.operators.series import CHANNEL_KEYS, by_channel_and_total, period_rows
 from ordermill.validation import require_integer
 
@@ -40,6 +40,13 @@ def channel_movement(headers: DataFrame, calendar: Calendar, window: int, measur
     return movement(by_channel_and_total(headers), CHANNEL_KEYS, measure, "amount", calendar, window)
 
 
+def channel_movements(headers: DataFrame, calendar: Calendar, window: int, measures: Sequence[str]) -> DataFrame:
+    """`channel_movement` of several measures in one pass: a series of `value`s for each `measure`."""
+    entries = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("figure")) for name in measures]
+    figures = by_channel_and_total(headers).select(*CHANNEL_KEYS, "order_date", F.inline(F.array(*entries)))
+    return movement(figures, ["measure", *CHANNEL_KEYS], "figure", "value", calendar, window)
+
+
 def unit_prices(headers: DataFrame, calendar: Calendar) -> DataFrame:
     """Per period, over all channels: revenue, units, and their ratio, which is 0 when no unit was sold."""
     sales = period_rows(headers.where(F.col("channel").isNotNull()), [], "order_date", _SALES, calendar)
@@ -63,9 +70,14 @@ def year_over_year(headers: DataFrame, calendar: Calendar) -> DataFrame:
         "previous": F.when(~is_current, amount),
     }
     sales = headers.where(DateRange(earlier.dates.start, calendar.dates.end).contains("order_date"))
+    # A sale of nothing gives the total its series even when there is no header at all.
+    nothing = headers.sparkSession.range(1).select(
+        F.lit(True).alias("is_total"), F.lit(TOTAL).alias("series"), F.lit(calendar.dates.start).alias("order_date")
+    )
+    counted = by_channel_and_total(sales).select(*nothing.columns, amount).unionByName(nothing, allowMissingColumns=True)
     per_series = Window.partitionBy(*CHANNEL_KEYS)
     return (
-        period_rows(by_channel_and_total(sales).select("*", roles), CHANNEL_KEYS, "day", measures, calendar)
+        period_rows(counted.select("*", roles), CHANNEL_KEYS, "day", measures, calendar)
         .withColumn("is_active", F.sum("current_headers").over(per_series) > 0)
         .where(F.col("is_active") | F.col("is_total"))
         .select(

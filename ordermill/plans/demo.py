@@ -8,15 +8,23 @@ from ordermill.operators.anonymise import DEMO_COLUMNS, DEMO_SEED, disguise
 from ordermill.sources.warehouse import Warehouse
 from ordermill.validation import require
 
+# What a demo shows as it is. Any other column is either disguised or left empty.
+HARMLESS_COLUMNS = (
+    "row_id order_id store is_order_header distributor region source currency currency_rate billing_country"
+    " shipping_country order_date lineitem_date created_at paid_at fulfilled_at financial_status fulfillment_status"
+    " lineitem_fulfillment_status lineitem_quantity total_quantity"
+).split()
+
 
 def make_demo_warehouse(
     orders: DataFrame, target: Warehouse, columns: Sequence[str] = DEMO_COLUMNS, seed: int = DEMO_SEED
 ) -> None:
     """Store the disguised orders in a new warehouse, which every report job can then read.
 
-    The nested `lineitems_json` would give the real lines away, so the demo has none.
+    Addresses, phone numbers, tags, nested lines and other amounts would give the real orders away, so the demo has
+    none of them unless they are among the `columns` to disguise.
     """
     require(target.orders.versions.current() is None, f"{target.root} already holds orders")
     path = f"{target.root}/disguised_orders"
-    disguise(orders.drop("lineitems_json"), columns, seed).write.parquet(path)
+    disguise(orders, columns, seed).select(*dict.fromkeys([*HARMLESS_COLUMNS, *columns])).write.parquet(path)
     target.orders.adopt(path)

@@ -14,7 +14,7 @@ from ordermill.functions.periods import MONTHS_PER_PERIOD, TOTAL, Calendar, Date
 from ordermill.operators import pivot
 from ordermill.operators.return_rates import company_rates, with_average
 from ordermill.operators.selection import INHERITED_COLUMNS, distributor_headers, distributor_lines
-from ordermill.operators.trends import channel_movement
+from ordermill.operators.trends import channel_movement, channel_movements
 from ordermill.schemas import HEADER_COLUMNS, LINE_COLUMNS
 from ordermill.sources.csv_tables import publish_csv
 from ordermill.sources.filesystem import Location
@@ -40,8 +40,7 @@ class Layout:
 
     def check(self, orders: DataFrame) -> None:
         require_choice("period", self.period, MONTHS_PER_PERIOD)
-        is_list = not isinstance(self.drill_down, str) and 0 < len(self.drill_down) == len(set(self.drill_down))
-        require(is_list, "the drill-down must be a list of different columns")
+        require(_is_list_of_different(self.drill_down), "the drill-down must be a list of different columns")
         require_text_columns(orders, self.drill_down, "the orders")
 
 
@@ -107,18 +106,27 @@ def extract_lines(
 def revenue_report(
     orders: DataFrame, dates: DateRange, layout: Layout = BY_COMPANY, where: Column | None = None
 ) -> Report:
-    """The `amount` in US dollars that distributors ordered."""
-    layout.check(orders)
-    rows = extract_headers(orders, dates, where, [*HEADER_COLUMNS, *layout.drill_down], layout.period)
-    return _summed(rows, dates, layout, "total_usd", "amount")
+    """The `amount` in US dollars that distributors ordered. An empty selection is refused."""
+    return _with_sales(_revenue(orders, dates, layout, where))
+
+
+def revenue_sheet(
+    orders: DataFrame, dates: DateRange, layout: Layout = BY_COMPANY, where: Column | None = None
+) -> DataFrame:
+    """Just the sheet of `revenue_report`. For an empty selection it is a total row of zeros."""
+    return _revenue(orders, dates, layout, where).sheet()
 
 
 def units_report(orders: DataFrame, dates: DateRange, layout: Layout = BY_SKU, where: Column | None = None) -> Report:
-    """The `quantity` of units that distributors ordered."""
-    layout.check(orders)
-    rows = extract_lines(orders, dates, where, [*LINE_COLUMNS, *layout.drill_down], layout.period)
-    # Finding the lines takes a join; the sums and the raw rows share it.
-    return _summed(materialise(rows), dates, layout, "lineitem_quantity", "quantity")
+    """The `quantity` of units that distributors ordered. An empty selection is refused."""
+    # Finding the lines takes a join; the sums and the raw rows, which are published with them, share it.
+    lines = materialise(_lines(orders, dates, layout, where))
+    return _with_sales(_summed(lines, dates, layout, "lineitem_quantity", "quantity"))
+
+
+def units_sheet(orders: DataFrame, dates: DateRange, layout: Layout = BY_SKU, where: Column | None = None) -> DataFrame:
+    """Just the sheet of `units_report`, for which no line is stored. For an empty selection it is a total of zeros."""
+    return _summed(_lines(orders, dates, layout, where), dates, layout, "lineitem_quantity", "quantity").sheet()
 
 
 @dataclass(frozen=True)
@@ -149,6 +157,19 @@ def channel_report(
     return ChannelReport(rows, series)
 
 
+def publish_channel_series(
+    orders: DataFrame, dates: DateRange, measures: Sequence[str], folder: str, period: str = "M", window: int = 6
+) -> DataFrame:
+    """Publish the series of `channel_report` for several measures at once, in long form, and the rows behind them."""
+    require(_is_list_of_different(measures), "the measures must be a list of different columns")
+    require_numeric_columns(orders, measures, "the orders")
+    rows = extract_headers(orders, dates, columns=["order_date", "channel", *measures], period=period)
+    series = materialise(channel_movements(rows, Calendar(dates, period), window, measures))
+    require_rows(series, _NOTHING_SELECTED)
+    publish_csv({"series": series.orderBy("measure", "is_total", "series", "period"), "rows": rows}, folder)
+    return series
+
+
 def return_rate_report(orders: DataFrame, cases: DataFrame, products: DataFrame) -> DataFrame:
     """Each distributor's price-weighted return rate, sorted, and their average last.
 
@@ -196,12 +217,31 @@ def publish_report_pack(
     )
 
 
+def _is_list_of_different(names: Sequence[str]) -> bool:
+    return not isinstance(names, str) and 0 < len(names) == len(set(names))
+
+
+def _revenue(orders: DataFrame, dates: DateRange, layout: Layout, where: Column | None) -> Report:
+    layout.check(orders)
+    rows = extract_headers(orders, dates, where, [*HEADER_COLUMNS, *layout.drill_down], layout.period)
+    return _summed(rows, dates, layout, "total_usd", "amount")
+
+
+def _lines(orders: DataFrame, dates: DateRange, layout: Layout, where: Column | None) -> DataFrame:
+    layout.check(orders)
+    return extract_lines(orders, dates, where, [*LINE_COLUMNS, *layout.drill_down], layout.period)
+
+
 def _summed(rows: DataFrame, dates: DateRange, layout: Layout, measure: str, value: str) -> Report:
     sums = materialise(pivot.cell_sums(rows, layout.drill_down, measure, value))
-    require_rows(sums, _NOTHING_SELECTED)
     return Report(rows, sums, layout.drill_down, value, Calendar(dates, layout.period))
 
 
+def _with_sales(report: Report) -> Report:
+    require_rows(report.sums, _NOTHING_SELECTED)
+    return report
+
+
 def _labelled(name: str, report: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return report.select(
         F.lit(name).alias("report"),

@@ -35,7 +35,7 @@ def orders_report_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue as a sheet: a row per company, a column per month, and totals."""
-    sheet = reports.revenue_report(stored_orders(spark, data_dir), EARLY_2020).sheet()
+    sheet = reports.revenue_sheet(stored_orders(spark, data_dir), EARLY_2020)
     publish_csv({"sheet": sheet}, work_folder(spark, "report"))
     return sheet
 
@@ -55,7 +55,7 @@ def orderlines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orderlines_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold to distributors as a sheet: a row per model and sku, a column per year, and totals."""
-    sheet = reports.units_report(stored_orders(spark, data_dir), REPORTED_DATES, reports.BY_PRODUCT_AND_YEAR).sheet()
+    sheet = reports.units_sheet(stored_orders(spark, data_dir), REPORTED_DATES, reports.BY_PRODUCT_AND_YEAR)
     publish_csv({"sheet": sheet}, work_folder(spark, "report"))
     return sheet
 
@@ -83,6 +83,12 @@ def channel_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.series
 
 
+def channel_measures_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly revenue and units per channel and in total, with difference, six-month mean and running total."""
+    orders, measures = stored_orders(spark, data_dir), ["total_usd", "total_quantity"]
+    return reports.publish_channel_series(orders, RECORDED_DATES, measures, work_folder(spark, "report"))
+
+
 def company_quantity_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free quarterly units per distributor, with difference, six-quarter mean and running total."""
     headers = distributor_headers(stored_orders(spark, data_dir))

@@ -34,14 +34,14 @@ def _units_by_year(dates: str) -> str:
     return _units(["lineitem_model", "lineitem_sku"], "year(lineitem_date)::VARCHAR", condition, dense=True)
 
 
-def _channel_series(start: str, end: str, window: int) -> str:
+def _channel_series(start: str, end: str, window: int, measure: str = "total_usd") -> str:
     return f"""
     WITH {_CHANNELS},
     taken AS (
         SELECT *, date_trunc('month', order_date)::DATE AS month FROM sales
         WHERE order_date BETWEEN DATE '{start}' AND DATE '{end}'),
     monthly AS (
-        SELECT is_total, series, month, coalesce(sum(total_usd), 0) AS amount
+        SELECT is_total, series, month, coalesce(sum({measure}), 0)::DOUBLE AS amount
         FROM (SELECT *, {months(start, end)} AS month FROM (SELECT DISTINCT is_total, series FROM taken))
         LEFT JOIN taken USING (is_total, series, month) GROUP BY ALL)
     SELECT is_total, series, strftime(month, '%Y-%m') AS period, amount,
@@ -141,6 +141,12 @@ FROM ({_revenue(["channel"], "order_date::VARCHAR", f"order_date {REPORTED}", de
 
 CHANNEL_SERIES = _channel_series("2017-01-01", "2022-06-30", window=12)
 
+CHANNEL_MEASURE_SERIES = " UNION ALL ".join(
+    f"""SELECT '{measure}' AS measure, is_total, series, period, amount AS value, diff, roll, cum
+        FROM ({_channel_series("2016-01-01", "2022-06-30", 6, measure)})"""
+    for measure in ("total_usd", "total_quantity")
+)
+
 COMPANY_QUANTITY_SERIES = f"""
 WITH {HEADERS},
 taken AS (

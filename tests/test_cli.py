@@ -18,6 +18,7 @@ def home(spark, tmp_path_factory):
     """A folder of made-up input files, and a warehouse into which the exports have been imported."""
     folder = tmp_path_factory.mktemp("merchant")
     buyer = {"tags": "Distributor, marine", "billing_name": "Acme Limited", "currency": "EUR"}
+    buyer |= {"shipping_name": "Robin Example", "billing_phone": "555-0100"}
     orders = [header(f"#{number}", created_at=f"{month}-15", **buyer) for number, month in enumerate(MONTHS)]
     files = {
         "exports/orders_EU.csv": csv_text(*orders, line("#0", created_at="2019-01-15", lineitem_quantity=28)).encode(),
@@ -50,6 +51,22 @@ def test_reports(spark, home):
     assert {row["label"] for row in published_rows(spark, home / "dashboard", "amount")} == {"Marine", "Total"}
 
 
+def test_series_and_extracts(spark, home):
+    run(home, f"channel-series --warehouse ~/w --output ~/series --measures total total_usd --period Y {THREE_YEARS}")
+    series = published_rows(spark, home / "series", "series")
+    assert {row["measure"]: row["cum"] for row in series} == {"total": "3600.0", "total_usd": "7200.0"}
+    run(home, f"channel-series --warehouse ~/w --output ~/series --measures tags {THREE_YEARS}", expected_status=1)
+
+    run(home, f"extract lines --warehouse ~/w --output ~/extract --where lineitem_quantity>2 {THREE_YEARS}")
+    assert sorted(row["lineitem_quantity"] for row in published_rows(spark, home / "extract", "lines")) == ["2", "28"]
+
+
+def test_rates_alone(spark, home):
+    run(home, "update-rates --warehouse ~/rates --exports ~/exports --rate-feed ~/feed.csv --regenerate-rates")
+    warehouse = Warehouse(spark, home / "rates")
+    assert (warehouse.rates.read().count(), warehouse.orders.row_count()) == (36, 0)
+
+
 def test_forecasts(spark, home):
     run(home, f"forecast --warehouse ~/w --output ~/forecast --by company --clip-outliers --horizon 4 {THREE_YEARS}")
     assert float(published_rows(spark, home / "forecast", "totals")[0]["normal"]) == pytest.approx(800)
@@ -70,9 +87,10 @@ def test_single_orders(spark, home, capsys):
 def test_demo_copy_adoption_and_compaction(spark, home):
     run(home, "make-demo --warehouse ~/w --output ~/demo")
     run(home, "adopt --warehouse ~/second --orders ~/demo/disguised_orders")
-    run(home, "maintain --warehouse ~/second --company-rules ~/companies.csv --compact")
+    run(home, "maintain --warehouse ~/second --company-rules ~/companies.csv --reset-replacement-prices --buckets 2")
     copy = Warehouse(spark, home / "second").orders.read()
-    assert tuples(copy.groupBy("lineitem_sku", "lineitems_json").count()) == [("sku0", None, 37)]
+    assert tuples(copy.groupBy("lineitem_sku", "lineitems_json", "tags").count()) == [("sku0", None, None, 37)]
+    assert copy.dropna(how="all", subset=["shipping_name", "billing_phone", "lineitem_discount"]).isEmpty()
 
 
 @pytest.mark.parametrize("command", ["import-batches", "stream-orders"])

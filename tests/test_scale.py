@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.operators import exports, hot_keys
+from ordermill.functions.order_fields import outside_channel
+from ordermill.operators import exports, hot_keys, repairs
 from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
-from ordermill.operators.selection import with_line_no
+from ordermill.operators.selection import distributor_lines, with_line_no
 from ordermill.plans.documents import export_documents
 from ordermill.plans.order_import import import_orders
 from ordermill.queries import exports as export_queries
@@ -20,8 +21,9 @@ from ordermill.queries.dataset import Dataset
 from tests.samples import RATE_FEED, export_file, header, line, sale, stored_orders, warehouse_with
 from tests.support import assert_same, published_rows, settings, table, tuples
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LIKE_A_LARGE_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCASTS,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -63,8 +65,50 @@ def test_nesting_in_blocks_equals_nesting_at_once(spark, small_dir):
 
 def test_the_path_for_hot_orders_gives_the_ordinary_result(spark, small_dir):
     rows = exports.order_rows(Dataset(spark, small_dir).table("order_exports"))
-    some_orders = sorted({row.order_id for row in rows.select("order_id").collect()})[::2]
-    assert_same(exports.with_nested_lines(rows, rows, some_orders), exports.with_nested_lines(rows, rows, []))
+    some_orders = rows.where(F.hash("order_id") % 2 == 0)
+    assert_same(exports.with_nested_lines(rows, rows, some_orders), exports.with_nested_lines(rows, rows, rows.limit(0)))
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    def step(name: str):
+        return lambda rows: rows.withColumn("step", F.lit(name))
+
+    routed = hot_keys.route_by_key([spark.range(30_000)], "id", spark.range(20_000), step("ordinary"), step("hot"))
+    assert tuples(routed.groupBy("step").count()) == [("hot", 20_000), ("ordinary", 10_000)]
+
+
+def test_a_replacement_order_with_a_third_of_all_rows_is_spread_without_adaptive_help(spark):
+    number = F.col("id")
+    orders = spark.range(600_000).select(
+        number.alias("row_id"),
+        F.when(number % 3 == 0, "hot").otherwise(number.cast("string")).alias("order_id"),
+        F.when(number == 0, "RMA").alias("tags"),
+        F.lit(1.0).alias("lineitem_unit_price"),
+    )
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        cleared = repairs.clear_replacement_prices(orders, repairs.order_blocks(orders))
+        tasks = cleared.withColumn("task", F.spark_partition_id()).where("changed").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 200_000 and max(count for _, count in tasks) < 60_000
+
+
+def test_after_imports_the_orders_table_is_a_plain_scan(spark, tmp_path):
+    warehouse = warehouse_with(spark, tmp_path, [sale("#1-US", "2022-01-01"), sale("#2-US", "2022-01-01")])
+    for batch_no in (1, 2):
+        rows = table(spark, schemas.EXPORT_ROWS, export_file("US.csv", batch_no, header("#1"), header("#3")))
+        import_orders(rows, warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
+    with settings(spark, NO_BROADCASTS):
+        assert not re.search("Exchange|Join|Sort", executed_plan(warehouse.orders.read()))
+    assert tuples(warehouse.orders.read(), "order_id", "batch_no") == [("#1-US", 2), ("#2-US", None), ("#3-US", 2)]
+
+
+def test_a_filtered_report_shuffles_no_rows_from_outside_its_dates(spark, small_dir):
+    orders = Dataset(spark, small_dir).table("order_history")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB", "spark.sql.maxMetadataStringLength": "2000"}):
+        lines = distributor_lines(orders, reports.EARLY_2020, outside_channel()).select("row_id", "channel")
+        plan = lines._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [number for number, step in enumerate(plan) if "order_history" in step]
+    (undated,) = [number for number in scans if "IsNotNull(lineitem_date)" not in plan[number]]
+    assert "BroadcastHashJoin" in next(step for step in plan[undated::-1] if re.search("Join|Exchange|Sort", step))
 
 
 def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_path):
@@ -76,7 +120,7 @@ def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_p
     import_orders(spark.read.parquet(str(tmp_path / "exports")), warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
 
     stored = warehouse.orders.read()
-    assert hot_keys.hot_keys(stored, "order_id") == ["#1-US"]
+    assert tuples(hot_keys.hot_keys(stored, "order_id")) == [("#1-US",)]
     numbered = with_line_no(stored).where("order_id = '#1-US'").select("line_no", "lineitem_sku").collect()
     assert sorted(map(tuple, numbered)) == list(enumerate(skus, 1))
     first = stored.where("order_id = '#1-US' AND is_order_header").first()
