@@ -1,8 +1,5 @@
 """Column helpers that the operators share."""
 
-import json
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +23,6 @@ def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
     return wrapped.select(*(columns | {name: F.col(name) for name in added}).values())
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value worked out once even where `use` reads it inside a loop over an array."""
-    return F.transform(F.array(value), lambda known: use(known))[0]
-
-
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array that is one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact over the whole range of 64-bit numbers."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -7,8 +7,8 @@
    pair of blocks at a time. It reports a row per document, not per pair.
 4. Connected components join what the tiles found.
 
-Exact copies cost linear work. The members of one group of near copies are all compared with each other, as counting
-their links requires: that work is quadratic in the group, but spread over the cluster in bounded tiles.
+Exact copies, and near copies that differ only in words of their own, cost linear work. Counting the links among other
+near copies takes work quadratic in their group, but it is spread over the cluster in bounded tiles.
 """
 
 from collections.abc import Iterator
@@ -17,18 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import packed, per_text, text_slices
+from ordermill.llm.batches import per_text, text_slices
 from ordermill.llm.columns import or_empty, unwrap, whole_row
 from ordermill.llm.components import connected_components
 from ordermill.llm.partenum import Scheme, Similarity, shingle_sets
 from ordermill.llm.salting import group_totals, spread, with_salt
 from ordermill.llm.signature_buckets import shared_signatures
-from ordermill.llm.tiles import FINDINGS, verify_tile
+from ordermill.llm.tiles import BLOCK_DOCUMENTS, seating_plan, verify
+from ordermill.llm.twins import find_twins, share_findings
 from ordermill.sources.scratch import materialise
 
-BLOCK_DOCUMENTS = 512
-_BLOCK_SHINGLES = 1 << 20
-
 _CENSUS = "doc_id long, n_shingles long, digest binary, signatures long, spare_as_host long, spare_as_guest long"
 
 
@@ -47,7 +45,8 @@ def link_similar(
 
     shared = shared_signatures(texts, similarity, documents, signatures or 0)
     seats = materialise(_seats(shared, census.where(F.col("doc_id") == F.col("representative"))))
-    findings = materialise(_verify(_per_document(_seating_plan(seats, block_documents)), texts, similarity))
+    plan = _per_document(seating_plan(seats, block_documents, "digest", "n_shingles", "copies"))
+    findings = materialise(_compare(materialise(_with_sets(plan, texts, similarity)), similarity, block_documents))
 
     components = connected_components(findings, "doc_id", "anchor")
     links = findings.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
@@ -115,42 +114,29 @@ def _seats(shared: DataFrame, representatives: DataFrame) -> DataFrame:
     return needed.select("doc_id", "digest", "copies", "n_shingles", F.col("leader").alias("cell")).distinct()
 
 
-def _seating_plan(seats: DataFrame, block_documents: int) -> DataFrame:
-    """Per document, the `seats` in which it has company: each a `cell` and that cell's number of `blocks`."""
-    salted = with_salt(seats, "doc_id")
-    cells = group_totals(salted, "cell", members=(F.sum, F.lit(1)), shingles=(F.sum, F.col("n_shingles")))
-    blocks = F.ceil(F.greatest(F.col("members") / block_documents, F.col("shingles") / _BLOCK_SHINGLES))
-    seat = F.struct("cell", F.least(blocks, F.col("members")).alias("blocks"))
-    in_company = salted.join(cells.where(F.col("members") > 1), ["cell", "salt"])
-    return in_company.groupBy("doc_id", "digest", "copies").agg(F.collect_list(seat).alias("seats"))
-
-
-def _verify(plan: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_sets(plan: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(part: pa.Array) -> pa.Array:
         sets = shingle_sets(part, similarity.shingle_words)
-        return pa.StructArray.from_arrays([sets.digests(), packed(*sets)], ["digest", "shingles"])
-
-    def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        cell, first_block, second_block = (part.as_py() for part in key)
-        return verify_tile(tile, first_block != second_block, cell, similarity.percent)
-
-    own_block, partner_block = F.pmod(F.xxhash64("doc_id", "seat.cell"), F.col("seat.blocks")), F.col("partner_block")
-    return (
-        texts.join(plan, "doc_id")
-        .withColumn("set", per_text(lambda: shingle, "digest binary, shingles binary", F.col("text")))
-        .where(F.col("set.digest") == F.col("digest"))
-        .withColumn("seat", F.explode("seats"))
-        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)))
-        .select(
-            "seat.cell",
-            F.least(own_block, partner_block).alias("first_block"),
-            F.greatest(own_block, partner_block).alias("second_block"),
-            (own_block > partner_block).alias("second"),
-            "doc_id",
-            "copies",
-            "set.shingles",
-            F.col("seats.cell").alias("cells"),
-        )
-        .groupBy("cell", "first_block", "second_block")
-        .applyInArrow(verify, FINDINGS)
+        shingles = pa.ListArray.from_arrays(sets.bounds, sets.shingles.view("int64"))
+        return pa.StructArray.from_arrays([sets.digests(), shingles], ["digest", "shingles"])
+
+    fetched = texts.join(plan, "doc_id").withColumn(
+        "set", per_text(lambda: shingle, "digest binary, shingles array<long>", F.col("text"))
     )
+    counted = fetched.where(F.col("set.digest") == F.col("digest"))
+    return counted.select("doc_id", "set.shingles", "n_shingles", "copies", "seats").distinct()
+
+
+def _compare(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Small cells are verified as they are. In the others, one twin sits for all."""
+    in_small_cells = verify(members, similarity.percent, F.col("seat.is_small"))
+    large_cells = F.filter("seats", lambda seat: ~seat["is_small"])["cell"]
+    crowd = members.withColumn("cells", large_cells).where(F.size("cells") > 0).drop("seats")
+    if not crowd.count():
+        return in_small_cells
+
+    twins = find_twins(crowd)
+    deputies = twins.where(F.col("doc_id") == F.col("twin")).withColumn("copies", F.col("joint_copies"))
+    plan = seating_plan(deputies.select("doc_id", "n_shingles", F.explode("cells").alias("cell")), block_documents)
+    in_large_cells = materialise(verify(deputies.join(plan, "doc_id"), similarity.percent))
+    return in_small_cells.unionByName(share_findings(twins, in_large_cells, similarity.percent))

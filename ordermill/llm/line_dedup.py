@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import WHITESPACE, let, or_empty, unwrap, whole_row
+from ordermill.functions.arrays import bind
+from ordermill.llm.columns import WHITESPACE, or_empty, unwrap, whole_row
 from ordermill.llm.salting import group_totals, with_salt
 from ordermill.sources.scratch import materialise
 from ordermill.validation import require
@@ -58,7 +59,7 @@ def delete_repeated_runs(docs: DataFrame, run: RunLength = RunLength()) -> DataF
     text, untouched = F.col("row.text").cast("string"), F.isnull("repeated_lines")
     cleaned = docs.select(whole_row(), identity).join(repeated, "doc", "left").withColumns(
         {
-            "text": F.when(untouched, text).otherwise(let(F.split(text, "\n"), remaining)),
+            "text": F.when(untouched, text).otherwise(bind(F.split(text, "\n"), remaining)),
             "removed_lines": F.when(untouched, 0).otherwise(F.size("repeated_lines")),
         }
     )
@@ -82,7 +83,7 @@ def _window_minima(lines: Column, run: RunLength) -> Column:
         sizes = F.sequence(F.lit(1), F.lit(run.lines))
         size = F.array_min(F.filter(sizes, lambda size: run.reached_by(F.slice(lines, start, size))))
         hashes = F.slice(lines, start, size)["hash"]
-        return start - 1 + let(hashes, lambda window: F.array_position(window, F.array_min(window)).cast("int"))
+        return start - 1 + bind(hashes, lambda window: F.array_position(window, F.array_min(window)).cast("int"))
 
     return F.array_distinct(F.array_compact(F.transform(lines, lambda _, index: minimum_from(index + 1))))
 
@@ -125,7 +126,7 @@ def _extend(anchors: DataFrame, outlines: DataFrame, run: RunLength) -> DataFram
 
 def _without_repeats(structs: Column) -> Column:
     """By sorting, because `array_distinct` takes quadratic time on structs."""
-    return let(
+    return bind(
         F.sort_array(structs),
         lambda ordered: F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1))),
     )

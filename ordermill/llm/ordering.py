@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, VariantType
 
-from ordermill.llm.columns import long_array, quotient, whole_row
+from ordermill.functions.arrays import constant
+from ordermill.llm.columns import quotient, whole_row
 from ordermill.llm.salting import task_count
 
 # The sample only balances the ranges; no result depends on it.
@@ -60,5 +61,5 @@ def number_rows(rows: DataFrame, *order_by: str) -> tuple[DataFrame, int]:
 
     plain = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType) and f.dataType != VariantType()]
     in_range = Window.partitionBy("range").orderBy(*[F.col("row")[name] for name in dict.fromkeys([*order_by, *plain])])
-    number = long_array(firsts)[F.col("range")] + F.row_number().over(in_range) - 1
+    number = constant(firsts, "array<long>")[F.col("range")] + F.row_number().over(in_range) - 1
     return placed.repartitionById(ranges.count, "range").select("row", number.alias("number")), total

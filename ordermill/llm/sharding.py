@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import let, quotient, unwrap
+from ordermill.functions.arrays import bind
+from ordermill.llm.columns import quotient, unwrap
 from ordermill.llm.ordering import number_rows
 from ordermill.validation import require
 
@@ -37,7 +38,7 @@ def permute(number: Column, count: int, seed: int) -> Column:
         tries = F.array_repeat(F.lit(True), F.when(landed < count, 0).otherwise(spare_cells))
         return F.aggregate(tries, landed, lambda cell, _: F.when(cell < count, cell).otherwise(encipher(cell)))
 
-    return let(encipher(number.cast("long")), walk)
+    return bind(encipher(number.cast("long")), walk)
 
 
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, order_by: Sequence[str] = ("doc_id",)) -> DataFrame:

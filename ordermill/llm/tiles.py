@@ -1,44 +1,85 @@
-"""Verifying one tile of a similarity join: two bounded blocks of sets against each other, or one against itself."""
+"""Verifying the members of each cell against each other, in tiles: two bounded blocks, or one block by itself."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.llm.batches import unpacked
+from ordermill.llm.salting import group_totals, with_salt
 
+BLOCK_DOCUMENTS = 256
+_BLOCK_SHINGLES = 1 << 20
 _COLUMNS_AT_ONCE = 2048
 
-FINDINGS = "doc_id long, anchor long, links long"
 
+def seating_plan(seats: DataFrame, block_documents: int, *carried: str) -> DataFrame:
+    """From a row per `doc_id` and `cell` to a row per document, with the `seats` in which it has company.
+
+    A seat says whether the cell `is_small`, that is, has no more members than a block, and how many `blocks` it has.
+    Large cells come first.
+    """
+    salted = with_salt(seats, "doc_id")
+    cells = group_totals(salted, "cell", members=(F.sum, F.lit(1)), volume=(F.sum, F.col("n_shingles")))
+    members = F.col("members")
+    blocks = F.least(F.ceil(F.greatest(members / block_documents, F.col("volume") / _BLOCK_SHINGLES)), members)
+    seat = F.struct((members <= block_documents).alias("is_small"), "cell", blocks.alias("blocks"))
+    in_company = salted.join(cells.where(members > 1), ["cell", "salt"])
+    return in_company.groupBy("doc_id", *carried).agg(F.sort_array(F.collect_list(seat)).alias("seats"))
 
-def verify_tile(tile: pa.Table, two_blocks: bool, cell: int, percent: int) -> pa.Table:
-    """For each linked document, its `links` and an `anchor`: the smallest id that it reaches inside the tile.
 
-    A row has a `doc_id`, its `shingles`, its `copies`, all its `cells`, and whether it is in the `second` block. A pair
-    that also meets in a smaller cell is left to that one, so each link is found once. No pairs are listed.
+def verify(members: DataFrame, percent: int, wanted_seat: Column | None = None) -> DataFrame:
+    """Per tile and linked document: its `links` there, and an `anchor`, the smallest id that it reaches there.
+
+    A member has a `doc_id`, `shingles`, `n_shingles`, `copies` and `seats`. A pair that shares several cells is left to
+    the first of them, so each link is found once. No pairs are listed.
     """
-    ids, first_rows = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-    rows = tile.take(first_rows).combine_chunks().to_batches()[0]
+
+    def verify_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        _, first_block, second_block = key
+        return _findings(tile, first_block != second_block, percent)
+
+    own_block, partner_block = F.pmod(F.xxhash64("doc_id", "seat.cell"), F.col("seat.blocks")), F.col("partner_block")
+    return (
+        members.select("*", F.posexplode("seats").alias("seat_no", "seat"))
+        .where(F.lit(True) if wanted_seat is None else wanted_seat)
+        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)))
+        .select(
+            "seat.cell",
+            F.least(own_block, partner_block).alias("first_block"),
+            F.greatest(own_block, partner_block).alias("second_block"),
+            (own_block > partner_block).alias("second"),
+            F.slice("seats.cell", 1, F.col("seat_no")).alias("earlier_cells"),
+            "doc_id",
+            "shingles",
+            "n_shingles",
+            "copies",
+        )
+        .groupBy("cell", "first_block", "second_block")
+        .applyInArrow(verify_tile, "doc_id long, anchor long, links long")
+    )
+
+
+def _findings(tile: pa.Table, two_blocks: bool, percent: int) -> pa.Table:
+    rows = tile.sort_by("doc_id").combine_chunks().to_batches()[0]
+    ids, sizes, copies = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
     second = rows["second"].to_numpy(zero_copy_only=False)
     left = np.flatnonzero(~second)
     right = np.flatnonzero(second) if two_blocks else left
 
-    shingles, bounds = unpacked(rows["shingles"], np.uint64)
-    sizes = np.diff(bounds)
-    common = _overlaps(shingles, np.repeat(np.arange(len(ids)), sizes), left, right)
+    common = _overlaps(rows["shingles"], left, right)
     linked = 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
-    linked &= left[:, None] != right
-    cells, holders = rows["cells"].flatten().to_numpy(), rows["cells"].value_parent_indices().to_numpy()
-    linked &= _overlaps(cells[cells < cell], holders[cells < cell], left, right) == 0
+    linked &= (left[:, None] != right) & (_overlaps(rows["earlier_cells"], left, right) == 0)
 
-    copies, links = rows["copies"].to_numpy(), np.zeros(len(ids), np.int64)
+    links = np.zeros(len(ids), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
     one, other = np.nonzero(linked)
     anchors = ids[_smallest_reachable(len(ids), left[one], right[other])]
     return pa.table({"doc_id": ids[links > 0], "anchor": anchors[links > 0], "links": links[links > 0]})
 
 
-def _overlaps(values: np.ndarray, holders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many values each left holder has in common with each other, right holder: a product of 0/1 matrices."""
+def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each left set has in common with each other, right set: a product of 0/1 matrices."""
+    values, holders = sets.flatten().to_numpy(), sets.value_parent_indices().to_numpy()
     common = np.zeros((len(left), len(right)), np.int64)
     if not len(values) or not common.size:
         return common

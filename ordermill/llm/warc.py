@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -76,7 +75,7 @@ class Archive:
 
     def records_address(self) -> str:
         """The folder of record files, as a URI that tasks can open."""
-        return quote(str(Location(self.spark, self.folder).child("records")), safe="/:@")
+        return Location(self.spark, self.folder).child("records").arrow_address()
 
 
 def write_archive(

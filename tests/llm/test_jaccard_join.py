@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm import queries
 from ordermill.llm.batches import bounds_of
@@ -75,6 +76,15 @@ def test_chains_crowds_and_boilerplate_equal_all_pairs(spark, similarity):
     assert bag(found, "*") == all_pairs_result(texts, similarity)
 
 
+def test_pages_from_one_template_are_counted_without_being_compared(spark):
+    template = prose(random.Random(6), 60)
+    endings = ["{0}a", "{0}a {0}b {0}c {0}d {0}e {0}f {0}g {0}h", " ".join(f"{{0}}x{n}" for n in range(14))]
+    rows = [(n, f"{template} {endings[n % 3].format(n)}") for n in range(30_000)]
+    found = link_similar(documents(spark, rows)).withColumn("alone", F.col("component_id") == F.col("doc_id"))
+    expected = {(57, 19_999, True): 1, (57, 19_999, False): 9_999, (64, 10_000, False): 10_000, (70, 0, True): 10_000}
+    assert bag(found, "n_shingles", "n_links", "alone") == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = very_long_text()
     rows = [(-1, "A b"), (-1, "A b"), (2, " a\tB "), (None, "a b"), (3, None), (4, ""), (5, "É"), (6, "é")]
