@@ -147,7 +147,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     """Publish distributors' order headers or lines as raw rows."""
     select, usual_columns = _EXTRACTS[args.kind]
     orders, dates = _orders(spark, args), DateRange(args.start, args.end)
-    publish_csv({args.kind: select(orders, dates, _filter(args), args.columns or usual_columns, args.period)}, args.output)
+    rows = select(orders, dates, _filter(args), args.columns or usual_columns, args.period)
+    publish_csv({args.kind: rows}, args.output)
 
 
 def channel_series(spark: SparkSession, args: Namespace) -> None:

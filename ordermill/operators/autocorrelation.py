@@ -30,7 +30,8 @@ def significant_lags(series: SeriesSet, max_lag: int | None = None, confidence:
     correlations, lag = F.col("correlations"), F.col("lag_months")
     plain_bound = NormalDist().inv_cdf((1 + confidence) / 2) / math.sqrt(series.length)
     shorter = F.slice(correlations, 2, lag - 1)
-    lags = _correlated(series, max_lag).select("*", F.posexplode(_durbin_levinson(correlations)).alias("lag_months", "pacf"))
+    partials = F.posexplode(_durbin_levinson(correlations)).alias("lag_months", "pacf")
+    lags = _correlated(series, max_lag).select("*", partials)
 
     def judged(name: str, value: Column, bound: Column) -> list[Column]:
         verdict = (F.abs(value) > bound).eqNullSafe(True)

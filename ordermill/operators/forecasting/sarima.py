@@ -105,7 +105,8 @@ def estimate(x: np.ndarray, free: np.ndarray, season: int, tolerance: float = TO
         gain = error[going] - trial_error
         damping[going] *= np.select([gain > 0.75 * promise, gain > 0.25 * promise], [1 / 3, 1], 4)
         better, taken = gain > 0, going[gain > 0]
-        partials[:, taken], shocks[:, taken], error[taken] = trial[:, better], trial_shocks[:, better], trial_error[better]
+        partials[:, taken], shocks[:, taken] = trial[:, better], trial_shocks[:, better]
+        error[taken] = trial_error[better]
         going = going[promise > tolerance * error[going]]
     return _coefficients(partials), shocks
 

@@ -75,6 +75,7 @@ def distributor_lines(orders: DataFrame, dates: DateRange | None = None, where:
         owners = materialise(owners, partition_by=["passes"])
         doubtful = owners.where(~F.col("passes"))
         passing_rows = orders.where(where & ~in_range.eqNullSafe(True)).join(doubtful, "order_id", "left_semi")
-        owners = owners.where("passes").unionByName(doubtful.join(passing_rows.select("order_id").distinct(), "order_id"))
+        cleared = doubtful.join(passing_rows.select("order_id").distinct(), "order_id")
+        owners = owners.where("passes").unionByName(cleared)
     inherited = owners.select("order_id", "owner.*").drop("row_id")
     return join_summary(lines.drop(*INHERITED_COLUMNS), inherited, ["order_id"])

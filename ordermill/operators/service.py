@@ -120,7 +120,7 @@ def check_lists(service: DataFrame) -> dict[str, DataFrame]:
 
 
 def repeated_serials(tallies: DataFrame) -> DataFrame:
-    """From the `copies` of each serial number by distributor and quarter, a row for each that came back more than once."""
+    """A row per serial number that came back more than once, from its `copies` by distributor and quarter."""
     serials = tallies.groupBy("serial_number").agg(
         F.sum("copies").alias("copies"),
         F.count_distinct("distributor").alias("distributor_count"),

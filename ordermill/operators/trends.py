@@ -74,7 +74,8 @@ def year_over_year(headers: DataFrame, calendar: Calendar) -> DataFrame:
     nothing = headers.sparkSession.range(1).select(
         F.lit(True).alias("is_total"), F.lit(TOTAL).alias("series"), F.lit(calendar.dates.start).alias("order_date")
     )
-    counted = by_channel_and_total(sales).select(*nothing.columns, amount).unionByName(nothing, allowMissingColumns=True)
+    counted = by_channel_and_total(sales).select(*nothing.columns, amount)
+    counted = counted.unionByName(nothing, allowMissingColumns=True)
     per_series = Window.partitionBy(*CHANNEL_KEYS)
     return (
         period_rows(counted.select("*", roles), CHANNEL_KEYS, "day", measures, calendar)

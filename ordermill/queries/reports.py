@@ -84,7 +84,7 @@ def channel_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_measures_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free monthly revenue and units per channel and in total, with difference, six-month mean and running total."""
+    """Monthly revenue and units per channel and in total, with difference, six-month mean and running total."""
     orders, measures = stored_orders(spark, data_dir), ["total_usd", "total_quantity"]
     return reports.publish_channel_series(orders, RECORDED_DATES, measures, work_folder(spark, "report"))
 

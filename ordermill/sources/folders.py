@@ -56,7 +56,8 @@ class InputFolder:
         before = noted.groupBy("path").agg(F.max_by(state, "poll_no").alias("before"))
         compared = self._listing().select("path", state.alias("now")).join(before, "path", "full")
         poll_no = noted.agg(F.coalesce(F.max("poll_no"), F.lit(0)) + 1).scalar().alias("poll_no")
-        changes = materialise(compared.where(~F.col("now").eqNullSafe(F.col("before"))).select("path", "now.*", poll_no))
+        differs = ~F.col("now").eqNullSafe(F.col("before"))
+        changes = materialise(compared.where(differs).select("path", "now.*", poll_no))
         if not changes.isEmpty():
             changes.write.parquet(ledger, mode="append")
         return self._read(stream_table(self.spark, ledger, _CHANGES))
@@ -70,8 +71,9 @@ class InputFolder:
         def entries(below: str) -> pa.RecordBatch:
             files, root = fs.FileSystem.from_uri(address)
             found = files.get_file_info(fs.FileSelector(posixpath.join(root, below), recursive=bool(below)))
-            rows = [(posixpath.relpath(item.path, root), item.mtime, item.size if item.is_file else None) for item in found]
-            return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+            paths = [posixpath.relpath(item.path, root) for item in found]
+            sizes = [item.size if item.is_file else None for item in found]
+            return pa.record_batch([paths, [item.mtime for item in found], sizes], schema)
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

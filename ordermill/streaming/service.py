@@ -91,7 +91,8 @@ class ServiceStream(JournalledStream):
         self.sightings.replace(both, touched.join(both, "serial_key", "left_anti"))
         other_file = F.max(F.when(F.isnotnull("others"), F.col("file_path")))
         return both.groupBy("serial_key").agg(
-            (F.sum("copies") > 1).alias("is_repeated"), F.when(F.sum("others") == 1, other_file).alias("only_other_file")
+            (F.sum("copies") > 1).alias("is_repeated"),
+            F.when(F.sum("others") == 1, other_file).alias("only_other_file"),
         )
 
 

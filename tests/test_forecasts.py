@@ -224,7 +224,8 @@ def test_further_iterations_no_longer_improve_a_fit(data_dir, monkeypatch):
     start = model.start(values[:, :12])
 
     def errors() -> list[np.ndarray]:
-        _, shocks = sarima.estimate(values.T - values.mean(axis=1), np.ones((6, len(values)), bool), 6, sarima.TOLERANCE)
+        all_free = np.ones((6, len(values)), bool)
+        _, shocks = sarima.estimate(values.T - values.mean(axis=1), all_free, 6, sarima.TOLERANCE)
         trend, seasonal, _ = np.hsplit(changepoints._fit_and_simulate(values, 0, changepoints.FLEXIBILITY, 0), 3)
         smoothed, _ = model.run(values, start, smoothing._best_weights(model, values, start))
         return [np.sum(shocks**2, axis=0), np.sum((values - trend - seasonal) ** 2, axis=1), smoothed]
@@ -247,7 +248,8 @@ def test_a_season_that_scales_a_bending_trend_is_recognised(spark):
 
 
 def test_the_better_seasonality_beats_repeating_last_year_overall(spark, data_dir):
-    series, rows = revenue_by_company(data_dir, 12), as_pandas(forecasts.forecast_changepoint_seasonality(spark, data_dir))
+    series = revenue_by_company(data_dir, 12)
+    rows = as_pandas(forecasts.forecast_changepoint_seasonality(spark, data_dir))
     assert np.allclose(rows.yhat, rows.trend + rows.seasonal * np.where(rows.seasonality == "additive", 1, rows.trend))
     best = {}
     for name, company in rows.groupby("billing_company"):

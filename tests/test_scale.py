@@ -66,7 +66,7 @@ def test_nesting_in_blocks_equals_nesting_at_once(spark, small_dir):
 def test_the_path_for_hot_orders_gives_the_ordinary_result(spark, small_dir):
     rows = exports.order_rows(Dataset(spark, small_dir).table("order_exports"))
     some_orders = rows.where(F.hash("order_id") % 2 == 0)
-    assert_same(exports.with_nested_lines(rows, rows, some_orders), exports.with_nested_lines(rows, rows, rows.limit(0)))
+    assert_same(*[exports.with_nested_lines(rows, rows, hot) for hot in (some_orders, rows.limit(0))])
 
 
 def test_any_number_of_keys_can_be_hot(spark):

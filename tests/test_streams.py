@@ -108,10 +108,11 @@ def test_the_service_table_follows_new_renamed_and_removed_workbooks(spark, tmp_
     tree, products = tmp_path / "returns", table(spark, schemas.PRODUCTS, [{"sku": "LMP-1", "model": "Lamp"}])
     for distributor in ("Acme", "Bolt"):
         (tree / distributor).mkdir(parents=True)
+    arrivals = watch_returns_tree(spark, str(tree))
 
     def caught_up() -> ServiceStream:
         stream = ServiceStream(spark, tmp_path / "stream", products)
-        stream.catch_up(watch_returns_tree(spark, str(tree)))
+        stream.catch_up(arrivals)
         return stream
 
     (tree / "Acme/_2021Q1.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12S012345", "does not work"], ["X", "what"]))
@@ -119,13 +120,15 @@ def test_the_service_table_follows_new_renamed_and_removed_workbooks(spark, tmp_
     assert tuples(caught_up().summary()) == [("Acme", "2021Q1", 2, 2, 1, 1, 0, 1, 1)]
 
     (tree / "Bolt/2021Q3.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12s012345", "dead"], ["LMP-1"]))
-    fail_once_before_publishing(ServiceStream(spark, tmp_path / "stream", products), watch_returns_tree(spark, str(tree)))
-    assert tuples(caught_up().summary()) == [("Acme", "2021Q1", 2, 2, 1, 1, 2, 1, 1), ("Bolt", "2021Q3", 2, 0, 0, 0, 2, 0, 0)]
+    fail_once_before_publishing(ServiceStream(spark, tmp_path / "stream", products), arrivals)
+    summary = tuples(caught_up().summary())
+    assert summary == [("Acme", "2021Q1", 2, 2, 1, 1, 2, 1, 1), ("Bolt", "2021Q3", 2, 0, 0, 0, 2, 0, 0)]
 
     (tree / "Acme/_2021Q1.xlsx").rename(tree / "Acme/2021Q1.xlsx")
     (tree / "Acme/2021Q1.xlsx").write_bytes(workbook(["LMP-1", "lamp", "12S012345", "dead"]))
     stream = caught_up()
-    assert tuples(stream.summary()) == [("Acme", "2021Q1", 1, 0, 0, 0, 1, 0, 0), ("Bolt", "2021Q3", 2, 0, 0, 0, 1, 0, 0)]
+    summary = tuples(stream.summary())
+    assert summary == [("Acme", "2021Q1", 1, 0, 0, 0, 1, 0, 0), ("Bolt", "2021Q3", 2, 0, 0, 0, 1, 0, 0)]
     assert tuples(stream.check_lists()["duplicated_serial"], "file") == [("2021Q1.xlsx",), ("2021Q3.xlsx",)]
     assert tuples(stream.quarantine.read("workbooks")) == [("returns/Acme/2021Q2.xlsx", "unreadable")]
 

@@ -7,7 +7,7 @@ import pytest
 
 from ordermill import schemas
 from ordermill.queries import exports, imports, reports, returns
-from tests.samples import RATE_FEED, day, export_file, header, line, sale, stored_line
+from tests.samples import RATE_FEED, STORED_RATES, day, export_file, header, line, sale, stored_line
 from tests.support import arrow_table, assert_rows, tuples
 
 STORED = [
@@ -19,7 +19,7 @@ STORED = [
 EXPORTED = [
     *export_file("1 US.csv", 1, header("#1"), *[line("#1", cancelled_at="")] * 2, header(None), header("#3")),
     *export_file("1 us.csv", 1, header("#9")),
-    *export_file("2 US.csv", 2, header("#3", financial_status="refunded"), header("#4", billing_name="Kim", total=None)),
+    *export_file("2 US.csv", 2, header("#3", financial_status="refunded"), header("#4", billing_name="Jo", total=None)),
     *export_file("2 US (1).csv", 2, *[header("#1", billing_name="Kim", tags="distributor", billing_country="CA")] * 2),
 ]
 RETURNED = [
@@ -34,11 +34,11 @@ TABLES = {
     "order_exports": (schemas.EXPORT_ROWS, EXPORTED),
     "return_rows": (
         schemas.RETURN_ROWS,
-        [dict(zip(("folder", "file_name", "sku", "defect"), row), row_no=number) for number, row in enumerate(RETURNED)],
+        [dict(zip(("folder", "file_name", "sku", "defect"), row), row_no=n) for n, row in enumerate(RETURNED)],
     ),
     "stored_rates": (
         schemas.RATES,
-        [{"order_date": day(f"2022-06-{n}"), "currency": "EUR", "currency_rate": rate} for n, rate in ((29, None), (30, 1))],
+        [*STORED_RATES * 2, {"order_date": day("2022-06-29"), "currency": "EUR", "currency_rate": None}],
     ),
     "rate_feed": (schemas.RATE_FEED, RATE_FEED * 2),
     "product_models": (
