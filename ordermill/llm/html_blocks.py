@@ -28,8 +28,8 @@ _FURNITURE_TAGS = set(
 )
 _FURNITURE_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply search share sidebar social"
+    " complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo related replies reply search share sidebar social"
     " sponsor sponsored subscribe widget".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not the element.

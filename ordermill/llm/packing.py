@@ -43,7 +43,7 @@ def pack(pieces: DataFrame, capacity: int, grouping: Grouping = Grouping()) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces that have their `ids`, a row per sequence: its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """From packed pieces with `ids` to a row per sequence: its `ids`, and its pieces' `doc_ids` and `offsets`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -62,7 +62,7 @@ class _Alike(NamedTuple):
 def plan_packing(histogram: Mapping[int, int], capacity: int, grouping: Grouping = Grouping()) -> list[Placement]:
     """A place for every piece. The histogram gives the number of pieces by length, from 1 to the capacity."""
     plan = _Plan(histogram, capacity)
-    large = {length: count for length, count in histogram.items() if grouping.large_share * capacity < length < capacity}
+    large = {length: histogram[length] for length in histogram if grouping.large_share * capacity < length < capacity}
     if large:
         groups = round_up_in_groups(large, grouping.groups)
         sizes, demand = np.array([(size, group.total()) for size, group in groups.items()]).T

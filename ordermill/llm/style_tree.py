@@ -124,7 +124,8 @@ def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, or_empty("html").alias("text"))
+    source = or_empty("html").alias("text")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, source)
 
 
 def _nodes(sources: DataFrame, pruning: Pruning) -> DataFrame:

@@ -65,7 +65,7 @@ class Archive:
         )
 
     def pages(self, entries: DataFrame) -> DataFrame:
-        """`page_id`, `url` and `html` of these index entries. A revisit is read from the response that it stands for."""
+        """`page_id`, `url` and `html` of these index entries. A revisit is read from its response."""
         responses = self.index().where(F.col("record_type") == "response")
         places = responses.groupBy("payload_digest").agg(F.min(F.struct("file", "offset", "length")).alias("place"))
         wanted = with_salt(entries.select(*[name for name, _ in _PAGE]), "page_id", "url")

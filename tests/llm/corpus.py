@@ -14,7 +14,7 @@ from ordermill.llm.batches import SLICE_BYTES
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "row salt range number content claim run kept keep_id doc lines removed_lines repeated_lines score leaks length "
-    "offset count position shard slot counts n_tokens digest component_id host noise payload key quality"
+    "offset count position shard slot counts n_tokens digest component_id host noise payload key quality with.dot"
 ).split()
 
 
@@ -36,7 +36,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("theirs") for name in [*CLASHING_NAMES, "with.dot"] if name not in rows.columns})
+    return rows.withColumns({name: F.lit("theirs") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:

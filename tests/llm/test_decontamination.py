@@ -39,7 +39,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(matching, hits_at_on
     draw = random.Random(hits_at_once)
     items = [prose(draw, words) for words in (1, 3, 5, 9, 14, 25)] + ["ab " * 40, ""]
     quotes = [edited(draw, item[draw.randrange(4) :], draw.randrange(9)) for item in items[1:-1] * 10]
-    texts = [f"{prose(draw, draw.randrange(4))} {quote} {prose(draw, draw.randrange(4))}" for quote in quotes] + ["", "?"]
+    texts = [f"{prose(draw, draw.randrange(4))} {quote} {prose(draw, draw.randrange(4))}" for quote in quotes]
+    texts += ["", "?"]
 
     passages = [item[start:end] for item in map(folded, items) for start, end in matching.passages(len(item))]
     expected = {

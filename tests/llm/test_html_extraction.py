@@ -78,7 +78,8 @@ def test_single_pages(source, text):
 
 def test_odd_rows_have_their_stated_results(spark):
     long = very_long_text().replace("\n", " ")
-    rows = [*[(1, "http://a.test", "<p>😀")] * 2, (None, None, "x"), (2, "::", None), (3, "http://a.test", ""), (4, "b", long)]
+    rows = [*[(1, "http://a.test", "<p>😀")] * 2, (None, None, "x"), (2, "::", None), (3, "http://a.test", "")]
+    rows.append((4, "b", long))
     extracted = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)))
     expected = [(1, "😀", 1), (1, "😀", 1), (None, "x", 1), (2, "", 0), (3, "", 0), (4, long, len(long))]
     assert bag(extracted, "page_id", "text", "n_chars") == Counter(expected)

@@ -44,8 +44,9 @@ def test_texts_of_few_different_lines_equal_brute_force(spark, run):
 
 def test_odd_rows_have_their_stated_results(spark):
     long = very_long_text()
-    rows = [(None, "a\nb\nc"), *[(1, "x\na\n\nb\nc\ny")] * 2, (2, None), (3, ""), (4, "a\nb"), (5, long), (6, f"new\n{long}")]
-    cleaned = delete_repeated_runs(with_clashing_columns(documents(spark, [*rows, (7, "z\n" * 9)])))
+    rows = [(None, "a\nb\nc"), *[(1, "x\na\n\nb\nc\ny")] * 2, (2, None), (3, ""), (4, "a\nb")]
+    rows += [(5, long), (6, f"new\n{long}"), (7, "z\n" * 9)]
+    cleaned = delete_repeated_runs(with_clashing_columns(documents(spark, rows)))
     expected = [(None, "a\nb\nc", 0), *[(1, "x\ny", 4)] * 2, (2, None, 0), (3, "", 0), (4, "a\nb", 0), (5, long, 0)]
     assert bag(cleaned.where("doc = 'theirs'"), *RESULT) == Counter([*expected, (6, "new", 32_000), (7, "z\n", 8)])
 

@@ -65,7 +65,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     draw = random.Random(3)
     parts = [*"aZé'sΣİ1.商😀\x01\x1c\x85\xa0́ ", *" \t\n\x0b\x0c\r", " ", "'ll", "<|endoftext|>", "word"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)] + ["plain words " * 3]
-    tokenizer, encode = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text(), False)
+    definition = Path(tokenizer_file(name)).read_text()
+    tokenizer, encode = Tokenizer.from_str(definition), Encoder(definition, special_tokens_as_text=False)
     for some in (texts, [text.replace("\x01", "b") for text in texts], [""]):
         ids, bounds = encode(pa.array(some))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]

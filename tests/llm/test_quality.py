@@ -18,7 +18,7 @@ LABELS = "doc_id long, quality int"
 def made_up_examples(count: int, seed: int) -> list[tuple[str, int]]:
     """Prose, and the same deliberately spoilt by symbols or by stuttering."""
     draw = random.Random(seed)
-    kinds = [(lambda word: word, 1), (lambda word: word, 1), (lambda word: f"{word}#$", 0), (lambda word: f"{word} " * 6, 0)]
+    kinds = [(str, 1), (str, 1), (lambda word: f"{word}#$", 0), (lambda word: f"{word} " * 6, 0)]
     return [(" ".join(map(spoil, prose(draw, 40).split())), label) for spoil, label in draw.choices(kinds, k=count)]
 
 
@@ -44,7 +44,8 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, small_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, small_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = queries.read_table(spark, small_dir, "documents").select("doc_id", "text")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, small_dir))

@@ -18,7 +18,8 @@ def all_places(count: int, shards: int) -> Counter:
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 10, 97, 1025, 10_001])
 def test_the_permutation_is_one_to_one(spark, count):
-    assert sorted(row[0] for row in spark.range(count).select(permute(F.col("id"), count, 7)).collect()) == [*range(count)]
+    images = spark.range(count).select(permute(F.col("id"), count, 7)).collect()
+    assert sorted(row[0] for row in images) == [*range(count)]
 
 
 def test_the_permutation_mixes_and_holds_for_huge_counts(spark):
@@ -38,7 +39,8 @@ def test_the_query_places_every_document_once(spark, data_dir):
 
 
 def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
-    rows = [(None, "a"), (None, None), (1, ""), (1, "b"), (1, "b"), (2, very_long_text())] + [(n, "c") for n in range(60)]
+    rows = [(None, "a"), (None, None), (1, ""), (1, "b"), (1, "b"), (2, very_long_text())]
+    rows += [(n, "c") for n in range(60)]
     docs = with_clashing_columns(documents(spark, rows).withColumn("chars", F.length("text")))
     view = ("doc_id", "chars", "position", "shard", "slot")
     places = bag(assign_shards(docs, 7), *view)

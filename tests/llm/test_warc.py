@@ -42,7 +42,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
     index = archive.index()
     assert bag(archive.pages(index), "*") == Counter((page_id, url, html or "") for page_id, url, html in rows)
     revisits = archive.records(index).where("record_type = 'revisit'")
-    assert bag(revisits, "page_id", "refers_to", "payload_bytes", "payload") == {(1, 5, 9, None): 1, (None, 5, 9, None): 1}
+    described = bag(revisits, "page_id", "refers_to", "payload_bytes", "payload")
+    assert described == {(1, 5, 9, None): 1, (None, 5, 9, None): 1}
     assert bag(archive.pages(index.where("page_id = 1")), "html") == {("<p>é</p>",): 1}
 
     unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in (folder / "records").iterdir())
