@@ -39,7 +39,10 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without words or an id stay; a repeated id is one document."""
+    """Keep the smallest id of each group of near copies.
+
+    Rows without words or without an id stay. Rows that share an id are one document, and stay or go together.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
