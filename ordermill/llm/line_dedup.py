@@ -90,10 +90,13 @@ def _window_minima(lines: Column, run: RunLength) -> Column:
 
 def _shared_fingerprints(outlines: DataFrame, run: RunLength) -> DataFrame:
     """Per document, the positions (`anchors`) whose fingerprint also stands somewhere else."""
-    lines = F.col("lines")
-    selected = outlines.select("doc", lines, F.explode(_window_minima(lines, run)).alias("at"))
-    fingerprint = F.xxhash64(F.element_at(lines, F.col("at"))["hash"]).alias("fingerprint")
-    positions = with_salt(selected.select("doc", "at", fingerprint), "doc")
+
+    def fingerprinted(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.xxhash64(F.element_at("lines", at)["hash"]).alias("fingerprint"))
+
+    # Looked up before the explosion, which would otherwise copy all of a document's lines into each of its rows.
+    selected = F.transform(_window_minima(F.col("lines"), run), fingerprinted)
+    positions = with_salt(outlines.select("doc", F.inline(selected)), "doc")
     counts = group_totals(positions, "fingerprint", places=(F.sum, F.lit(1)))
     shared = positions.join(counts.where(F.col("places") > 1), ["fingerprint", "salt"], "left_semi")
     return shared.groupBy("doc").agg(F.collect_set("at").alias("anchors"))
