@@ -10,8 +10,8 @@ _DASHBOARD_RANGE = "BETWEEN DATE '2021-12-24' AND DATE '2022-06-22'"
 
 _CHANNELS = f"""{HEADERS},
 sales AS (
-    SELECT false AS is_total, channel AS series, order_date, total_usd FROM headers WHERE channel IS NOT NULL
-    UNION ALL SELECT true, 'Total', order_date, total_usd FROM headers WHERE channel IS NOT NULL)"""
+    SELECT false AS is_total, channel AS series, * FROM headers WHERE channel IS NOT NULL
+    UNION ALL SELECT true, 'Total', * FROM headers WHERE channel IS NOT NULL)"""
 
 
 def _revenue(keys: list[str], period: str, condition: str, dense: bool, orders: str = "order_history") -> str:

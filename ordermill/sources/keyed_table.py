@@ -113,7 +113,9 @@ class KeyedTable:
             )
             draft.notes.pop("adopted", None)
             draft.notes.update(notes or {}, **measured.asDict(), row_count=kept_rows + measured.rows_added)
-            draft.notes.update(files=kept + added, removals=[*draft.notes.get("removals", ()), *removals])
+            draft.notes["files"] = kept + added
+            if self.version_by:
+                draft.notes["removals"] = [*draft.notes.get("removals", ()), *removals]
         return draft.notes
 
     def repair(self, correct: Callable[[DataFrame], DataFrame]) -> None:
@@ -135,7 +137,7 @@ class KeyedTable:
             if buckets is not None:
                 require_integer("buckets", buckets, 1)
                 draft.notes["buckets"] = buckets
-            removals = self._scan(draft.notes.get("removals", ()) if self.version_by else ())
+            removals = self._scan(draft.notes.get("removals", ()))
             draft.notes["files"], draft.notes["removals"] = side_by_side(
                 self.spark,
                 lambda: self._write(self.read(), draft, "rows"),

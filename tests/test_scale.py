@@ -2,7 +2,9 @@
 
 import json
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ordermill.plans.order_import import import_orders
 from ordermill.queries import exports as export_queries
 from ordermill.queries import reports, returns, series
 from ordermill.queries.dataset import Dataset
+from ordermill.sources.scratch import shared_folder
 from tests.samples import RATE_FEED, export_file, header, line, sale, stored_orders, warehouse_with
 from tests.support import assert_same, published_rows, settings, table, tuples
 
@@ -91,11 +94,19 @@ def test_a_replacement_order_with_a_third_of_all_rows_is_spread_without_adaptive
     assert sum(count for _, count in tasks) == 200_000 and max(count for _, count in tasks) < 60_000
 
 
-def test_after_imports_the_orders_table_is_a_plain_scan(spark, tmp_path):
+def test_imports_scan_the_history_twice_and_leave_a_table_that_is_a_plain_scan(spark, tmp_path, monkeypatch):
     warehouse = warehouse_with(spark, tmp_path, [sale("#1-US", "2022-01-01"), sale("#2-US", "2022-01-01")])
+    rows_read, scan = spark.sparkContext.accumulator(0), warehouse.orders._with_places
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counting_scan(paths: list[str]) -> DataFrame:
+        return scan(paths).where(counted()) if any("old_orders" in path for path in paths) else scan(paths)
+
+    monkeypatch.setattr(warehouse.orders, "_with_places", counting_scan)
     for batch_no in (1, 2):
         rows = table(spark, schemas.EXPORT_ROWS, export_file("US.csv", batch_no, header("#1"), header("#3")))
         import_orders(rows, warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
+    assert rows_read.value == 2 * 2
     with settings(spark, NO_BROADCASTS):
         assert not re.search("Exchange|Join|Sort", executed_plan(warehouse.orders.read()))
     assert tuples(warehouse.orders.read(), "order_id", "batch_no") == [("#1-US", 2), ("#2-US", None), ("#3-US", 2)]
@@ -111,6 +122,13 @@ def test_a_filtered_report_shuffles_no_rows_from_outside_its_dates(spark, small_
     assert "BroadcastHashJoin" in next(step for step in plan[undated::-1] if re.search("Join|Exchange|Sort", step))
 
 
+def test_a_sheet_of_units_stores_no_single_lines(spark, small_dir):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.parquet"))
+    reports.orderlines_report_wide(spark, small_dir)
+    assert not any("row_id" in pq.read_schema(path).names for path in set(scratch.rglob("*.parquet")) - earlier)
+
+
 def test_a_hot_order_is_imported_and_exported_whole_and_in_sequence(spark, tmp_path):
     skus = [str(number) for number in range(2 * hot_keys.BLOCK_ROWS + 5)]
     lines = [header("#1", lineitem_sku=skus[0])] + [line("#1", lineitem_sku=sku) for sku in skus[1:]]
