@@ -30,11 +30,12 @@ _FURNITURE_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav"
     " navbar navigation newsletter notice pager pagination popup promo related replies reply search share sidebar social"
-    " sponsor sponsored subscribe widget".split()
+    " sponsor sponsored subscribe".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not the element.
 _DESCRIPTIVE_WORDS = set("category has no tag with without".split())
-_ARTICLE_WORDS = set("article entry post story".split())
+# Inside elements with these names, a header is the article's own and not the site's.
+_ARTICLE_WORDS = set("article entry main post story".split())
 
 # As in browsers, elements nested deeper than this become siblings. That bounds paths and loses no text.
 _TREE_DEPTH = 48
@@ -54,10 +55,12 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{32,};?")
 class Element:
     """A block element. Its `path` names it and its ancestors the same way on all pages that are laid out alike."""
 
-    __slots__ = ("tag", "label", "parent", "ordinal", "children", "path")
+    __slots__ = ("tag", "look", "label", "parent", "ordinal", "children", "path")
 
-    def __init__(self, tag: str, label: str, parent: "Element | None"):
-        self.tag, self.label, self.parent = tag, label, parent
+    def __init__(self, tag: str, parent: "Element | None", classes: str = "", name: str = ""):
+        self.tag, self.look, self.parent = tag, (tag, classes), parent
+        # Numbers in classes and ids often count the pages.
+        self.label = label = tag + _DIGITS.sub("", f".{classes}#{name}") if classes or name else tag
         self.children: dict[str, int] = {}
         self.path: tuple[int, ...] = (0,)
         if parent:
@@ -93,6 +96,7 @@ class _Context(NamedTuple):
     link: bool
     furniture: str
     prominence: int
+    in_story: bool
 
 
 def short_hash(text: str) -> int:
@@ -125,18 +129,20 @@ def read_blocks(html: str) -> list[Block]:
 
 class _Reader:
     def __init__(self):
-        self._stack = [_Context("", Element("body", "body", None), False, "", 0)]
+        self._stack = [_Context("", Element("body", None), False, "", 0, False)]
         self._open_blocks = self._stack.copy()
         self._open_tags = Counter()
         self._elements: list[Element] = []
         self._blocks: list[Block] = []
         self._parts: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def text(self, raw: str) -> None:
         context = self._stack[-1]
         if context.furniture and not self._open_blocks[-1].furniture:
             return
+        self._after_break &= raw.isspace()
         self._parts.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw)
         if context.link:
             self._link_chars += len(self._parts[-1].strip())
@@ -144,7 +150,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _FLOW or tag in _LAYOUT
         if tag == "br":
-            self._parts.append(" ")
+            self._line_break()
         elif tag == "a" and self._stack[-1].tag == "a":
             self.close("a")
         elif is_block or tag == "hr":
@@ -157,14 +163,16 @@ class _Reader:
         outer, named = self._stack[-1], _attributes(attributes)
         element = outer.element
         if is_block:
-            names = _DIGITS.sub("", f".{named.get('class', '')}#{named.get('id', '')}") if named else ""
-            self._elements.append(element := Element(tag, tag + names, element))
+            self._elements.append(element := Element(tag, element, named.get("class", ""), named.get("id", "")))
         role = named.get("role", tag)
         prominence = max(outer.prominence, 2 if tag == "article" else role == "main")
         # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
         inherited = "" if role == "main" or tag == "article" and outer.furniture == "form" else outer.furniture
-        furniture = inherited if inherited not in ("", "form") else _declared(tag, named, prominence) or inherited
-        self._stack.append(_Context(tag, element, outer.link or tag == "a" and "href" in named, furniture, prominence))
+        words = _name_words(tag, named)
+        in_story = outer.in_story or not words.isdisjoint(_ARTICLE_WORDS)
+        furniture = inherited if inherited not in ("", "form") else _declared(tag, named, words, in_story) or inherited
+        is_link = outer.link or tag == "a" and "href" in named
+        self._stack.append(_Context(tag, element, is_link, furniture, prominence, in_story))
         self._open_tags[tag] += 1
         if is_block:
             self._open_blocks.append(self._stack[-1])
@@ -185,6 +193,13 @@ class _Reader:
             element.settle()
         return self._blocks
 
+    def _line_break(self) -> None:
+        """One break is white space; two in a row end the block."""
+        if self._after_break:
+            self._end_block()
+        self._parts.append(" ")
+        self._after_break = True
+
     def _end_block(self) -> None:
         if not self._parts:
             return
@@ -192,7 +207,7 @@ class _Reader:
             context = self._open_blocks[-1]
             element = context.element
             if element.tag not in _FLOW:
-                self._elements.append(element := Element("#text", "#text", element))
+                self._elements.append(element := Element("#text", element))
             self._blocks.append(Block(text, element, self._link_chars, bool(context.furniture), context.prominence))
         self._parts, self._link_chars = [], 0
 
@@ -201,7 +216,17 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
 
 
-def _declared(tag: str, attributes: dict[str, str], prominence: int) -> str:
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The tag, and the words in an element's class, id and role."""
+    words = {tag}
+    for name in " ".join(value for key, value in attributes.items() if key in ("class", "id", "role")).split():
+        parts = {part.lower() for part in _NAME_WORD.findall(name)}
+        if parts.isdisjoint(_DESCRIPTIVE_WORDS):
+            words |= parts
+    return words
+
+
+def _declared(tag: str, attributes: dict[str, str], words: set[str], in_story: bool) -> str:
     """The kind of furniture that an element says it is; empty if it says none."""
     if tag in _FURNITURE_TAGS:
         return tag
@@ -209,11 +234,6 @@ def _declared(tag: str, attributes: dict[str, str], prominence: int) -> str:
         return "hidden"
     if "style" in attributes and _INVISIBLE.search(attributes["style"]):
         return "hidden"
-    words = {tag}
-    for name in " ".join(value for key, value in attributes.items() if key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_WORD.findall(name)}
-        if parts.isdisjoint(_DESCRIPTIVE_WORDS):
-            words |= parts
-    if "header" in words and not prominence and words.isdisjoint(_ARTICLE_WORDS):
+    if "header" in words and not in_story:
         return "header"
     return min(words & _FURNITURE_WORDS, default="")

@@ -5,8 +5,8 @@ after page is template; one that varies carries what the pages are about. Entrop
 branches of low importance are removed from every page.
 
 The merged tree is a table with a row per node, built by aggregation, so a host of any size is spread over the cluster.
-Counting cannot judge a host with one or two pages, nor tell readers' comments from the article. Text therefore also
-counts as uninformative where the markup itself declares it to be furniture, or where it is mostly links.
+Counting cannot judge a host with one or two pages. Text therefore also counts as uninformative where the markup itself
+declares it to be furniture, or where it is mostly links.
 """
 
 from collections.abc import Iterator, Set
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.batches import text_slices
 from ordermill.llm.columns import or_empty
+from ordermill.llm.html_article import article_blocks
 from ordermill.llm.html_blocks import Block, feature_of, read_blocks
 from ordermill.llm.salting import spread, with_salt
 from ordermill.sources.scratch import materialise
@@ -46,13 +47,12 @@ class Pruning:
     min_pages: int = 3
     min_page_share: float = 0.001
     max_link_share: float = 0.7
-    trust_markup: bool = True
 
     def is_eligible(self, block: Block) -> bool:
         """Whether a block can be main text, judging by its own page."""
         is_link_list = block.link_chars > self.max_link_share * len(block.text)
         is_prose = block.prominence == 2 and block.element.tag in ("p", "h1")
-        return not (self.trust_markup and block.furniture) and (is_prose or not is_link_list)
+        return not block.furniture and (is_prose or not is_link_list)
 
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
@@ -77,20 +77,14 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
 
 def main_text(html: str, noise: Set[int] = frozenset(), pruning: Pruning = Pruning()) -> str:
-    """One page without the branches of the given nodes. If it marks an article or a main part, only that is taken."""
+    """The article of one page, without the branches of the given nodes."""
 
     def survives(block: Block) -> bool:
         # A headline often shares its branch with constant trimmings, so it goes only if it is constant itself.
         path = block.element.path
         return pruning.is_eligible(block) and noise.isdisjoint(path[-1:] if block.element.tag == "h1" else path)
 
-    blocks = list(filter(survives, read_blocks(html)))
-    for prominence in (1, 2) if pruning.trust_markup else ():
-        marked = [block for block in blocks if block.prominence >= prominence]
-        # Teasers are marked as articles too, but they hold little of the text.
-        if 3 * sum(len(block.text) for block in marked) >= sum(len(block.text) for block in blocks):
-            blocks = [block for block in blocks if block.prominence >= prominence or block.element.tag == "h1"]
-    return "\n\n".join(block.text for block in blocks)
+    return "\n\n".join(block.text for block in article_blocks(list(filter(survives, read_blocks(html)))))
 
 
 def site_style_tree(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:

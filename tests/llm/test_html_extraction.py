@@ -18,7 +18,7 @@ def anonymous_page(number: int, blocks: list[str]) -> str:
     title, *paragraphs = blocks
     return (
         "<div><h1>The Daily Example</h1><p>All the news that we could make up, every day</p></div>"
-        f"<div><div><h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}</div>"
+        f"<div><div><h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}<div>Tell your friends</div></div>"
         f"<div><p>{['Buy a lamp today', 'Chairs at half the price'][number % 2]}</p></div></div>"
         f"<div><p>You are visitor {number}. We store nothing about you, and we promise to keep it so.</p>"
         f"<address>{title[:9]}</address></div>"
@@ -43,7 +43,7 @@ def test_entropy_alone_removes_a_host_s_template(spark):
     pages = spark.createDataFrame(rows, PAGES)
     texts = dict(extract_main_text(pages).select("page_id", "text").collect())
     assert [texts[n] for n in range(30)] == ["\n\n".join(blocks) for blocks in articles[:30]]
-    assert "The Daily Example" in texts[30]
+    assert "Buy a lamp today" in texts[30] and "Tell your friends" in texts[30]
 
     tree = {row.node: row for row in site_style_tree(pages).where("host = 'news.test'").collect()}
     nodes = {block.text: tree[block.element.path[-1]] for block in read_blocks(rows[0][2])}
@@ -67,10 +67,13 @@ def test_a_host_of_copies_keeps_its_article(spark):
         ('<div class="has-sidebar shadow"><p>x <button>no</button></p><form><p>no</form><p hidden>no</div>', "x"),
         ("<form><div>no</div><article><p>x</p></article></form>", "x"),
         ('<div><a href="/">Home</a> | <a href="/b">About</a></div><p>See <a href="/c">this</a> too', "See this too"),
+        ("<div class=a1><h1>T</h1><p>the story</div><div class=a2><div><p>no</div><div><p>no", "T\n\nthe story"),
+        ("<p>no<section><h1>T</h1><p>first part</section><section><p>rest</section>", "T\n\nfirst part\n\nrest"),
+        ('<div class="post"><header><h1>T</h1></header>a<br>b<br> <br>c</div>', "T\n\na b\n\nc"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d", "a\n\nb\n\nc\n\nd"),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + '; <a href="' + "<!--" * 9, "deep \N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_single_pages(source, text):
     assert main_text(source) == text
