@@ -3,8 +3,13 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of tables, where it finds
 `labels` and `benchmark`. Every stage turns an empty table into an empty table and works on texts of any length whole.
 All but the last return the columns that they were given, whatever their names.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT --shards 40
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +17,13 @@ from ordermill.llm.columns import WHITESPACE, unwrap, whole_row
 from ordermill.llm.decontamination import drop_leaks
 from ordermill.llm.jaccard_join import drop_near_copies
 from ordermill.llm.line_dedup import delete_repeated_runs
-from ordermill.llm.packing import pack
+from ordermill.llm.packing import assemble_sequences, pack
 from ordermill.llm.partenum import Similarity
 from ordermill.llm.quality import score_quality, train_classifier
-from ordermill.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, is_held_out, read_table, training_encoding
+from ordermill.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, SHARDS, is_held_out, read_table, training_encoding
+from ordermill.llm.sharding import assign_shards, write_shards
 from ordermill.llm.tokenization import cut_into_pieces
+from ordermill.session import get_session
 from ordermill.sources.scratch import materialise
 
 
@@ -72,3 +79,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its sequences, shuffled, as shards of Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    parser.add_argument("--seed", type=int, default=0)
+    args = parser.parse_args(arguments)
+    sequences = materialise(assemble_sequences(run(get_session("corpus pipeline"), args.tables)))
+    write_shards(assign_shards(sequences, args.shards, args.seed, order_by=["sequence_id"]), args.output)
+
+
+if __name__ == "__main__":
+    main()
