@@ -51,8 +51,11 @@ def test_an_empty_table_passes_through_all_stages(spark, small_dir):
         assert docs.isEmpty()
 
 
-def test_a_run_packs_most_documents_and_no_junk(spark, small_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).select("doc_id").collect()}
+def test_a_run_packs_most_documents_and_no_junk(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, f"{tmp_path}/shards", "--shards", "3"])
+    sequences = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert {row.shard for row in sequences} == {0, 1, 2} and max(len(row.ids) for row in sequences) == 4 * 4096
+    packed = {doc_id for row in sequences for doc_id in row.doc_ids}
     assert len(packed) > 0.6 * len(stored(small_dir, "documents"))
     junk = {row["doc_id"] for row in stored(small_dir, "labels") if row["quality"] == 0}
     assert len(packed & junk) <= 0.1 * len(junk)
