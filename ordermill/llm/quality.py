@@ -66,7 +66,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents with a `score` from 0 to 1: the probability of label 1.
 
-    A null or empty text has no vectors and scores the base rate of the labels. Long texts are scored whole. Each row is
+    A null or empty text has no vectors and gets the score of the bias alone. Long texts are scored whole. Each row is
     scored by itself, so repeated rows, null ids and empty tables pass through. An input column `score` is replaced.
     """
     # The model is linear up to the softmax, so each bucket's vector can be turned into its share of the logits now.
@@ -88,13 +88,14 @@ def scorer(bucket_logits: np.ndarray, bias: np.ndarray) -> Kernel:
 def fit(sample: pa.Table, training: Training) -> QualityModel:
     """Stochastic gradient descent on a table of `text` and `quality`, with a linearly falling learning rate.
 
-    The bias stays at the labels' base rate, so that a text unlike any in the sample is not rejected for that alone.
+    The bias never falls below the labels' base rate, so that a text is not rejected merely for being unfamiliar.
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
     targets = np.eye(2, dtype=np.float32)[sample["quality"].to_numpy()]
     bias = np.log1p(targets.sum(axis=0))
+    least_bias = bias[1]
     bags = [bag for part in text_slices(sample.to_batches()) for bag in _bags(part["text"], len(embeddings))]
     if not bags:
         return QualityModel(embeddings, output, bias)
@@ -109,6 +110,7 @@ def fit(sample: pa.Table, training: Training) -> QualityModel:
         # Scaled so that the mean moves equally far for a long text, whose vectors each have a tiny share in it.
         embeddings[buckets] = vectors + np.outer(shares / (shares @ shares), output @ error)
         output += np.outer(mean, error)
+        bias[1] = max(bias[1] + error[1] - error[0], least_bias)
     return QualityModel(embeddings, output, bias)
 
 

@@ -31,6 +31,14 @@ def test_subwords_carry_over_to_words_never_seen():
     assert [score(pa.array([text]))[0].as_py() for text in texts[:9]] == pytest.approx(scores[:9])
 
 
+def test_a_text_in_an_unknown_script_is_not_rejected(small_dir):
+    texts = {row["doc_id"]: row["text"] for row in stored(small_dir, "documents")}
+    sample = pa.Table.from_pylist([{**row, "text": texts[row["doc_id"]]} for row in stored(small_dir, "labels")])
+    model = fit(sample, QUICK)
+    scores = scorer(model.embeddings @ model.output, model.bias)(pa.array(["", "αυτό είναι ένα απλό κείμενο"]))
+    assert min(scores.to_pylist()) > 0.7
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     scored = {row.doc_id: row for row in queries.quality_scores(spark, data_dir).collect()}
     assert len(scored) == len(stored(data_dir, "documents"))
