@@ -42,9 +42,10 @@ def _multiply(x: np.ndarray, coefficients: np.ndarray, spacing: int) -> np.ndarr
 
 def _divide(x: np.ndarray, coefficients: np.ndarray, spacing: int) -> np.ndarray:
     result = x.copy()
-    for t in range(spacing, len(x)):
+    for t in range(spacing, len(x), spacing):
+        periods = result[t : t + spacing]
         for power, coefficient in enumerate(coefficients[: t // spacing], 1):
-            result[t] -= coefficient * result[t - power * spacing]
+            periods -= coefficient * result[t - power * spacing : t - power * spacing + len(periods)]
     return result
 
 
@@ -95,15 +96,18 @@ def _step(
 def estimate(x: np.ndarray, free: np.ndarray, season: int, tolerance: float = TOLERANCE) -> tuple[np.ndarray, ...]:
     """The coefficients and shocks of each fit. Coefficients that are not `free` stay 0."""
     partials, shocks, error = np.zeros(free.shape), x.copy(), np.sum(x**2, axis=0)
-    damping = 0.05 * error
+    damping, momentum = 0.05 * error, np.zeros(free.shape)
     going = np.flatnonzero(np.isfinite(error) & (damping > 0) & free.any(axis=0))
     while len(going):
         step, promise = _step(shocks.take(going, 1), partials.take(going, 1), free[:, going], season, damping[going])
-        trial = np.clip(partials[:, going] + step, -_STABLE, _STABLE)
+        trial = np.clip(partials[:, going] + step + momentum[:, going], -_STABLE, _STABLE)
         trial_shocks = _shocks(x.take(going, 1), _coefficients(trial), season)
         trial_error = np.sum(trial_shocks**2, axis=0)
         gain = error[going] - trial_error
-        damping[going] *= np.select([gain > 0.75 * promise, gain > 0.25 * promise], [1 / 3, 1], 4)
+        is_excused = (gain > 0.25 * promise) | momentum[:, going].any(axis=0)
+        damping[going] *= np.select([gain > 0.75 * promise, is_excused], [1 / 3, 1], 4)
+        # A step that gains far more than it promised was too short, as along a flat valley; the next builds on it.
+        momentum[:, going] = 0.9 * (trial - partials[:, going]) * (gain > 1.5 * promise)
         better, taken = gain > 0, going[gain > 0]
         partials[:, taken], shocks[:, taken] = trial[:, better], trial_shocks[:, better]
         error[taken] = trial_error[better]

@@ -53,7 +53,7 @@ class _Model(NamedTuple):
         """The state before the first period, from a least-squares fit of one slope and a constant per phase."""
         time = np.arange(y.shape[1])
         phases = [time % self.season_length == phase for phase in range(self.season_length)]
-        in_logs = self.trend is _MULTIPLICATIVE
+        in_logs = self.trend == _MULTIPLICATIVE
         scaled = np.log(y) if in_logs else y
         centred = time - sum(phase * time[phase].mean() for phase in phases)
         slope = (scaled * centred).sum(axis=1) / (centred @ centred)

@@ -73,9 +73,8 @@ def distributor_lines(orders: DataFrame, dates: DateRange | None = None, where:
         tested = lines.groupBy("order_id").agg(F.bool_or(where.eqNullSafe(True)).alias("passes"))
         owners = owner_rows.groupBy("order_id").agg(first_owner).join(tested, "order_id")
         owners = materialise(owners, partition_by=["passes"])
-        doubtful = owners.where(~F.col("passes"))
-        passing_rows = orders.where(where & ~in_range.eqNullSafe(True)).join(doubtful, "order_id", "left_semi")
-        cleared = doubtful.join(passing_rows.select("order_id").distinct(), "order_id")
+        passing_elsewhere = orders.where(where & ~in_range.eqNullSafe(True)).select("order_id")
+        cleared = passing_elsewhere.join(owners.where(~F.col("passes")), "order_id").distinct()
         owners = owners.where("passes").unionByName(cleared)
     inherited = owners.select("order_id", "owner.*").drop("row_id")
     return join_summary(lines.drop(*INHERITED_COLUMNS), inherited, ["order_id"])
