@@ -6,20 +6,27 @@ other. So one is compared on behalf of all. Pages made from a template, with a n
 linear work however many there are.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.batches import portions
 from ordermill.llm.salting import group_totals, spread, with_salt
 from ordermill.sources.scratch import materialise
 
+_SHINGLES_AT_ONCE = 1 << 20
+
 
 def find_twins(crowd: DataFrame) -> DataFrame:
     """The crowd without its private `shingles`, each document with its smallest `twin` and the twins' `joint_copies`.
 
     A row has a `doc_id`, its `shingles`, `n_shingles`, `copies` and `cells`. Twins also have the same cells.
     """
-    holders = crowd.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    sole = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    counts = crowd.select("doc_id", "shingles").mapInArrow(_count_holders, "shingle long, doc_id long, holders long")
+    totals = counts.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+    sole = totals.where(F.col("holders") == 1)
     private = sole.groupBy("doc_id").agg(F.collect_list("shingle").alias("private"))
     cores = (
         crowd.join(private, "doc_id", "left")
@@ -42,3 +49,13 @@ def share_findings(twins: DataFrame, findings: DataFrame, percent: int) -> DataF
         "doc_id", F.col("twin").alias("anchor"), (inward + inherited).alias("links")
     )
     return findings.unionByName(shared.where(F.col("links") > 0))
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near copies share nearly all their shingles, so these are counted in bulk instead of each becoming a row."""
+    for batch in batches:
+        for start, end in portions(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_AT_ONCE):
+            sets, ids = batch["shingles"][start:end], batch["doc_id"][start:end]
+            held = pa.table({"shingle": sets.flatten(), "doc_id": ids.to_numpy().repeat(sets.value_lengths())})
+            counted = held.group_by("shingle", use_threads=False).aggregate([("doc_id", "min"), ("doc_id", "count")])
+            yield from counted.rename_columns(["shingle", "doc_id", "holders"]).to_batches()
