@@ -60,7 +60,19 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Labels that are null or have no document are ignored, and an id with both labels counts as 0. Without any usable
     label, the model scores everything 0.5.
     """
-    return fit(_labelled_sample(docs, labels, training).toArrow(), training)
+
+    # Fitting needs many times the sample's size in memory, so a task does it and only the weights come back.
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            weights = vars(fit(pa.Table.from_batches(received), training))
+            yield pa.record_batch({name: [values.tobytes()] for name, values in weights.items()})
+
+    sample = _labelled_sample(docs, labels, training).coalesce(1)
+    fitted = sample.mapInArrow(fit_sample, "embeddings binary, output binary, bias binary").collect()
+    if not fitted:
+        return fit(pa.table({"text": pa.array([], pa.string()), "quality": pa.array([], pa.int32())}), training)
+    embeddings, output, bias = (np.frombuffer(values, np.float32) for values in fitted[0])
+    return QualityModel(embeddings.reshape(-1, training.dimensions), output.reshape(training.dimensions, -1), bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
