@@ -16,6 +16,8 @@ from ordermill.sources.versions import Version, VersionedFolder, empty_table
 from ordermill.validation import require, require_integer
 
 DEFAULT_BUCKETS = 8
+# A table that is adopted or compacted gets enough buckets to keep them at about this size.
+BUCKET_BYTES = 1 << 30
 
 _BUCKET = "key_bucket"
 # Files are named from the table's root: <version>/<step>/key_bucket=<n>/<file>.
@@ -51,13 +53,15 @@ class KeyedTable:
     def adopt(self, path: str) -> None:
         """Start from an existing Parquet table, in which absent columns are null.
 
-        It is never changed. It is read in place until the first update, which copies it into buckets once.
+        It is never changed. It is read in place until the first update, which copies it once into as many buckets as
+        its size calls for.
         """
         base = Location(self.spark, path)
         require(base.exists(), f"there is no table at {path}")
         with self.versions.next_version() as draft:
             require(draft.number == 1, f"{self.versions.root} already holds a table")
             draft.notes["adopted"] = str(base)
+            draft.notes["buckets"] = self._enough_buckets(draft.notes)
 
     def read(self) -> DataFrame:
         """The table as it is now, empty if it was never written. Later updates do not show in the result."""
@@ -131,12 +135,13 @@ class KeyedTable:
     def compact(self, buckets: int | None = None) -> str:
         """Write all rows into one folder of few files, which any Parquet reader can read, and return its path.
 
-        A growing table should be given more `buckets` here, so that small updates and lookups stay small.
+        Unless their number is given, the `buckets` grow with the table, so that small updates and lookups stay small.
         """
         with self.versions.next_version() as draft:
-            if buckets is not None:
-                require_integer("buckets", buckets, 1)
-                draft.notes["buckets"] = buckets
+            if buckets is None:
+                buckets = self._enough_buckets(draft.notes)
+            require_integer("buckets", buckets, 1)
+            draft.notes["buckets"] = buckets
             removals = self._scan(draft.notes.get("removals", ()))
             draft.notes["files"], draft.notes["removals"] = side_by_side(
                 self.spark,
@@ -177,7 +182,10 @@ class KeyedTable:
         return self._scan(_in_buckets(notes.get("files", ()), buckets))
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
-        return self._with_places([f"{self.versions.root}/{name}" for name in names])
+        return self._with_places(self._paths(names))
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self.versions.root}/{name}" for name in names]
 
     def _with_places(self, paths: list[str]) -> DataFrame:
         """The rows at these paths, each with the file and the block of it in which it lies."""
@@ -193,6 +201,15 @@ class KeyedTable:
     def _bucket(self, notes: Mapping[str, Any]) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(notes.get("buckets", DEFAULT_BUCKETS))).cast("int")
 
+    def _enough_buckets(self, notes: Mapping[str, Any]) -> int:
+        """The present number of buckets, or more if the table has outgrown it. Files are listed, not read."""
+        paths = [notes["adopted"]] if "adopted" in notes else self._paths(notes.get("files", ()))
+        size = 0
+        if paths:
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            size = files.agg(F.sum("length")).first()[0] or 0
+        return max(notes.get("buckets", DEFAULT_BUCKETS), -(-size // BUCKET_BYTES))
+
     def _buckets_of(self, keys: DataFrame, notes: Mapping[str, Any]) -> set[int]:
         if not notes.get("files") and not notes.get("removals"):
             return set()
