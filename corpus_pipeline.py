@@ -24,7 +24,7 @@ from ordermill.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, SHARDS, is_held_
 from ordermill.llm.sharding import assign_shards, write_shards
 from ordermill.llm.tokenization import cut_into_pieces
 from ordermill.session import get_session
-from ordermill.sources.scratch import materialise
+from ordermill.sources.scratch import materialise, scratch_scope, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read from there by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written to the shared folder and read from there by the next.
+
+    A stage's working tables are released as soon as its result is written, so they never add up over the run.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), work_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
+        docs = read_table(spark, results, name)
     return docs
 
 
