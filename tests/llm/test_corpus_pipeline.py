@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ordermill.llm.queries import read_table
+from ordermill.sources.filesystem import Location
 from ordermill.sources.scratch import materialise
 from tests.llm.corpus import bag, stored, with_clashing_columns
 
@@ -51,6 +52,21 @@ def test_an_empty_table_passes_through_all_stages(spark, small_dir):
         assert docs.isEmpty()
 
 
+def test_a_run_keeps_results_and_releases_working_tables(spark, small_dir, monkeypatch):
+    working_files = []
+
+    def keep_nothing(spark, docs, sf_dir):
+        assert not any(Location(spark, path).exists() for path in working_files)
+        working = materialise(docs)
+        working_files.extend(working.inputFiles())
+        return working.where(F.lit(False))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_nothing), ("second", keep_nothing)])
+    result = corpus_pipeline.run(spark, small_dir)
+    assert working_files and not any(Location(spark, path).exists() for path in working_files)
+    assert result.collect() == [] and result.dtypes == read_table(spark, small_dir, "documents").dtypes
+
+
 def test_a_run_packs_most_documents_and_no_junk(spark, small_dir, tmp_path):
     corpus_pipeline.main([small_dir, f"{tmp_path}/shards", "--shards", "3"])
     sequences = spark.read.parquet(f"{tmp_path}/shards").collect()
