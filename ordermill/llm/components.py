@@ -15,27 +15,31 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """`node` and `component`, the smallest node connected with it, for every node that is not the smallest itself."""
     ends = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = materialise(ends.where(F.col("high") != F.col("low")).distinct())
-    quiet_steps = 0
     step, next_step = _small_star, _large_star
-    while quiet_steps < 2:
-        links = materialise(step(links).groupBy("high", "low").agg(F.max("moved").alias("moved")))
-        quiet_steps = 0 if links.where("moved").count() else quiet_steps + 1
+    while not _are_stars(links):
+        links = materialise(step(links).distinct())
         step, next_step = next_step, step
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("is_high").alias("smaller"))
+    return not nodes.where((F.col("smaller") > 0) & (F.col("neighbours") > 1)).count()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours on to its smallest neighbour."""
     salted = with_salt(links, "high")
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
     handed_on = salted.join(spread(smallest, salted, "low"), ["low", "salt"], "left")
-    return handed_on.select("high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved"))
+    return handed_on.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node ties its smaller neighbours to the smallest of them, and keeps only that one."""
     salted = with_salt(links, "low")
     tied = salted.join(group_totals(salted, "high", smallest=(F.min, F.col("low"))), ["high", "salt"])
-    moved = F.col("low") != F.col("smallest")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    return tied.select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
+    high = F.when(F.col("low") != F.col("smallest"), F.col("low")).otherwise(F.col("high"))
+    return tied.select(high.alias("high"), F.col("smallest").alias("low"))

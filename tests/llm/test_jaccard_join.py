@@ -103,5 +103,11 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert bag(found, "*") == Counter((node, root) for node, root in expected.items() if node != root)
 
 
+@pytest.mark.parametrize("centre", [1, 2, 3])
+def test_a_star_is_finished_only_around_its_smallest_node(spark, centre):
+    edges = spark.createDataFrame([(centre, node) for node in (1, 2, 3)], "a long, b long")
+    assert bag(connected_components(edges, "a", "b"), "*") == {(2, 1): 1, (3, 1): 1}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert link_similar(documents(spark, [])).collect() == []
