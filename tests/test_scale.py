@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -16,12 +16,13 @@ from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
 from ordermill.operators.selection import distributor_lines, with_line_no
 from ordermill.plans.documents import export_documents
-from ordermill.plans.order_import import import_orders
+from ordermill.plans.order_import import import_batches, import_orders
 from ordermill.queries import exports as export_queries
 from ordermill.queries import reports, returns, series
 from ordermill.queries.dataset import Dataset
+from ordermill.sources import keyed_table
 from ordermill.sources.scratch import shared_folder
-from tests.samples import RATE_FEED, export_file, header, line, sale, stored_orders, warehouse_with
+from tests.samples import RATE_FEED, export_file, header, line, sale, stored_line, stored_orders, warehouse_with
 from tests.support import assert_same, published_rows, settings, table, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,6 +113,53 @@ def test_imports_scan_the_history_twice_and_leave_a_table_that_is_a_plain_scan(s
     assert tuples(warehouse.orders.read(), "order_id", "batch_no") == [("#1-US", 2), ("#2-US", None), ("#3-US", 2)]
 
 
+@pytest.fixture
+def wide_shuffles(spark, monkeypatch):
+    """Treats all tables as large. Lists, for each write of whole order rows, its folder and its shuffles' keys."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        if "shipping_zip" in writer._df.columns:
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            shuffles = re.findall(r"Exchange hashpartitioning\((.*)\), [A-Z_]+, ", plan)
+            found.append((path, [re.sub(r"#\d+L?", "", keys) for keys in shuffles]))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(keyed_table, "FEW_ROWS", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return found
+
+
+def test_a_large_import_takes_rows_to_their_buckets_without_a_shuffle_of_its_own(spark, tmp_path, wide_shuffles):
+    warehouse = warehouse_with(spark, tmp_path, [sale(f"#{number}-US", "2022-01-01") for number in range(400)])
+    rows = export_file("US.csv", 1, *[header(f"#{number}") for number in range(200)])
+    import_orders(table(spark, schemas.EXPORT_ROWS, rows), warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
+
+    partitions = warehouse.orders.partitions_for(400)
+    for step in ("added", "kept"):
+        (shuffles,) = [keys for path, keys in wide_shuffles if path.endswith(step)]
+        assert {keys for keys in shuffles if "currency" not in keys} == {f"order_id, {partitions}"}
+        assert sum(f"/{step}/" in path for path in warehouse.orders.read().inputFiles()) <= partitions
+    assert tuples(warehouse.orders.read().groupBy("batch_no").count()) == [(None, 200), (1, 200)]
+
+
+def test_batches_give_the_same_table_on_the_path_for_large_input(spark, tmp_path, monkeypatch):
+    stored = [sale(f"#{number}-US", "2022-01-01", lineitem_unit_price=1.0) for number in range(30)]
+    stored += [stored_line(f"#{number}-US", "2022-01-01", tags="RMA") for number in (0, 1, 12)]
+    stored += [stored_line("#0-US", "2022-01-01", lineitem_unit_price=2.0)] * hot_keys.BLOCK_ROWS
+    rows = export_file("1 US.csv", 1, *[header(f"#{number}") for number in range(10, 40)], line("#10"))
+    rows += export_file("2 US.csv", 2, header("#5"), header("#11", cancelled_at="today"), header("#13"), line("#13"))
+    rows += export_file("3 US.csv", 3, header("#14"), *[line("#14")] * hot_keys.BLOCK_ROWS)
+    table(spark, schemas.EXPORT_ROWS, rows).write.parquet(str(tmp_path / "exports"))
+    batches, feed = spark.read.parquet(str(tmp_path / "exports")), table(spark, schemas.RATE_FEED, RATE_FEED)
+
+    small, large = (warehouse_with(spark, tmp_path / name, stored) for name in ("small", "large"))
+    import_orders(batches, small, feed)
+    monkeypatch.setattr(keyed_table, "FEW_ROWS", 0)
+    import_batches(batches, large, feed)
+    assert_same(*[with_line_no(warehouse.orders.read()).drop("row_id") for warehouse in (large, small)])
+
+
 def test_a_filtered_report_shuffles_no_rows_from_outside_its_dates(spark, small_dir):
     orders = Dataset(spark, small_dir).table("order_history")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB", "spark.sql.maxMetadataStringLength": "2000"}):
