@@ -3,22 +3,23 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermill.llm.batches import bounds_of, index_ranges, packed, split_words, text_slices, unpacked
+from ordermill.llm.batches import Kernel, bounds_of, index_ranges, packed, split_words, text_slices, unpacked
 from ordermill.llm.columns import or_empty
 from ordermill.validation import require
 
 ID_TYPE = "<u4"
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 _DIVIDER = "\x01"
 
@@ -64,6 +65,45 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+class _KnownWords:
+    """Words and their ids, in Arrow arrays of bounded size. When those are full, words that came again stay."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._came_again = np.zeros(0, bool)
+
+    def ids_of(self, distinct: pa.Array, encode: Kernel) -> pa.Array:
+        """The ids of each of these different words. Only those that are not known are encoded."""
+        self._make_room()
+        distinct = distinct.cast(pa.large_string())
+        # This way round, the hash table is built from the few words that are sought.
+        sought = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        found = sought >= 0
+        places = np.full(len(distinct), -1)
+        places[sought[found]] = np.flatnonzero(found)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids, self._came_again = (
+            pa.concat_arrays([self._words, new]),
+            pa.concat_arrays([self._ids, encode(new).cast(pa.large_binary())]),
+            np.concatenate([self._came_again | found, np.zeros(len(new), bool)]),
+        )
+        # The pool would keep the outgrown arrays, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(places)
+
+    def _make_room(self) -> None:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            words, ids = self._words.filter(self._came_again), self._ids.filter(self._came_again)
+            self._words, self._ids, self._came_again = words, ids, np.zeros(len(words), bool)
+
+
+@lru_cache(maxsize=1)
+def _known_words(definition: str, special_tokens_as_text: bool) -> _KnownWords:
+    """The words known under this tokenizer. They outlast a task, since Spark gives a Python worker many in turn."""
+    return _KnownWords()
+
+
 class Encoder:
     """Turns texts into their ids, end to end, and the bounds of each text's ids.
 
@@ -80,32 +120,39 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(marks_word_ends) and not self._encode([" \t\n"])[0]
-        self._known: dict[str, bytes] = {}
+        self._known = _known_words(definition, special_tokens_as_text)
         self._divider_id = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             return unpacked(pa.array(self._encode(texts.to_pylist()), pa.large_binary()), ID_TYPE)
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words(some)))
-        per_word = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        per_word = self._known.ids_of(words.distinct, self._encode_words)
         ids, bounds = unpacked(per_word.take(words.codes), ID_TYPE)
         return ids, bounds[words.bounds]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """As one text with dividers, which halves the cost, unless the divider's id turns up elsewhere too."""
-        (joined,) = self._encode([f" {_DIVIDER} ".join(words)])
-        ids = np.frombuffer(joined, ID_TYPE)
-        dividers = np.flatnonzero(ids == self._divider_id[0]).tolist() if len(self._divider_id) == 1 else []
-        if len(dividers) != len(words) - 1:
-            return self._encode(words)
-        return [ids[before + 1 : after].tobytes() for before, after in pairwise([-1, *dividers, len(ids)])]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        if not texts:
+            return pa.array([], pa.binary())
+        calls = [texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL)]
+        ids, sizes = map(np.concatenate, zip(*map(self._encode_together, calls)))
+        return packed(ids, bounds_of(sizes))
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, end to end, and how many each word has.
+
+        They go as one text with dividers, which halves the cost, unless the divider's id turns up elsewhere too.
+        """
+        if len(self._divider_id) == 1:
+            (joined,) = self._encode([f" {_DIVIDER} ".join(["", *words, ""])])
+            ids = np.frombuffer(joined, ID_TYPE)
+            is_divider = ids == self._divider_id[0]
+            (dividers,) = is_divider.nonzero()
+            if len(dividers) == len(words) + 1:
+                return ids[~is_divider], dividers[1:] - dividers[:-1] - 1
+        ids, bounds = unpacked(pa.array(self._encode(words), pa.large_binary()), ID_TYPE)
+        return ids, np.diff(bounds)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordermill.errors import InvalidInput
-from ordermill.llm import queries
+from ordermill.llm import queries, tokenization
 from ordermill.llm.packing import assemble_sequences, pack
 from ordermill.llm.packing_plan import Grouping, plan_packing, round_up_in_groups
 from ordermill.llm.tokenization import ID_TYPE, Encoder, cut_into_pieces
@@ -73,6 +73,25 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_are_not_encoded_again_by_a_later_task_of_the_same_worker(monkeypatch):
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    texts = pa.array(["Plain words, twice.", "<|endoftext|> words,"])
+    first, _ = Encoder(definition, special_tokens_as_text=False)(texts)
+    later = Encoder(definition, special_tokens_as_text=False)
+    monkeypatch.setattr(later, "_encode", lambda texts: pytest.fail(f"encoded again: {texts}"))
+    assert later(texts)[0].tolist() == first.tolist()
+    assert len(Encoder(definition, special_tokens_as_text=True)(texts)[0]) > len(first)
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 2000)
+    draw, definition = random.Random(5), Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    tokenizer, encode = Tokenizer.from_str(definition), Encoder(definition, special_tokens_as_text=False)
+    for _ in range(40):
+        text = " ".join(f"w{draw.randrange(150)}" for _ in range(draw.randrange(90)))
+        assert encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_query_packs_all_tokens_tightly(spark, data_dir):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
     for row in stored(data_dir, "documents"):
