@@ -18,24 +18,39 @@ from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.periods import period_label
 from ordermill.operators import exports as ops
 from ordermill.operators.exports import OrderRules
-from ordermill.operators.hot_keys import join_summary
+from ordermill.operators.hot_keys import by_key, is_hot, join_summary, route_by_key
 from ordermill.plans.order_import import store_orders
 from ordermill.schemas import INTEGER, LONG, TEXT, TIMESTAMP, schema_of
 from ordermill.sources import export_files
-from ordermill.sources.keyed_table import KeyedTable
+from ordermill.sources.keyed_table import Incoming, KeyedTable
 from ordermill.sources.scratch import materialise
 from ordermill.sources.versions import empty_table
 from ordermill.sources.warehouse import Quarantine, Warehouse
 from ordermill.streaming.journal import Delivery, JournalledStream
 
 
-def merge_rows(earlier: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of each order's newest version, each once however often it was delivered, and those versions."""
+def merge_rows(earlier: DataFrame, arrived: DataFrame, state: KeyedTable) -> tuple[Incoming, DataFrame]:
+    """The rows of each order's newest version, each once however often it was delivered, and those versions.
+
+    One shuffle picks the version, drops the copies and takes the rows to their buckets of the `state`.
+    """
     rows = earlier.unionByName(arrived)
     newest = materialise(ops.newest_versions(rows))
-    copy = F.row_number().over(Window.partitionBy(*ops.ROW_KEYS).orderBy("batch_no"))
-    current = join_summary(rows, newest, ops.VERSION_KEYS, "left_semi").withColumn("copy", copy)
-    return materialise(current.where(F.col("copy") == 1).drop("copy")), newest
+    partitions = state.partitions_for(newest.agg(sum_or_zero("row_count")).first()[0])
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy("order_id").orderBy(F.desc("batch_no"), *ops.ROW_KEYS)
+        so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_newest = F.col("batch_no").eqNullSafe(F.first("batch_no").over(so_far))
+        first_copy = F.rank().over(newest_first) == F.row_number().over(newest_first)
+        return by_key(rows, "order_id", partitions).withColumn("kept", is_newest & first_copy)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("order_id", *ops.ROW_KEYS).orderBy("batch_no"))
+        return join_summary(rows, newest, ops.VERSION_KEYS, "left_semi").withColumn("kept", copy == 1)
+
+    current = route_by_key([rows], "order_id", newest.where(is_hot()), ordinary, hot).where("kept").drop("kept")
+    return Incoming(current, arranged=partitions is not None), newest
 
 
 class OrderImportStream(JournalledStream):
@@ -58,14 +73,15 @@ class OrderImportStream(JournalledStream):
 
     def apply(self, delivery: Delivery) -> None:
         orders, arrived = self.warehouse.orders, delivery.rows.dropna(subset="order_id")
-        rows, newest = merge_rows(self.newest_rows.rows_of(arrived), arrived)
+        rows, newest = merge_rows(self.newest_rows.rows_of(arrived), arrived, self.newest_rows)
+        strays = ops.stray_rows(delivery.rows.where(F.isnull("order_id")), self.rules.stores)
         current, *_ = side_by_side(
             self.spark,
             lambda: materialise(orders.not_outdated(newest)),
             lambda: self.newest_rows.replace(rows),
-            lambda: self.warehouse.quarantine.put("export_rows", ops.stray_rows(delivery.rows, self.rules.stores)),
+            lambda: self.warehouse.quarantine.put("export_rows", strays),
         )
-        store_orders(orders, rows, current, self.rates, self.rules, delivery=delivery.number)
+        store_orders(orders, self.newest_rows.last_added(), current, self.rates, self.rules, delivery=delivery.number)
 
 
 class ExportFolderStream(JournalledStream):
@@ -135,18 +151,19 @@ class ChannelRevenueStream(JournalledStream):
 
     def apply(self, delivery: Delivery) -> None:
         earlier = self.newest_rows.rows_of(delivery.rows)
-        rows, newest = merge_rows(earlier, delivery.rows)
+        merged, newest = merge_rows(earlier, delivery.rows, self.newest_rows)
+        merged = merged.transform(materialise)
         report = (
             self._stored_report()
             .unionByName(self._entries(earlier, ops.newest_versions(earlier), withdraw=True))
-            .unionByName(self._entries(rows, newest, withdraw=False))
+            .unionByName(self._entries(merged.rows, newest, withdraw=False))
             .groupBy("channel", "period")
             .agg(F.sum("header_count").alias("header_count"), sum_or_zero("amount").alias("amount"))
         )
         # The report becomes current together with the rows that it counts, by being named in their update.
         name = f"reports/{delivery.number:06d}-{uuid.uuid4().hex[:8]}"
         report.where(F.col("header_count") > 0).write.parquet(f"{self.root}/{name}")
-        self.newest_rows.replace(rows, notes={"delivery": delivery.number, "report": name})
+        self.newest_rows.replace(merged, notes={"delivery": delivery.number, "report": name})
 
     def report(self) -> DataFrame:
         return self._stored_report().withColumn("amount", F.col("amount").cast("double"))

@@ -22,8 +22,10 @@ from ordermill.queries import reports, returns, series
 from ordermill.queries.dataset import Dataset
 from ordermill.sources import keyed_table
 from ordermill.sources.scratch import shared_folder
+from ordermill.sources.tables import stream_table
+from ordermill.streaming.orders import OrderImportStream, merge_rows
 from tests.samples import RATE_FEED, export_file, header, line, sale, stored_line, stored_orders, warehouse_with
-from tests.support import assert_same, published_rows, settings, table, tuples
+from tests.support import arrow_table, assert_same, published_rows, settings, table, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 LIKE_A_LARGE_CLUSTER = {
@@ -160,6 +162,40 @@ def test_batches_give_the_same_table_on_the_path_for_large_input(spark, tmp_path
     assert_same(*[with_line_no(warehouse.orders.read()).drop("row_id") for warehouse in (large, small)])
 
 
+def test_a_large_delivery_reaches_the_state_in_one_shuffle_and_is_not_stored_on_the_way(spark, tmp_path, wide_shuffles):
+    warehouse, inbox = warehouse_with(spark, tmp_path, [sale("#9-US", "2022-01-01")]), tmp_path / "inbox"
+    inbox.mkdir()
+    older = export_file("1 US.csv", 1, header("#1"), header("#2"), header("#3"))
+    newer = export_file("2 US.csv", 2, header("#1"), header("#2", cancelled_at="today"), line("#1"))
+    for number, rows in enumerate([newer[:2] * 2, older + newer[1:]]):
+        pq.write_table(arrow_table(schemas.EXPORT_ROWS, rows), inbox / f"{number}.parquet")
+        wide_shuffles.clear()
+        stream = OrderImportStream(warehouse, table(spark, schemas.RATES, []))
+        stream.catch_up(stream_table(spark, str(inbox), schemas.EXPORT_ROWS))
+        assert all(path.startswith(warehouse.root) for path, _ in wide_shuffles)
+        (shuffles,) = [keys for path, keys in wide_shuffles if re.search("newest_rows/.*/added", path)]
+        assert all("order_id" in keys for keys in shuffles)
+        if number == 0:
+            assert len(shuffles) == 1
+    stored = tuples(warehouse.orders.read(), "order_id", "batch_no")
+    assert stored == [("#1-US", 2), ("#1-US", 2), ("#3-US", 1), ("#9-US", None)]
+
+
+def test_a_hot_order_is_merged_like_any_other(spark, tmp_path):
+    def delivered(batch_no: int) -> DataFrame:
+        return spark.range(hot_keys.BLOCK_ROWS).select(
+            F.when(F.col("id") < 3, "small").otherwise("hot").alias("order_id"),
+            F.lit(batch_no).alias("batch_no"),
+            F.lit(f"{batch_no} US.csv").alias("file_name"),
+            F.col("id").alias("row_no"),
+            *[F.lit(None).cast("string").alias(name) for name in ("cancelled_at", "financial_status")],
+        )
+
+    state = keyed_table.KeyedTable(spark, str(tmp_path), delivered(1).schema, "order_id")
+    merged, _ = merge_rows(delivered(2), delivered(1).union(delivered(2)), state)
+    assert_same(merged.rows, delivered(2))
+
+
 def test_a_filtered_report_shuffles_no_rows_from_outside_its_dates(spark, small_dir):
     orders = Dataset(spark, small_dir).table("order_history")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB", "spark.sql.maxMetadataStringLength": "2000"}):
