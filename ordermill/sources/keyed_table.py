rma_unit_price_reset: repair an adopted table without bucketing it

Symptom: Clearing replacement prices in an adopted orders table shuffled four times as many bytes as the table holds.
Evidence: On 0.08 GB (1,402,002 rows), 310 of 330 shuffled MB moved whole rows into hash buckets, which the table's first import rewrites anyway.
Fix: A repair writes its corrected copy of an adopted table from where the rows lie; buckets and date order come with the first import or compaction.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 644 s, shuffle 3.34 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 22 -> 33 s, peak JVM execution memory of a task 277 -> 84 MB; at 6 GB of input CPU 3416 -> 3026 s, shuffle 40.91 -> 21.66 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 784 -> 685 s, shuffle 3.40 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 23 -> 36 s, peak JVM execution memory of a task 277 -> 84 MB.

@@ -31,6 +31,7 @@ REPLACED_IN = "replaced_in"
 _BUCKET = "key_bucket"
 # Files are named from the table's root: <version>/<step>/key_bucket=<n>/<file>.
 # Rows that wait for a turn lie in key_bucket=until_<turn> instead, whatever their bucket.
+# The repaired rows of an adopted table lie in key_bucket=any.
 _NAME_PARTS = 4
 _PARTITION_HASH = "murmur3"
 
@@ -58,7 +59,8 @@ class KeyedTable:
     """A list of Parquet files that hold the current rows and nothing else, so reading is a plain scan.
 
     Each file belongs to one hash bucket of the key, which is never null. An update reads the key column of the buckets
-    that it touches, writes its own rows, and writes anew just those files that held one of its keys.
+    that it touches, writes its own rows, and writes anew just those files that held one of its keys. A file that is
+    not in a bucket yet counts as part of all of them.
 
     version_by: columns that tell which of two versions of a key is newer. They are remembered for removed keys too.
     sort_by: the order within a file, which lets Parquet skip row groups for filters on these columns.
@@ -84,7 +86,7 @@ class KeyedTable:
         """Start from an existing Parquet table, in which absent columns are null.
 
         It is never changed. It is read in place until the first update, which copies it once into as many buckets as
-        its size calls for.
+        its size calls for. A `repair` before that copies it without buckets.
         """
         base = Location(self.spark, path)
         require(base.exists(), f"there is no table at {path}")
@@ -196,12 +198,13 @@ class KeyedTable:
     def repair(self, correct: Callable[[DataFrame], DataFrame]) -> None:
         """Correct rows one by one, except for their keys, as one update.
 
-        Only files with a row that comes back `changed` are written anew.
+        Only files with a row that comes back `changed` are written anew. An adopted table is copied whole, but its rows
+        are not shuffled into buckets: that is left to the first `replace` or `compact` that has to rewrite them.
         """
         with self._next_version() as draft:
             corrected, stale = correct(self._stored(draft.notes)), set()
             if draft.notes.pop("adopted", None):
-                repaired = self._write(Incoming(self._typed(corrected)), draft, "repaired")
+                repaired = self._write_without_buckets(self._typed(corrected), draft, "repaired")
             else:
                 stale = {row.in_file for row in corrected.where("changed").select("in_file").distinct().collect()}
                 repaired = self._rewrite(stale, correct, draft, "repaired")
@@ -297,6 +300,13 @@ class KeyedTable:
         by_bucket.sortWithinPartitions(_BUCKET, *order).write.parquet(path, partitionBy=_BUCKET)
         return self._files_in(path)
 
+    def _write_without_buckets(self, rows: DataFrame, draft: Version, step: str) -> list[str]:
+        """Write rows from where they lie, neither shuffled nor sorted, and return their files."""
+        path = f"{draft.path}/{step}/{_BUCKET}=any"
+        rows.write.parquet(path)
+        names = self._files_in(path)
+        return [] if self._scan(names).isEmpty() else names
+
     def _write_removals(self, removed: DataFrame, draft: Version) -> list[str]:
         return self._write(Incoming(removed.select(self.key, *self.version_by)), draft, "removed")
 
@@ -374,7 +384,7 @@ def _gather_waiting(incoming: Incoming) -> Incoming:
 
 
 def _bucket_of_file(name: str) -> int | None:
-    """None for a file that waits for a turn, and so may hold keys of any bucket."""
+    """None for a file that may hold keys of any bucket: it waits for a turn, or is a repaired copy of adopted rows."""
     match = re.search(rf"/{_BUCKET}=(\d+)/", name)
     return int(match[1]) if match else None
 

@@ -15,6 +15,7 @@ from ordermill.operators import exports, hot_keys, repairs
 from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
 from ordermill.operators.selection import distributor_lines, with_line_no
+from ordermill.plans import maintenance
 from ordermill.plans.documents import export_documents
 from ordermill.plans.order_import import import_batches, import_orders
 from ordermill.queries import exports as export_queries
@@ -145,6 +146,25 @@ def test_a_large_import_takes_rows_to_their_buckets_without_a_shuffle_of_its_own
     assert tuples(warehouse.orders.read().groupBy("batch_no").count()) == [(None, 200), (1, 200)]
 
 
+@pytest.mark.parametrize("cluster", [{}, NO_BROADCASTS])
+def test_clearing_prices_does_not_shuffle_an_adopted_table_into_buckets(spark, tmp_path, wide_shuffles, cluster):
+    stored = [
+        sale("#1-US", "2022-01-01", tags="Thermal", lineitem_unit_price=1.0),
+        *[stored_line("#1-US", "2022-01-01", lineitem_unit_price=2.0, row_id=10**6)] * 2,
+        stored_line("#1-US", "2022-01-01"),
+        sale("#2-US", "2022-01-01", lineitem_unit_price=3.0),
+        sale(None, "2022-01-01", tags="RMA", lineitem_unit_price=4.0),
+    ]
+    orders = warehouse_with(spark, tmp_path, stored).orders
+    before, price = orders.read(), F.col("lineitem_unit_price")
+    wide_shuffles.clear()
+    with settings(spark, cluster):
+        assert maintenance.reset_replacement_prices(orders).where("changed").count() == 3
+    assert_same(orders.read(), before.withColumn("lineitem_unit_price", F.when(price > 2, price)))
+    ((_, shuffles),) = wide_shuffles
+    assert set(shuffles) == ({"order_id, block, 8"} if cluster else set())
+
+
 def test_batches_give_the_same_table_on_the_path_for_large_input(spark, tmp_path, monkeypatch):
     stored = [sale(f"#{number}-US", "2022-01-01", lineitem_unit_price=1.0) for number in range(30)]
     stored += [stored_line(f"#{number}-US", "2022-01-01", tags="RMA") for number in (0, 1, 12)]
