@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions.order_fields import outside_channel
+from ordermill.functions.text import Rewrite
 from ordermill.operators import exports, hot_keys, repairs
 from ordermill.operators.documents import Nesting, order_documents, order_sizes
 from ordermill.operators.forecasting.search import spread
@@ -165,6 +166,24 @@ def test_clearing_prices_does_not_shuffle_an_adopted_table_into_buckets(spark, t
     assert set(shuffles) == ({"order_id, block, 8"} if cluster else set())
 
 
+def test_cleaning_names_leaves_the_buckets_of_an_adopted_table_to_its_first_import(spark, tmp_path, wide_shuffles):
+    names = ["Acme Limited", "Acme Limited", "Apex", " ", "", None]
+    stored = [sale(f"#{number // 2}-US", "2022-01-01", billing_company=name) for number, name in enumerate(names)]
+    warehouse = warehouse_with(spark, tmp_path, [*stored, sale(None, "2022-01-01", billing_company="Acme Limited")])
+    before = warehouse.orders.read()
+    wide_shuffles.clear()
+    renames = maintenance.clean_company_names(warehouse.orders, [Rewrite("Limited", "Ltd")])
+    assert tuples(renames) == [(" ", "", 1, 1), ("Acme Limited", "Acme Ltd", 3, 1)]
+    expected = before.replace({" ": "", "Acme Limited": "Acme Ltd"}, subset="billing_company")
+    assert_same(warehouse.orders.read(), expected)
+    assert [shuffles for _, shuffles in wide_shuffles] == [[]]
+
+    rows = table(spark, schemas.EXPORT_ROWS, export_file("US.csv", 1, header("#9")))
+    import_orders(rows, warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
+    assert_same(warehouse.orders.read().where(F.isnull("batch_no")), expected)
+    assert all(re.search(r"key_bucket=\d+/", path) for path in warehouse.orders.read().inputFiles())
+
+
 def test_batches_give_the_same_table_on_the_path_for_large_input(spark, tmp_path, monkeypatch):
     stored = [sale(f"#{number}-US", "2022-01-01", lineitem_unit_price=1.0) for number in range(30)]
     stored += [stored_line(f"#{number}-US", "2022-01-01", tags="RMA") for number in (0, 1, 12)]
