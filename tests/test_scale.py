@@ -117,6 +117,32 @@ def test_imports_scan_the_history_twice_and_leave_a_table_that_is_a_plain_scan(s
     assert tuples(warehouse.orders.read(), "order_id", "batch_no") == [("#1-US", 2), ("#2-US", None), ("#3-US", 2)]
 
 
+def test_batches_find_their_void_orders_once_and_each_reads_only_its_own(spark, tmp_path, monkeypatch):
+    warehouse = warehouse_with(spark, tmp_path, [sale("#1-US", "2022-01-01")])
+    rows = export_file("1 US.csv", 1, header("#1", cancelled_at="today"), header("#2", currency="EUR"))
+    rows += export_file("2 US.csv", 2, header("#2", cancelled_at="today"), header("#3"))
+    table(spark, schemas.EXPORT_ROWS, rows).write.parquet(str(tmp_path / "exported"))
+    writes, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        writes.append((path, writer._df.columns, re.findall("FileScan.*", plan)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        exported = spark.read.parquet(str(tmp_path / "exported"))
+        import_batches(exported, warehouse, table(spark, schemas.RATE_FEED, RATE_FEED))
+    assert tuples(warehouse.orders.read(), "order_id", "batch_no") == [("#3-US", 2)]
+
+    (for_rates,) = [scans for _, columns, scans in writes if set(columns) == set(schemas.RATES.names)]
+    assert sum("/exported" in scan for scan in for_rates) == 1
+    assert sum("void" in columns for _, columns, _ in writes) == 1
+    for_removals = [scan for path, _, scans in writes if path.endswith("/removed") for scan in scans]
+    folders = [re.search(r"PartitionFilters: \[(.*?)\]", scan)[1] for scan in for_removals]
+    assert len(folders) == 2 and all("batch_no" in wanted and "void" in wanted for wanted in folders)
+
+
 @pytest.fixture
 def wide_shuffles(spark, monkeypatch):
     """Treats all tables as large. Lists, for each write of whole order rows, its folder and its shuffles' keys."""
